@@ -98,7 +98,8 @@ def click_counts_text(counts: DataFrame) -> DataFrame:
 def click_changelog(events: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """``pos, key, count``: a user's running count after each of their clicks."""
     counted = events.where(counts_for_user()).select("pos", "key")
-    return running_totals(counted, ["key"], "pos", count_name="count", bucket_width=bucket_width)
+    running = running_totals(counted, ["key"], "pos", count_name="count", bucket_width=bucket_width)
+    return running.select("pos", "key", "count")
 
 
 def global_click_changelog(

@@ -117,3 +117,114 @@ def users_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's view of the counts over the whole click topic."""
     return state_ops.dashboard_snapshot(ops.click_counts(_events(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views, used to
+# test the queries above. Users are ordered by the root-locale collation key,
+# then by code points.
+CLICKS_PER_USER_SQL = """
+SELECT key, count(*) AS clicks FROM click_events
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""
+GLOBAL_CLICK_COUNT_SQL = """
+SELECT 'totalClicks' AS key, count(*) AS clicks FROM click_events
+WHERE value IS NOT NULL HAVING count(*) > 0
+"""
+_CLICK_COUNTS_SQL = """
+SELECT 'user' AS scope, key, count(*) AS count FROM click_events
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+UNION ALL
+SELECT 'global', 'totalClicks', count(*) FROM click_events
+WHERE value IS NOT NULL HAVING count(*) > 0
+"""
+MERGED_CLICK_COUNTS_SQL = (
+    "SELECT scope, key, CAST(count AS VARCHAR) AS value FROM (" + _CLICK_COUNTS_SQL + ")"
+)
+USER_RUNNING_COUNTS_SQL = """
+SELECT pos, key, count(*) OVER (PARTITION BY key ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM click_events WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+GLOBAL_RUNNING_COUNTS_SQL = """
+SELECT pos, 'totalClicks' AS key,
+       count(*) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+FROM click_events WHERE value IS NOT NULL
+"""
+CLICK_RECONCILIATION_SQL = """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS null_value_rows,
+       count(*) FILTER (WHERE key IS NULL AND value IS NOT NULL) AS null_key_clicks,
+       count(*) FILTER (WHERE key IS NOT NULL AND value IS NOT NULL) AS user_clicks,
+       count(*) FILTER (WHERE value IS NOT NULL) AS global_clicks,
+       count(DISTINCT key) FILTER (WHERE key IS NOT NULL AND value IS NOT NULL) AS users,
+       count(*) FILTER (WHERE key = 'totalClicks' AND value IS NOT NULL) AS reserved_key_clicks
+FROM click_events
+"""
+TOP_TEN_CLICKERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY clicks DESC, key) AS INTEGER) AS rank, key, clicks
+FROM (SELECT key, count(*) AS clicks FROM click_events
+      WHERE key IS NOT NULL AND value IS NOT NULL AND key <> 'totalClicks' GROUP BY key)
+ORDER BY clicks DESC, key LIMIT 10
+"""
+SUBMISSION_CLICK_COUNTS_SQL = """
+SELECT coalesce(regexp_replace(user_param, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), 'anonymous')
+         AS key,
+       count(*) AS clicks
+FROM click_submissions GROUP BY 1
+"""
+DISTINCT_RECORD_CLICK_COUNTS_SQL = """
+SELECT 'user' AS scope, key, count(DISTINCT pos) AS count FROM click_events
+WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+UNION ALL
+SELECT 'global', 'totalClicks', count(DISTINCT pos) FROM click_events
+WHERE value IS NOT NULL HAVING count(*) > 0
+"""
+RESUMED_CLICK_COUNTS_SQL = """
+WITH saved AS (
+  SELECT CASE WHEN store = 'user-clicks-store' THEN 'user' ELSE 'global' END AS scope, key, count
+  FROM count_checkpoint
+  WHERE store = 'user-clicks-store' OR (store = 'global-clicks-store' AND key = 'totalClicks')
+), fresh AS (
+""" + _CLICK_COUNTS_SQL + """
+)
+SELECT scope, key, sum(count)::BIGINT AS count
+FROM (SELECT * FROM saved UNION ALL SELECT * FROM fresh)
+GROUP BY scope, key HAVING sum(count) > 0
+"""
+RESTORED_COUNTS_SQL = """
+SELECT key,
+       CASE WHEN regexp_full_match(trim(value, ' '), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(value, ' ') AS BIGINT) END AS count,
+       pos
+FROM (SELECT key, value, pos,
+             row_number() OVER (PARTITION BY key ORDER BY pos DESC) AS latest
+      FROM count_changelog WHERE key IS NOT NULL)
+WHERE latest = 1 AND value IS NOT NULL
+"""
+SAVED_USER_COUNTS_SQL = """
+SELECT key, count FROM count_checkpoint WHERE store = 'user-clicks-store'
+"""
+SAVED_GLOBAL_COUNT_SQL = """
+SELECT coalesce(max(count), 0)::BIGINT AS total_clicks FROM count_checkpoint
+WHERE store = 'global-clicks-store' AND key = 'totalClicks'
+"""
+VISIBLE_SAVED_USERS_SQL = """
+SELECT key, count FROM count_checkpoint WHERE store = 'user-clicks-store' AND key <> 'totalClicks'
+"""
+ACTIVE_SAVED_USERS_SQL = """
+SELECT count(*) AS active_users FROM count_checkpoint
+WHERE store = 'user-clicks-store' AND key <> 'totalClicks'
+"""
+SAVED_USERS_IN_DASHBOARD_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY icu_sort_key(key, 'und'), key) AS position, key, count
+FROM count_checkpoint WHERE store = 'user-clicks-store' AND key <> 'totalClicks'
+"""
+DASHBOARD_SQL = """
+WITH counts AS (""" + _CLICK_COUNTS_SQL + """),
+users AS (SELECT key, count FROM counts WHERE scope = 'user' AND key <> 'totalClicks')
+SELECT CAST(row_number() OVER (ORDER BY icu_sort_key(key, 'und'), key) AS INTEGER) AS rank,
+       key, count,
+       (SELECT coalesce(sum(count), 0) FROM counts WHERE scope = 'global')::BIGINT AS total_clicks,
+       (SELECT count(*) FROM users) AS active_users
+FROM users
+"""

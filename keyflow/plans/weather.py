@@ -99,3 +99,161 @@ def station_checkpoint_validation(spark: SparkSession, tables_dir: str) -> DataF
 def reading_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON payloads decoded into typed records with a status."""
     return payload_ops.decode(read_table(spark, tables_dir, PAYLOAD_TOPIC))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views, used to
+# test the queries above. A measure parses when it follows the JVM floating
+# literal grammar: decimal (optional exponent and d/f suffix), hexadecimal
+# with a binary exponent, or signed NaN / Infinity.
+def _measure_sql(field: str) -> str:
+    t = f"regexp_replace({field}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    hexa = r"^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)[fFdD]?$"
+    return f"""(CASE
+      WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?')
+        THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE)
+      WHEN regexp_matches({t}, '{hexa}')
+           AND regexp_extract({t}, '{hexa}', 2) || regexp_extract({t}, '{hexa}', 3) <> ''
+        THEN (CASE WHEN regexp_extract({t}, '{hexa}', 1) = '-' THEN -1.0 ELSE 1.0 END)
+             * (coalesce(TRY_CAST(nullif('0x' || regexp_extract({t}, '{hexa}', 2), '0x') AS BIGINT), 0)
+                + coalesce(TRY_CAST(nullif('0x' || regexp_extract({t}, '{hexa}', 3), '0x') AS BIGINT), 0)
+                  / pow(16.0, length(regexp_extract({t}, '{hexa}', 3))))
+             * pow(2.0, CAST(regexp_extract({t}, '{hexa}', 4) AS INTEGER))
+      WHEN regexp_full_match({t}, '[+-]?NaN') THEN 'nan'::DOUBLE
+      WHEN regexp_full_match({t}, '[+]?Infinity') THEN 'inf'::DOUBLE
+      WHEN {t} = '-Infinity' THEN '-inf'::DOUBLE
+    END)"""
+
+
+PARSED_LINES_SQL = f"""
+WITH split AS (
+  SELECT pos, key, value,
+         value IS NULL OR regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = ''
+           AS is_empty,
+         string_split(rtrim(value, ','), ',') AS f
+  FROM weather_lines
+), fields AS (
+  SELECT pos, key, value, is_empty, len(f) = 3 AS three,
+         CASE WHEN len(f) = 3 THEN regexp_replace(f[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') END
+           AS station,
+         CASE WHEN len(f) = 3 THEN {_measure_sql('f[2]')} END AS celsius,
+         CASE WHEN len(f) = 3 THEN {_measure_sql('f[3]')} END AS humidity
+  FROM split
+), lines AS (
+  SELECT pos, key, value, station, celsius, humidity,
+         CASE WHEN is_empty THEN 'empty'
+              WHEN NOT three THEN 'field_count'
+              WHEN celsius IS NULL OR humidity IS NULL THEN 'bad_number' END AS reject
+  FROM fields
+), parsed AS (
+  SELECT pos, key, station, celsius, humidity FROM lines WHERE reject IS NULL
+), hot AS (
+  SELECT pos, station, celsius, humidity,
+         celsius * 1.8::DOUBLE + 32.0::DOUBLE AS temperature_f
+  FROM parsed WHERE celsius > 30.0 AND NOT isnan(celsius)
+), means AS (
+  SELECT station, sum(temperature_f) AS temp_sum, count(*) AS temp_count,
+         sum(temperature_f) / count(*) AS temp_average,
+         sum(humidity) AS humidity_sum, count(*) AS humidity_count,
+         sum(humidity) / count(*) AS humidity_average
+  FROM hot GROUP BY station
+)
+"""
+
+
+def _one_decimal_sql(x: str) -> str:
+    return (
+        f"CASE WHEN isnan({x}) THEN 'NaN' WHEN {x} = 'inf'::DOUBLE THEN 'Infinity' "
+        f"WHEN {x} = '-inf'::DOUBLE THEN '-Infinity' "
+        f"ELSE CAST(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 1)) AS VARCHAR) END"
+    )
+
+
+def _report_sql(station: str, t: str, h: str) -> str:
+    return (
+        f"{station} || ' : Temperature moyenne = ' || ({_one_decimal_sql(t)}) || "
+        f"' F , Humidite moyenne = ' || ({_one_decimal_sql(h)}) || ' %'"
+    )
+
+
+PARSED_READINGS_SQL = PARSED_LINES_SQL + "SELECT pos, key, station, celsius, humidity FROM parsed"
+MALFORMED_LINES_SQL = PARSED_LINES_SQL + "SELECT pos, value, reject FROM lines WHERE reject IS NOT NULL"
+HOT_READINGS_SQL = PARSED_LINES_SQL + "SELECT pos, station, celsius, humidity FROM hot"
+FAHRENHEIT_READINGS_SQL = PARSED_LINES_SQL + "SELECT pos, station, temperature_f, humidity FROM hot"
+STATION_MEANS_SQL = PARSED_LINES_SQL + "SELECT * FROM means"
+STATION_REPORT_LINES_SQL = (
+    PARSED_LINES_SQL
+    + f"SELECT station AS key, {_report_sql('station', 'temp_average', 'humidity_average')} AS value "
+    + "FROM means"
+)
+STATION_CHANGELOG_SQL = PARSED_LINES_SQL + f"""
+, running AS (
+  SELECT pos, station,
+         count(*) OVER w AS temp_count,
+         sum(temperature_f) OVER w / count(*) OVER w AS temp_average,
+         sum(humidity) OVER w / count(*) OVER w AS humidity_average
+  FROM hot
+  WINDOW w AS (PARTITION BY station ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT pos, station, temp_count, temp_average, humidity_average,
+       {_report_sql('station', 'temp_average', 'humidity_average')} AS report
+FROM running
+"""
+STAGE_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT stage, records FROM (
+  SELECT 1 AS o, 'read' AS stage, (SELECT count(*) FROM lines) AS records
+  UNION ALL SELECT 2, 'rejected_empty', (SELECT count(*) FROM lines WHERE reject = 'empty')
+  UNION ALL SELECT 3, 'rejected_field_count', (SELECT count(*) FROM lines WHERE reject = 'field_count')
+  UNION ALL SELECT 4, 'rejected_bad_number', (SELECT count(*) FROM lines WHERE reject = 'bad_number')
+  UNION ALL SELECT 5, 'parsed', (SELECT count(*) FROM parsed)
+  UNION ALL SELECT 6, 'hot', (SELECT count(*) FROM hot)
+  UNION ALL SELECT 7, 'not_hot', (SELECT count(*) FROM parsed) - (SELECT count(*) FROM hot)
+  UNION ALL SELECT 8, 'stations', (SELECT count(DISTINCT station) FROM hot)
+)
+"""
+STATION_READING_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT p.station, count(*) AS parsed,
+       count(*) FILTER (WHERE p.celsius > 30.0 AND NOT isnan(p.celsius)) AS hot,
+       (count(*) FILTER (WHERE p.celsius > 30.0 AND NOT isnan(p.celsius)))::DOUBLE / count(*) AS hot_share
+FROM parsed p GROUP BY p.station
+"""
+DISTINCT_RECORD_STATION_MEANS_SQL = PARSED_LINES_SQL.replace(
+    "FROM weather_lines", "FROM (SELECT DISTINCT ON (pos) * FROM weather_lines)"
+) + """
+SELECT station, temp_count AS hot_count, temp_average, humidity_average FROM means
+"""
+RESUMED_STATION_STATE_SQL = PARSED_LINES_SQL + """
+, merged AS (
+  SELECT coalesce(s.station, m.station) AS station,
+         coalesce(s.temp_sum, 0) + coalesce(m.temp_sum, 0) AS temp_sum,
+         coalesce(s.temp_count, 0) + coalesce(m.temp_count, 0) AS temp_count,
+         coalesce(s.humidity_sum, 0) + coalesce(m.humidity_sum, 0) AS humidity_sum,
+         coalesce(s.humidity_count, 0) + coalesce(m.humidity_count, 0) AS humidity_count,
+         m.station IS NOT NULL AS fresh, s.temp_average AS saved_ta, s.humidity_average AS saved_ha
+  FROM station_checkpoint s FULL OUTER JOIN means m ON s.station = m.station
+)
+SELECT station, temp_sum, temp_count,
+       CASE WHEN fresh THEN temp_sum / temp_count ELSE saved_ta END AS temp_average,
+       humidity_sum, humidity_count,
+       CASE WHEN fresh THEN humidity_sum / humidity_count ELSE saved_ha END AS humidity_average
+FROM merged
+"""
+INCONSISTENT_STATIONS_SQL = """
+WITH c AS (
+  SELECT station, temp_count, humidity_count, temp_average, humidity_average,
+         temp_sum / temp_count AS t, humidity_sum / humidity_count AS h
+  FROM station_checkpoint
+)
+SELECT station, problem FROM (
+  SELECT station,
+    CASE WHEN temp_count <> humidity_count THEN 'count_mismatch'
+         WHEN temp_count < 1 THEN 'bad_count'
+         WHEN NOT ((isnan(temp_average) AND isnan(t)) OR temp_average = t
+                   OR coalesce(abs(temp_average - t) <= 1e-9 * greatest(abs(temp_average), abs(t)), false))
+           THEN 'temp_average'
+         WHEN NOT ((isnan(humidity_average) AND isnan(h)) OR humidity_average = h
+                   OR coalesce(abs(humidity_average - h) <= 1e-9 * greatest(abs(humidity_average), abs(h)), false))
+           THEN 'humidity_average'
+    END AS problem
+  FROM c
+) WHERE problem IS NOT NULL
+"""
