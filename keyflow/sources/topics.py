@@ -98,4 +98,6 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    # A glob names the table whether it is one file or a folder of files; the
+    # file stream source refuses a plain path to a single file.
+    return reader.parquet(os.path.join(tables_dir, "{" + name + ".parquet}"))
