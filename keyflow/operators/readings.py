@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.formatting import json_record, report_line
 from keyflow.functions.numbers import parse_jvm_double
 from keyflow.functions.text import strip_controls
+from keyflow.operators.projection import project_once
 from keyflow.operators.running import DEFAULT_BUCKET_WIDTH, running_totals
 
 # Readings strictly above this Celsius temperature are hot.
@@ -73,14 +74,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_celsius").isNull() | F.col("_humidity").isNull(), F.lit(REJECT_BAD_NUMBER))
     )
     ok = reject.isNull()
-    return parsed.select(
-        "pos",
-        "key",
-        "value",
-        F.when(ok, F.col("_station")).alias("station"),
-        F.when(ok, F.col("_celsius")).alias("celsius"),
-        F.when(ok, F.col("_humidity")).alias("humidity"),
-        reject.alias("reject"),
+    return project_once(
+        parsed,
+        ["pos", "key", "value"],
+        {
+            "station": F.when(ok, F.col("_station")),
+            "celsius": F.when(ok, F.col("_celsius")),
+            "humidity": F.when(ok, F.col("_humidity")),
+            "reject": reject,
+        },
     )
 
 

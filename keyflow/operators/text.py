@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.projection import project_once
 from keyflow.functions.text import (
     FORBIDDEN_PREFIX,
     FORBIDDEN_WORDS,
@@ -41,7 +42,7 @@ def classify(
     ``reason`` is the first failed rule (null when valid) and ``route`` the
     branch the message takes.
     """
-    normalized = messages.select("pos", "key", normalize_text(F.col("value")).alias("normalized"))
+    normalized = project_once(messages, ["pos", "key"], {"normalized": normalize_text(F.col("value"))})
     with_reason = normalized.withColumn(
         "reason", reject_reason(F.col("normalized"), max_units, words)
     )
