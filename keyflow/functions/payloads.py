@@ -29,6 +29,11 @@ STATUS_NULL = "null"
 STATUS_OK = "ok"
 STATUS_ERROR = "error"
 
+# Why a payload could not be decoded.
+ERROR_MALFORMED = "malformed"
+ERROR_UNKNOWN_FIELD = "unknown_field"
+ERROR_NOT_NUMERIC = "not_numeric"
+
 _RAW_SCHEMA = "station STRING, temperature STRING, humidity STRING"
 # A measure's text: a decimal number with optional exponent, or a special value.
 _MEASURE = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
@@ -44,13 +49,27 @@ def _measure(raw: Column) -> Column:
     return F.when(raw.isNull(), F.lit(0.0)).otherwise(raw.try_cast("double"))
 
 
-def decode_reading(text: Column) -> Column:
-    """Decode payload text into ``struct<status, station, temperature, humidity>``."""
+def json_names(text: Column) -> Column:
+    """Top-level names of a single well-formed JSON object, else null."""
+    return F.json_object_keys(text)
+
+
+def json_raw_fields(text: Column) -> Column:
+    """The three known fields as raw text (numbers keep their JSON spelling)."""
+    return F.from_json(text, _RAW_SCHEMA)
+
+
+def decoded_fields(text: Column, names: Column, raw: Column) -> dict[str, Column]:
+    """``status, error, station, temperature, humidity`` from a payload's parts.
+
+    ``names`` and ``raw`` are ``json_names(text)`` and ``json_raw_fields(text)``,
+    passed in so that a caller can compute each once per row. ``error`` says
+    why a payload has status ``error``: not a single well-formed JSON object,
+    a name other than the three known ones, or a measure that is not a number.
+    """
     trimmed = F.btrim(text, F.lit(_JSON_BLANK))
     is_null = text.isNull() | (text == F.lit("")) | (trimmed == F.lit("null"))
-    names = F.json_object_keys(text)
     known = F.forall(names, lambda n: n.isin(*READING_FIELDS))
-    raw = F.from_json(text, _RAW_SCHEMA)
     numeric = (raw["temperature"].isNull() | raw["temperature"].rlike(_MEASURE)) & (
         raw["humidity"].isNull() | raw["humidity"].rlike(_MEASURE)
     )
@@ -61,9 +80,26 @@ def decode_reading(text: Column) -> Column:
         .otherwise(F.lit(STATUS_ERROR))
     )
     is_ok = status == F.lit(STATUS_OK)
-    return F.struct(
-        status.alias("status"),
-        F.when(is_ok, raw["station"]).alias("station"),
-        F.when(is_ok, _measure(raw["temperature"])).alias("temperature"),
-        F.when(is_ok, _measure(raw["humidity"])).alias("humidity"),
+    error = (
+        F.when(status != F.lit(STATUS_ERROR), F.lit(None).cast("string"))
+        .when(names.isNull(), F.lit(ERROR_MALFORMED))
+        .when(~known, F.lit(ERROR_UNKNOWN_FIELD))
+        .otherwise(F.lit(ERROR_NOT_NUMERIC))
     )
+    return {
+        "status": status,
+        "error": error,
+        "station": F.when(is_ok, raw["station"]),
+        "temperature": F.when(is_ok, _measure(raw["temperature"])),
+        "humidity": F.when(is_ok, _measure(raw["humidity"])),
+    }
+
+
+def decode_reading(text: Column) -> Column:
+    """Decode payload text into ``struct<status, error, station, temperature, humidity>``.
+
+    A single-column form for small projections; the ``decode`` operator
+    computes the JSON parse once per row instead.
+    """
+    fields = decoded_fields(text, json_names(text), json_raw_fields(text))
+    return F.struct(*[c.alias(n) for n, c in fields.items()])

@@ -5,21 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.payloads import STATUS_ERROR, STATUS_OK, decode_reading, payload_text
+from keyflow.functions.payloads import (
+    STATUS_ERROR,
+    STATUS_OK,
+    decoded_fields,
+    json_names,
+    json_raw_fields,
+    payload_text,
+)
+from keyflow.operators.projection import project_once
 
 
 def decode(payloads: DataFrame) -> DataFrame:
     """``pos, status, station, temperature, humidity``: one row per payload."""
-    decoded = decode_reading(payload_text(F.col("value")))
-    return payloads.select("pos", decoded.alias("r")).select(
-        "pos", "r.status", "r.station", "r.temperature", "r.humidity"
+    return decode_with_errors(payloads).drop("error")
+
+
+def decode_with_errors(payloads: DataFrame) -> DataFrame:
+    """``pos, status, error, station, temperature, humidity``: one row per payload."""
+    text = payloads.select("pos", payload_text(F.col("value")).alias("_text"))
+    parts = text.select(
+        "pos",
+        "_text",
+        json_names(F.col("_text")).alias("_names"),
+        json_raw_fields(F.col("_text")).alias("_raw"),
     )
+    fields = decoded_fields(F.col("_text"), F.col("_names"), F.col("_raw"))
+    return project_once(parts, ["pos"], fields)
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
-    """``pos, reason``: payloads that could not be decoded, set aside."""
+    """``pos, reason``: payloads that could not be decoded, set aside.
+
+    ``decoded`` comes from ``decode_with_errors``; the reason is its error.
+    """
     return decoded.where(F.col("status") == F.lit(STATUS_ERROR)).select(
-        "pos", F.lit("undecodable_payload").alias("reason")
+        "pos", F.col("error").alias("reason")
     )
 
 

@@ -98,6 +98,20 @@ def malformed(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("reject").isNotNull()).select("pos", "value", "reject")
 
 
+def rejects_per_station(lines: DataFrame) -> DataFrame:
+    """``station, reject, lines``: rejected lines per station field and fault class.
+
+    The station is the first comma-separated field, stripped like a parsed
+    station; it is null for an empty line. Only rejected lines count.
+    """
+    rejected = parse_lines(lines).where(F.col("reject").isNotNull())
+    first = strip_controls(F.get(F.split(F.col("value"), ",", -1), 0))
+    station = F.when(F.col("reject") != F.lit(REJECT_EMPTY), first)
+    return rejected.groupBy(station.alias("station"), "reject").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+
+
 def is_hot(celsius) -> F.Column:
     """Strictly above the threshold; NaN is not hot, +Infinity is."""
     c = F.col(celsius) if isinstance(celsius, str) else celsius

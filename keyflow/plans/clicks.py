@@ -130,7 +130,7 @@ GLOBAL_CLICK_COUNT_SQL = """
 SELECT 'totalClicks' AS key, count(*) AS clicks FROM click_events
 WHERE value IS NOT NULL HAVING count(*) > 0
 """
-_CLICK_COUNTS_SQL = """
+CLICK_COUNTS_SQL = """
 SELECT 'user' AS scope, key, count(*) AS count FROM click_events
 WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
 UNION ALL
@@ -138,7 +138,7 @@ SELECT 'global', 'totalClicks', count(*) FROM click_events
 WHERE value IS NOT NULL HAVING count(*) > 0
 """
 MERGED_CLICK_COUNTS_SQL = (
-    "SELECT scope, key, CAST(count AS VARCHAR) AS value FROM (" + _CLICK_COUNTS_SQL + ")"
+    "SELECT scope, key, CAST(count AS VARCHAR) AS value FROM (" + CLICK_COUNTS_SQL + ")"
 )
 USER_RUNNING_COUNTS_SQL = """
 SELECT pos, key, count(*) OVER (PARTITION BY key ORDER BY pos
@@ -185,7 +185,7 @@ WITH saved AS (
   FROM count_checkpoint
   WHERE store = 'user-clicks-store' OR (store = 'global-clicks-store' AND key = 'totalClicks')
 ), fresh AS (
-""" + _CLICK_COUNTS_SQL + """
+""" + CLICK_COUNTS_SQL + """
 )
 SELECT scope, key, sum(count)::BIGINT AS count
 FROM (SELECT * FROM saved UNION ALL SELECT * FROM fresh)
@@ -220,7 +220,7 @@ SELECT row_number() OVER (ORDER BY icu_sort_key(key, 'und'), key) AS position, k
 FROM count_checkpoint WHERE store = 'user-clicks-store' AND key <> 'totalClicks'
 """
 DASHBOARD_SQL = """
-WITH counts AS (""" + _CLICK_COUNTS_SQL + """),
+WITH counts AS (""" + CLICK_COUNTS_SQL + """),
 users AS (SELECT key, count FROM counts WHERE scope = 'user' AND key <> 'totalClicks')
 SELECT CAST(row_number() OVER (ORDER BY icu_sort_key(key, 'und'), key) AS INTEGER) AS rank,
        key, count,

@@ -101,6 +101,17 @@ def reading_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_ops.decode(read_table(spark, tables_dir, PAYLOAD_TOPIC))
 
 
+def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads that cannot be decoded, with their position and the reason."""
+    decoded = payload_ops.decode_with_errors(read_table(spark, tables_dir, PAYLOAD_TOPIC))
+    return payload_ops.quarantine(decoded)
+
+
+def weather_rejects_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per station field and fault class, to find failing sensors."""
+    return ops.rejects_per_station(_lines(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views, used to
 # test the queries above. A measure parses when it follows the JVM floating
 # literal grammar: decimal (optional exponent and d/f suffix), hexadecimal
@@ -168,7 +179,8 @@ def _one_decimal_sql(x: str) -> str:
     )
 
 
-def _report_sql(station: str, t: str, h: str) -> str:
+def report_sql(station: str, t: str, h: str) -> str:
+    """SQL for the report line of a station and its two means."""
     return (
         f"{station} || ' : Temperature moyenne = ' || ({_one_decimal_sql(t)}) || "
         f"' F , Humidite moyenne = ' || ({_one_decimal_sql(h)}) || ' %'"
@@ -182,7 +194,7 @@ FAHRENHEIT_READINGS_SQL = PARSED_LINES_SQL + "SELECT pos, station, temperature_f
 STATION_MEANS_SQL = PARSED_LINES_SQL + "SELECT * FROM means"
 STATION_REPORT_LINES_SQL = (
     PARSED_LINES_SQL
-    + f"SELECT station AS key, {_report_sql('station', 'temp_average', 'humidity_average')} AS value "
+    + f"SELECT station AS key, {report_sql('station', 'temp_average', 'humidity_average')} AS value "
     + "FROM means"
 )
 STATION_CHANGELOG_SQL = PARSED_LINES_SQL + f"""
@@ -195,7 +207,7 @@ STATION_CHANGELOG_SQL = PARSED_LINES_SQL + f"""
   WINDOW w AS (PARTITION BY station ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
 SELECT pos, station, temp_count, temp_average, humidity_average,
-       {_report_sql('station', 'temp_average', 'humidity_average')} AS report
+       {report_sql('station', 'temp_average', 'humidity_average')} AS report
 FROM running
 """
 STAGE_COUNTS_SQL = PARSED_LINES_SQL + """
@@ -257,3 +269,10 @@ SELECT station, problem FROM (
   FROM c
 ) WHERE problem IS NOT NULL
 """
+REJECTS_PER_STATION_SQL = PARSED_LINES_SQL + """
+SELECT CASE WHEN reject <> 'empty'
+            THEN regexp_replace(string_split(value, ',')[1], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
+       END AS station,
+       reject, count(*) AS lines
+FROM lines WHERE reject IS NOT NULL GROUP BY 1, 2
+"""

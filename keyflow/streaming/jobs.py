@@ -32,6 +32,9 @@ from keyflow.operators import readings
 from keyflow.operators import text as text_ops
 from keyflow.operators.clicks import SCOPE_GLOBAL, SCOPE_USER, ingest_submissions
 from keyflow.operators.state import GLOBAL_STORE, USER_STORE, new_click_contributions
+from keyflow.plans import clicks as click_plans
+from keyflow.plans import text as text_plans
+from keyflow.plans import weather as weather_plans
 from keyflow.session import run_folder
 from keyflow.sources.topics import (
     CLICK_SUBMISSIONS,
@@ -383,7 +386,7 @@ def start_payload_means(
     the job never stops for them.
     """
     payloads = stream_table(spark, tables_dir, PAYLOAD_TOPIC)
-    decoded = payload_ops.decode(payloads)
+    decoded = payload_ops.decode_with_errors(payloads)
     path = os.path.join(out_dir, "station_means")
     init_changelog(spark, path, PAYLOAD_MEANS_OUTPUT)
     means = (
@@ -414,3 +417,30 @@ def payload_station_means_job(spark: SparkSession, tables_dir: str) -> DataFrame
     out_dir = run_folder(spark, "payload-means")
     await_all(start_payload_means(spark, tables_dir, out_dir))
     return payload_means_output(spark, out_dir)
+
+
+# Reference SQL (DuckDB dialect) for the final output of each job, over the
+# topic tables registered as views; used to test the jobs end to end.
+TEXT_CLEANER_OUTPUT_SQL = text_plans.CLASSIFIED_MESSAGES_SQL + """
+SELECT pos, key, route,
+       CASE WHEN route = 'clean' THEN normalized ELSE 'Message rejeté' END AS value
+FROM routed
+"""
+WEATHER_ANALYZER_STATE_SQL = weather_plans.PARSED_LINES_SQL + f"""
+SELECT station, temp_count AS hot_count, temp_sum, temp_average, humidity_sum, humidity_average,
+       {weather_plans.report_sql('station', 'temp_average', 'humidity_average')} AS report
+FROM means
+"""
+CLICK_COUNTER_STATE_SQL = (
+    "SELECT scope, key, count, CAST(count AS VARCHAR) AS count_text FROM ("
+    + click_plans.CLICK_COUNTS_SQL
+    + ")"
+)
+INGESTED_CLICKS_SQL = """
+SELECT request_id,
+       coalesce(regexp_replace(user_param, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), 'anonymous')
+         AS key,
+       'click' AS value
+FROM click_submissions
+"""
+LANDED_CLICK_EVENTS_SQL = "SELECT pos, partition_id, ts, key, value FROM click_events"

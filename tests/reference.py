@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -37,6 +38,14 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    if isinstance(v, datetime.datetime):
+        return v.timestamp()
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, repr(v)) for v in row)
 
@@ -78,6 +87,8 @@ def diff_rows(spark_rows, ref_rows, float_cols=(), rel: float = 1e-9, limit: int
     def exact_part(r):
         return tuple(v for i, v in enumerate(r) if i not in float_cols)
 
+    spark_rows = [tuple(_plain(v) for v in r) for r in spark_rows]
+    ref_rows = [tuple(_plain(v) for v in r) for r in ref_rows]
     left = sorted((tuple(r) for r in spark_rows), key=lambda r: (_sort_key(exact_part(r)), _sort_key(r)))
     right = sorted((tuple(r) for r in ref_rows), key=lambda r: (_sort_key(exact_part(r)), _sort_key(r)))
     for a, b in zip(left, right):

@@ -154,3 +154,16 @@ def test_state_json_field_order_and_values(spark):
 def test_json_record_keeps_nulls(spark):
     df = spark.createDataFrame([(None, 1.0)], "a string, b double")
     assert df.select(json_record(F.col("a"), F.col("b")).alias("j")).first().j == '{"a":null,"b":1.0}'
+
+
+def test_quarantine_reasons(spark):
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(EDGE_PAYLOADS)], "pos bigint, value binary")
+    reasons = {r.pos: r.reason for r in ops.quarantine(ops.decode_with_errors(df)).collect()}
+    by_payload = {EDGE_PAYLOADS[pos]: reason for pos, reason in reasons.items()}
+    assert by_payload[b"{bad"] == "malformed"
+    assert by_payload[b"[]"] == "malformed"
+    assert by_payload[b'{"station":"S1",}'] == "malformed"
+    assert by_payload[b'{"station":"S1","temperature":1,"humidity":2,"pressure":1012}'] == "unknown_field"
+    assert by_payload[b'{"station":"S1","temperature":"warm","humidity":2}'] == "not_numeric"
+    expected_errors = {i for i, p in enumerate(EDGE_PAYLOADS) if python_decode(p)[0] == "error"}
+    assert set(reasons) == expected_errors

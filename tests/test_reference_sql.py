@@ -12,6 +12,7 @@ import os
 import pytest
 
 from keyflow.plans import clicks, text, weather
+from keyflow.streaming import jobs
 from tests.reference import diff_rows, duckdb_rows
 
 CASES = [
@@ -36,6 +37,7 @@ CASES = [
     (weather.weather_analyzer_exactly_once, weather.DISTINCT_RECORD_STATION_MEANS_SQL, (2, 3)),
     (weather.weather_state_resume, weather.RESUMED_STATION_STATE_SQL, (1, 3, 4, 6)),
     (weather.station_checkpoint_validation, weather.INCONSISTENT_STATIONS_SQL, ()),
+    (weather.weather_rejects_per_station, weather.REJECTS_PER_STATION_SQL, ()),
     (clicks.clicks_per_user, clicks.CLICKS_PER_USER_SQL, ()),
     (clicks.clicks_total, clicks.GLOBAL_CLICK_COUNT_SQL, ()),
     (clicks.click_counts_merged, clicks.MERGED_CLICK_COUNTS_SQL, ()),
@@ -53,6 +55,11 @@ CASES = [
     (clicks.active_user_count, clicks.ACTIVE_SAVED_USERS_SQL, ()),
     (clicks.users_sorted, clicks.SAVED_USERS_IN_DASHBOARD_ORDER_SQL, ()),
     (clicks.dashboard_snapshot, clicks.DASHBOARD_SQL, ()),
+    (jobs.text_cleaner_job, jobs.TEXT_CLEANER_OUTPUT_SQL, ()),
+    (jobs.weather_analyzer_job, jobs.WEATHER_ANALYZER_STATE_SQL, (2, 3, 4, 5), {6: (3, 5)}),
+    (jobs.click_counter_job, jobs.CLICK_COUNTER_STATE_SQL, ()),
+    (jobs.click_ingest_job, jobs.INGESTED_CLICKS_SQL, ()),
+    (jobs.topic_landing, jobs.LANDED_CLICK_EVENTS_SQL, ()),
 ]
 
 
