@@ -204,7 +204,10 @@ def submission_click_counts(submissions: DataFrame) -> DataFrame:
 def exactly_once_counts(events: DataFrame) -> DataFrame:
     """``scope, key, count`` counting each ``pos`` once, however often redelivered.
 
-    Copies share a ``pos`` and are identical, so duplicates are dropped on
-    ``pos`` (shuffled by ``pos``, which spreads evenly) before counting.
+    Copies share a ``pos`` and are identical, so dropping duplicate
+    ``(pos, key, value)`` rows keeps exactly one row per ``pos``. Grouping on
+    all columns keeps the deduplication a hash aggregate with map-side
+    combining (``dropDuplicates(["pos"])`` would need a sort-based one to carry
+    the other columns), shuffled by ``pos``, which spreads evenly.
     """
-    return click_counts(events.dropDuplicates(["pos"]))
+    return click_counts(events.select("pos", "key", "value").distinct())

@@ -75,7 +75,9 @@ def reading_json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_analyzer_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station means counting each topic record once, however often redelivered."""
-    lines = _lines(spark, tables_dir).dropDuplicates(["pos"])
+    # Same-pos rows are identical copies: a distinct over the projected columns
+    # keeps one per pos and stays a hash aggregate.
+    lines = _lines(spark, tables_dir).distinct()
     means = ops.station_means(ops.hot_fahrenheit(lines))
     return means.select(
         "station",
