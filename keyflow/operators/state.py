@@ -215,6 +215,32 @@ def validate_station_state(saved: DataFrame, tolerance: float = MEAN_TOLERANCE)
     return saved.select("station", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+class InconsistentStateError(ValueError):
+    """Saved state failed validation; resuming from it would spread the damage."""
+
+
+def require_consistent_station_state(saved: DataFrame, tolerance: float = MEAN_TOLERANCE) -> DataFrame:
+    """Return ``saved`` unchanged, or raise if any station fails validation.
+
+    Runs one distributed check (``limit`` stops at the first few problems) and
+    reports up to five offending stations in the error.
+    """
+    problems = validate_station_state(saved, tolerance).limit(5).collect()
+    if problems:
+        listed = ", ".join(f"{r.station!r}: {r.problem}" for r in problems)
+        raise InconsistentStateError(f"Refusing to resume from inconsistent station state ({listed})")
+    return saved
+
+
+def save_state(state: DataFrame, path: str) -> None:
+    """Write a state snapshot as a table that later runs resume from.
+
+    The snapshot is written whole (overwrite); re-running the same resume
+    writes the same state again.
+    """
+    state.write.mode("overwrite").parquet(path)
+
+
 def restore_from_changelog(changelog: DataFrame) -> DataFrame:
     """Current counts from a published count changelog: ``key, count, pos``.
 

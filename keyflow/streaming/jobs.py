@@ -302,6 +302,21 @@ def click_count_store(spark: SparkSession, out_dir: str) -> DataFrame:
     return counts.select("key", store.alias("store"), "count")
 
 
+def click_count_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``scope, key, count`` read from the counter's state store itself.
+
+    This is the named, durable aggregate state as of the last committed
+    micro-batch, read through Spark's state data source from the checkpoint;
+    it needs no published output.
+    """
+    state = spark.read.format("statestore").load(_checkpoint(out_dir, "click-counts"))
+    return state.select(
+        F.col("key.scope").alias("scope"),
+        F.col("key.key").alias("key"),
+        F.col("value.count").alias("count"),
+    )
+
+
 def click_counter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the click counter over the whole topic and return the final counts."""
     out_dir = run_folder(spark, "click-counter")

@@ -155,3 +155,25 @@ def test_active_users_within_five_percent(topic):
     exact = len({r.key for r in rows if r.key is not None and r.value is not None and r.key != "totalClicks"})
     est = ops.active_users_approx(topic).first().active_users
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_resume_guard_refuses_torn_state(spark, tmp_path):
+    good = spark.createDataFrame(
+        [("S1", 10.0, 2, 5.0, 4.0, 2, 2.0), ("S2", float("nan"), 1, float("nan"), 1.0, 1, 1.0)],
+        "station string, temp_sum double, temp_count bigint, temp_average double, "
+        "humidity_sum double, humidity_count bigint, humidity_average double",
+    )
+    assert state_ops.require_consistent_station_state(good) is good
+    torn = good.union(
+        spark.createDataFrame(
+            [("S3", 10.0, 2, 4.0, 4.0, 2, 2.0), ("S4", 10.0, 2, 5.0, 4.0, 3, 2.0)], good.schema
+        )
+    )
+    problems = {r.station: r.problem for r in state_ops.validate_station_state(torn).collect()}
+    assert problems == {"S3": "temp_average", "S4": "count_mismatch"}
+    with pytest.raises(state_ops.InconsistentStateError):
+        state_ops.require_consistent_station_state(torn)
+    path = str(tmp_path / "state")
+    state_ops.save_state(good, path)
+    state_ops.save_state(good, path)
+    assert spark.read.parquet(path).count() == 2

@@ -106,3 +106,10 @@ def test_exactly_once_counter_ignores_copies(spark, odd_dir, scratch):
     got = _rows(jobs.click_counter_output(spark, out), ["scope", "key", "count"])
     expected = click_ops.exactly_once_counts(read_table(spark, odd_dir, CLICK_TOPIC))
     assert got == _rows(expected, ["scope", "key", "count"])
+
+
+def test_state_store_snapshot_equals_published_counts(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "out")
+    jobs.await_all(jobs.start_click_counter(spark, odd_dir, out))
+    published = _rows(jobs.click_counter_output(spark, out), ["scope", "key", "count"])
+    assert _rows(jobs.click_count_state(spark, out), ["scope", "key", "count"]) == published
