@@ -180,12 +180,12 @@ def resume_station_state(saved: DataFrame, converted: DataFrame) -> DataFrame:
         "station",
         "temp_sum",
         "temp_count",
-        F.when(fresh, F.col("temp_sum") / F.col("temp_count"))
+        F.when(fresh, F.try_divide(F.col("temp_sum"), F.col("temp_count")))
         .otherwise(F.col("saved_ta"))
         .alias("temp_average"),
         "humidity_sum",
         "humidity_count",
-        F.when(fresh, F.col("humidity_sum") / F.col("humidity_count"))
+        F.when(fresh, F.try_divide(F.col("humidity_sum"), F.col("humidity_count")))
         .otherwise(F.col("saved_ha"))
         .alias("humidity_average"),
     ).select(*STATE_COLUMNS)
@@ -204,8 +204,9 @@ def validate_station_state(saved: DataFrame, tolerance: float = MEAN_TOLERANCE)
     least one, and each mean equal to sum / count within ``tolerance``
     relative (NaN equals NaN). Consistent stations give no row.
     """
-    t_mean = F.col("temp_sum") / F.col("temp_count")
-    h_mean = F.col("humidity_sum") / F.col("humidity_count")
+    # A torn snapshot may hold a zero count; ANSI division would then fail.
+    t_mean = F.try_divide(F.col("temp_sum"), F.col("temp_count"))
+    h_mean = F.try_divide(F.col("humidity_sum"), F.col("humidity_count"))
     problem = (
         F.when(F.col("temp_count") != F.col("humidity_count"), F.lit("count_mismatch"))
         .when(F.col("temp_count") < 1, F.lit("bad_count"))

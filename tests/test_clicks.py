@@ -177,3 +177,20 @@ def test_resume_guard_refuses_torn_state(spark, tmp_path):
     state_ops.save_state(good, path)
     state_ops.save_state(good, path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_validation_survives_zero_counts(spark):
+    torn = spark.createDataFrame(
+        [("S0", 0.0, 0, 0.0, 0.0, 0, 0.0), ("S5", 5.0, 1, 5.0, 1.0, 0, 1.0)],
+        "station string, temp_sum double, temp_count bigint, temp_average double, "
+        "humidity_sum double, humidity_count bigint, humidity_average double",
+    )
+    problems = {r.station: r.problem for r in state_ops.validate_station_state(torn).collect()}
+    assert problems == {"S0": "bad_count", "S5": "count_mismatch"}
+
+
+def test_rank_queries_on_empty_state(spark):
+    empty = spark.createDataFrame([], "key string, store string, count bigint")
+    assert state_ops.users_sorted(empty).count() == 0
+    counts = spark.createDataFrame([], "scope string, key string, count bigint")
+    assert state_ops.dashboard_snapshot(counts).count() == 0
