@@ -64,7 +64,10 @@ def running_totals(
         *keys,
         _BUCKET,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base_n"),
-        *[F.coalesce(F.sum(f"_s{v}").over(earlier), F.lit(0.0)).alias(f"_base{v}") for v in value_cols],
+        *[
+            F.coalesce(F.sum(f"_s{v}").over(earlier), F.lit(0.0)).alias(f"_base{v}")
+            for v in value_cols
+        ],
     )
 
     joined = rows.join(offsets, on=[*keys, _BUCKET], how="inner")

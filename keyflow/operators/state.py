@@ -220,7 +220,9 @@ class InconsistentStateError(ValueError):
     """Saved state failed validation; resuming from it would spread the damage."""
 
 
-def require_consistent_station_state(saved: DataFrame, tolerance: float = MEAN_TOLERANCE) -> DataFrame:
+def require_consistent_station_state(
+    saved: DataFrame, tolerance: float = MEAN_TOLERANCE
+) -> DataFrame:
     """Return ``saved`` unchanged, or raise if any station fails validation.
 
     Runs one distributed check (``limit`` stops at the first few problems) and
@@ -229,7 +231,9 @@ def require_consistent_station_state(saved: DataFrame, tolerance: float = MEAN_T
     problems = validate_station_state(saved, tolerance).limit(5).collect()
     if problems:
         listed = ", ".join(f"{r.station!r}: {r.problem}" for r in problems)
-        raise InconsistentStateError(f"Refusing to resume from inconsistent station state ({listed})")
+        raise InconsistentStateError(
+            f"Refusing to resume from inconsistent station state ({listed})"
+        )
     return saved
 
 

@@ -42,7 +42,9 @@ def classify(
     ``reason`` is the first failed rule (null when valid) and ``route`` the
     branch the message takes.
     """
-    normalized = project_once(messages, ["pos", "key"], {"normalized": normalize_text(F.col("value"))})
+    normalized = project_once(
+        messages, ["pos", "key"], {"normalized": normalize_text(F.col("value"))}
+    )
     with_reason = normalized.withColumn(
         "reason", reject_reason(F.col("normalized"), max_units, words)
     )

@@ -125,7 +125,9 @@ def start_text_cleaner(
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Normalize, validate and route messages to ``clean/`` and ``dead_letter/``."""
-    messages = stream_table(spark, tables_dir, TEXT_TOPIC, max_files_per_trigger).select("pos", "key", "value")
+    messages = stream_table(
+        spark, tables_dir, TEXT_TOPIC, max_files_per_trigger
+    ).select("pos", "key", "value")
     routed = text_ops.routed_output(text_ops.classify(messages))
     clean_path = os.path.join(out_dir, ROUTE_CLEAN)
     dead_path = os.path.join(out_dir, ROUTE_DEAD_LETTER)
@@ -199,7 +201,9 @@ def start_weather_analyzer(
     Stage counts of every micro-batch are reported as observed metrics named
     ``weather_stages`` in the query progress, without touching the data.
     """
-    lines = stream_table(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger).select("pos", "key", "value")
+    lines = stream_table(
+        spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger
+    ).select("pos", "key", "value")
     classified = readings.parse_lines(lines)
     reject = F.col("reject")
     hot = reject.isNull() & readings.is_hot("celsius")
@@ -275,7 +279,9 @@ def start_click_counter(
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Publish per-user and global count updates to ``click_counts/``."""
-    events = stream_table(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger).select("pos", "key", "value")
+    events = stream_table(
+        spark, tables_dir, CLICK_TOPIC, max_files_per_trigger
+    ).select("pos", "key", "value")
     path = os.path.join(out_dir, "click_counts")
     init_changelog(spark, path, CLICK_COUNT_OUTPUT)
     writer = (
