@@ -278,3 +278,82 @@ SELECT CASE WHEN reject <> 'empty'
        reject, count(*) AS lines
 FROM lines WHERE reject IS NOT NULL GROUP BY 1, 2
 """
+
+# Strict payload decoding in DuckDB. DuckDB's JSON reader also accepts
+# trailing commas and bare NaN / Infinity, so those spellings are rejected
+# explicitly; every JSON function runs only on text that passed validation.
+_MEASURE_SQL = r"'-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity'"
+
+
+def _measure_ok_sql(kind: str, text: str) -> str:
+    return (
+        f"({kind} IS NULL OR {kind} IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"OR ({kind} = 'VARCHAR' AND regexp_full_match({text}, {_MEASURE_SQL})))"
+    )
+
+
+def _measure_value_sql(kind: str, text: str) -> str:
+    return f"CASE WHEN {kind} IS NULL OR {kind} = 'NULL' THEN 0.0 ELSE TRY_CAST({text} AS DOUBLE) END"
+
+
+DECODED_PAYLOADS_SQL = rf"""
+WITH payloads AS (
+  SELECT pos, value, CASE WHEN value IS NOT NULL THEN decode(value) END AS t
+  FROM reading_payloads
+), checked AS (
+  SELECT pos, t,
+         value IS NULL OR octet_length(value) = 0 OR trim(t, ' ' || chr(9) || chr(10) || chr(13)) = 'null'
+           AS is_null,
+         coalesce(json_valid(t), false)
+           AND NOT regexp_matches(t, ',\s*[}}\]]')
+           AND NOT regexp_matches(t, '[:\[,]\s*[-+]?(NaN|Infinity)')
+           AS well_formed
+  FROM payloads
+), named AS (
+  SELECT pos, t, is_null,
+         CASE WHEN NOT is_null AND well_formed AND json_type(t) = 'OBJECT' THEN json_keys(t) END AS names
+  FROM checked
+), parts AS (
+  SELECT pos, is_null, names,
+         CASE WHEN names IS NOT NULL THEN json_extract_string(t, '$.station') END AS station,
+         CASE WHEN names IS NOT NULL THEN json_type(t, '$.temperature') END AS t_kind,
+         CASE WHEN names IS NOT NULL THEN json_extract_string(t, '$.temperature') END AS t_text,
+         CASE WHEN names IS NOT NULL THEN json_type(t, '$.humidity') END AS h_kind,
+         CASE WHEN names IS NOT NULL THEN json_extract_string(t, '$.humidity') END AS h_text
+  FROM named
+), decoded AS (
+  SELECT pos, station, t_kind, t_text, h_kind, h_text,
+         CASE WHEN is_null THEN 'null'
+              WHEN names IS NULL THEN 'error'
+              WHEN len(list_filter(names, lambda k: k NOT IN ('station', 'temperature', 'humidity'))) > 0
+                THEN 'error'
+              WHEN {_measure_ok_sql('t_kind', 't_text')} AND {_measure_ok_sql('h_kind', 'h_text')}
+                THEN 'ok'
+              ELSE 'error' END AS status,
+         CASE WHEN is_null THEN NULL
+              WHEN names IS NULL THEN 'malformed'
+              WHEN len(list_filter(names, lambda k: k NOT IN ('station', 'temperature', 'humidity'))) > 0
+                THEN 'unknown_field'
+              WHEN {_measure_ok_sql('t_kind', 't_text')} AND {_measure_ok_sql('h_kind', 'h_text')}
+                THEN NULL
+              ELSE 'not_numeric' END AS error
+  FROM parts
+), readings AS (
+  SELECT pos, status, error,
+         CASE WHEN status = 'ok' THEN station END AS station,
+         CASE WHEN status = 'ok' THEN {_measure_value_sql('t_kind', 't_text')} END AS temperature,
+         CASE WHEN status = 'ok' THEN {_measure_value_sql('h_kind', 'h_text')} END AS humidity
+  FROM decoded
+)
+"""
+DECODED_READINGS_SQL = (
+    DECODED_PAYLOADS_SQL + "SELECT pos, status, station, temperature, humidity FROM readings"
+)
+QUARANTINED_PAYLOADS_SQL = (
+    DECODED_PAYLOADS_SQL + "SELECT pos, error AS reason FROM readings WHERE status = 'error'"
+)
+PAYLOAD_STATION_MEANS_SQL = DECODED_PAYLOADS_SQL + """
+SELECT station, count(*) AS reading_count,
+       sum(temperature) / count(*) AS temp_average, sum(humidity) / count(*) AS humidity_average
+FROM readings WHERE status = 'ok' AND station IS NOT NULL GROUP BY station
+"""

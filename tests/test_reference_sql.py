@@ -38,6 +38,9 @@ CASES = [
     (weather.weather_state_resume, weather.RESUMED_STATION_STATE_SQL, (1, 3, 4, 6)),
     (weather.station_checkpoint_validation, weather.INCONSISTENT_STATIONS_SQL, ()),
     (weather.weather_rejects_per_station, weather.REJECTS_PER_STATION_SQL, ()),
+    (weather.reading_json_decode, weather.DECODED_READINGS_SQL, ()),
+    (weather.payload_quarantine, weather.QUARANTINED_PAYLOADS_SQL, ()),
+    (jobs.payload_station_means_job, weather.PAYLOAD_STATION_MEANS_SQL, (2, 3)),
     (clicks.clicks_per_user, clicks.CLICKS_PER_USER_SQL, ()),
     (clicks.clicks_total, clicks.GLOBAL_CLICK_COUNT_SQL, ()),
     (clicks.click_counts_merged, clicks.MERGED_CLICK_COUNTS_SQL, ()),
