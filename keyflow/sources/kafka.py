@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _envelope(raw: DataFrame, binary_value: bool) -> DataFrame:
+def kafka_envelope(raw: DataFrame, binary_value: bool = False) -> DataFrame:
+    """Map Kafka source rows (key, value, partition, offset, timestamp) to the envelope."""
     value = F.col("value") if binary_value else F.col("value").cast("string")
     return raw.select(
         F.col("offset").alias("pos"),
@@ -46,7 +47,7 @@ def read_kafka_topic(
         .options(**options)
         .load()
     )
-    return _envelope(raw, binary_value)
+    return kafka_envelope(raw, binary_value)
 
 
 def stream_kafka_topic(
@@ -65,7 +66,7 @@ def stream_kafka_topic(
         .options(**options)
         .load()
     )
-    return _envelope(raw, binary_value)
+    return kafka_envelope(raw, binary_value)
 
 
 def kafka_writer(df: DataFrame, bootstrap_servers: str, topic: str):

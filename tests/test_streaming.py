@@ -113,3 +113,32 @@ def test_state_store_snapshot_equals_published_counts(spark, odd_dir, scratch):
     jobs.await_all(jobs.start_click_counter(spark, odd_dir, out))
     published = _rows(jobs.click_counter_output(spark, out), ["scope", "key", "count"])
     assert _rows(jobs.click_count_state(spark, out), ["scope", "key", "count"]) == published
+
+
+def test_kafka_records_map_to_the_envelope(spark):
+    from keyflow.sources.kafka import kafka_envelope
+
+    # Rows shaped like the Kafka source's output, made up for the test.
+    raw = spark.createDataFrame(
+        [(b"user-1", b"click", "clicks", 3, 41, None), (None, None, "clicks", 0, 7, None)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
+    )
+    got = kafka_envelope(raw).collect()
+    assert [tuple(r)[:2] + tuple(r)[3:] for r in got] == [(41, 3, "user-1", "click"), (7, 0, None, None)]
+    assert kafka_envelope(raw).columns == ["pos", "partition_id", "ts", "key", "value"]
+
+
+def test_weather_job_reports_stage_metrics(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "out")
+    queries = jobs.start_weather_analyzer(spark, odd_dir, out)
+    jobs.await_all(queries)
+    means_query = queries[0]
+    observed = [
+        p["observedMetrics"]["weather_stages"]
+        for p in means_query.recentProgress
+        if "weather_stages" in p.get("observedMetrics", {})
+    ]
+    assert observed
+    read = sum(m["read"] for m in observed)
+    assert read == read_table(spark, odd_dir, WEATHER_TOPIC).count()
+    assert sum(m["parsed"] + m["rejected"] for m in observed) == read
