@@ -6,15 +6,18 @@ aggregate's value right after that record: a running count or sum per key in
 all rows of a key into one task, and with no key (a global total) all rows of
 the table. Here the order column is cut into fixed-width buckets instead:
 
-1. per (key, bucket) partial totals are aggregated (map-side combined);
-2. a window over those small totals gives each bucket the totals of all
+1. keys with more than ``bucket_width`` rows are found from per-key counts;
+   only their rows are cut into buckets of ``bucket_width`` positions, every
+   other key stays whole;
+2. per (heavy key, bucket) totals are aggregated (map-side combined), and a
+   window over those small totals gives each bucket the totals of all
    earlier buckets of its key;
 3. rows are joined to their bucket's offset on (key, bucket), and a window
    partitioned by (key, bucket) adds the running total within the bucket.
 
 The largest task then holds one bucket of one key, at most ``bucket_width``
-positions, however skewed the keys are, and the offset window holds one row
-per bucket, so it stays small too.
+positions (or ``bucket_width`` rows for a key that is not cut), however skewed
+the keys are, and the offset window holds one row per bucket of a heavy key.
 """
 
 from __future__ import annotations
@@ -24,9 +27,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
+# Largest list of heavy keys that is broadcast to every task.
+MAX_BROADCAST_KEYS = 1_000_000
 
 _BUCKET = "_order_bucket"
+_HEAVY = "_heavy_key"
 
 
 def running_totals(
@@ -36,6 +44,7 @@ def running_totals(
     count_name: str | None = None,
     sums: Mapping[str, Column] | None = None,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Add running totals per ``keys`` in ``order_col`` order.
 
@@ -43,26 +52,54 @@ def running_totals(
     the row; each entry of ``sums`` the running sum of its expression. Rows
     that tie on ``order_col`` get consecutive totals in an arbitrary order.
     Key columns must not be null.
+
+    Only keys with more than ``bucket_width`` rows are cut into buckets; every
+    other key is one bucket with no offset. Most keys of a sparse topic (a
+    user with a few clicks spread over the whole log) then add nothing to the
+    offset tables, and the rows are the only large shuffle.
     """
     sums = dict(sums or {})
     if bucket_width < 1:
         raise ValueError("bucket_width must be positive")
     keys = list(keys)
     value_cols = {f"_v_{name}": expr for name, expr in sums.items()}
-    rows = df.withColumns(value_cols).withColumn(
-        _BUCKET, F.expr(f"`{order_col}` div {int(bucket_width)}")
-    )
+    rows = df.withColumns(value_cols)
+    position_bucket = F.expr(f"`{order_col}` div {int(bucket_width)}")
 
-    part = [F.count(F.lit(1)).alias("_n")] + [F.sum(v).alias(f"_s{v}") for v in value_cols]
-    per_bucket = rows.groupBy(*keys, _BUCKET).agg(*part)
+    if keys:
+        # Keys over the width, from per-key counts combined map-side. There
+        # are at most rows / bucket_width of them; the list is materialized
+        # and counted, and broadcast only below a fixed cap, so the rows are
+        # never shuffled by key (where the hottest key would meet in one task).
+        ensure_checkpoint_dir(df.sparkSession)
+        heavy = (
+            rows.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_key_rows"))
+            .where(F.col("_key_rows") > bucket_width)
+            .select(*keys, F.lit(True).alias(_HEAVY))
+            .checkpoint(eager=True)
+        )
+        if heavy.count() <= max_broadcast_keys:
+            heavy = F.broadcast(heavy)
+        tagged = rows.join(heavy, keys, "left").withColumn(
+            _BUCKET, F.when(F.col(_HEAVY), position_bucket).otherwise(F.lit(-1).cast("long"))
+        )
+        bucketed = tagged.where(F.col(_HEAVY))
+    else:
+        tagged = rows.withColumn(_BUCKET, position_bucket).withColumn(_HEAVY, F.lit(True))
+        bucketed = tagged
+
+    part = [*keys, _BUCKET]
+    per_bucket = bucketed.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_s{v}") for v in value_cols]
+    )
     earlier = (
         Window.partitionBy(*keys)
         .orderBy(_BUCKET)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = per_bucket.select(
-        *keys,
-        _BUCKET,
+        *part,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base_n"),
         *[
             F.coalesce(F.sum(f"_s{v}").over(earlier), F.lit(0.0)).alias(f"_base{v}")
@@ -70,17 +107,18 @@ def running_totals(
         ],
     )
 
-    joined = rows.join(offsets, on=[*keys, _BUCKET], how="inner")
+    joined = tagged.join(offsets, on=part, how="left")
     within = (
-        Window.partitionBy(*keys, _BUCKET)
+        Window.partitionBy(*part)
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = {}
     if count_name is not None:
-        out[count_name] = F.col("_base_n") + F.count(F.lit(1)).over(within)
+        out[count_name] = F.coalesce(F.col("_base_n"), F.lit(0)) + F.count(F.lit(1)).over(within)
     for name, v in zip(sums, value_cols):
-        out[name] = F.col(f"_base{v}") + F.sum(v).over(within)
+        base = F.coalesce(F.col(f"_base{v}"), F.lit(0.0))
+        out[name] = base + F.sum(v).over(within)
     result = joined.withColumns(out)
-    drop = [_BUCKET, "_base_n", *value_cols, *[f"_base{v}" for v in value_cols]]
+    drop = [_BUCKET, _HEAVY, "_base_n", *value_cols, *[f"_base{v}" for v in value_cols]]
     return result.drop(*drop)

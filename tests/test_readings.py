@@ -132,7 +132,7 @@ def test_running_totals_match_brute_force(spark):
         if i % 50 == 0:
             rows.append((key, (i * 7) % 1000, float(i % 11)))
     df = spark.createDataFrame(rows, "k string, pos bigint, x double")
-    for width in (1, 13, 1 << 20):
+    for width in (1, 13, 25, 1 << 20):
         got = running_totals(df, ["k"], "pos", "n", {"s": F.col("x")}, bucket_width=width).collect()
         expected = []
         for key in {r[0] for r in rows}:
