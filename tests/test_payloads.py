@@ -167,3 +167,23 @@ def test_quarantine_reasons(spark):
     assert by_payload[b'{"station":"S1","temperature":"warm","humidity":2}'] == "not_numeric"
     expected_errors = {i for i, p in enumerate(EDGE_PAYLOADS) if python_decode(p)[0] == "error"}
     assert set(reasons) == expected_errors
+
+
+def test_state_json_round_trips_on_tables(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    means = readings.station_means(readings.hot_fahrenheit(read_table(spark, tables, WEATHER_TOPIC)))
+    expected = {r.station: r for r in means.collect()}
+    got = readings.state_json(means).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        doc = json.loads(r.payload)
+        e = expected[r.station]
+        assert doc["station"] == r.station
+        assert doc["tempCount"] == e.temp_count and doc["humidityCount"] == e.humidity_count
+        for field, value in (
+            ("tempSum", e.temp_sum),
+            ("tempAverage", e.temp_average),
+            ("humiditySum", e.humidity_sum),
+            ("humidityAverage", e.humidity_average),
+        ):
+            assert _same(float(doc[field]), value)
