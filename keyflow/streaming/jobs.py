@@ -12,6 +12,8 @@ backed up in the checkpoint.
 ``start_*`` functions start the queries and return them. With
 ``available_now=True`` they process everything present and stop, which is how
 the ``*_job`` functions run a job to completion and return its final output.
+``max_files_per_trigger`` bounds the size of each micro-batch, so a large
+backlog is worked off in steps that each commit their progress and state.
 The number of shuffle partitions of an aggregate is fixed by its checkpoint:
 choose ``spark.sql.shuffle.partitions`` before the first run.
 """
@@ -339,9 +341,10 @@ def start_click_ingest(
     out_dir: str,
     available_now: bool = True,
     processing_time: str = CLICK_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Turn submitted user ids into click events appended to ``clicks/``."""
-    submissions = stream_table(spark, tables_dir, CLICK_SUBMISSIONS)
+    submissions = stream_table(spark, tables_dir, CLICK_SUBMISSIONS, max_files_per_trigger)
     writer = (
         ingest_submissions(submissions)
         .writeStream.format("parquet")
@@ -365,13 +368,14 @@ def start_topic_landing(
     topic: str = CLICK_TOPIC,
     available_now: bool = True,
     processing_time: str = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Append every record of ``topic``, unchanged, to the table ``landed/``.
 
     The file sink's commit log makes the append exactly-once: a replayed
     micro-batch never lands twice, and delivered copies are kept as they are.
     """
-    records = stream_table(spark, tables_dir, topic)
+    records = stream_table(spark, tables_dir, topic, max_files_per_trigger)
     writer = (
         records.writeStream.format("parquet")
         .outputMode("append")
@@ -400,13 +404,14 @@ def start_payload_means(
     out_dir: str,
     available_now: bool = True,
     processing_time: str = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Fold decoded payloads into ``station_means/``; quarantine bad ones.
 
     Undecodable payloads go to ``quarantine/`` with their ``pos`` and a reason;
     the job never stops for them.
     """
-    payloads = stream_table(spark, tables_dir, PAYLOAD_TOPIC)
+    payloads = stream_table(spark, tables_dir, PAYLOAD_TOPIC, max_files_per_trigger)
     decoded = payload_ops.decode_with_errors(payloads)
     path = os.path.join(out_dir, "station_means")
     init_changelog(spark, path, PAYLOAD_MEANS_OUTPUT)
