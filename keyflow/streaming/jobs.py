@@ -332,6 +332,18 @@ def click_counter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return click_counter_output(spark, out_dir)
 
 
+def click_counter_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the click counter counting each topic record once, and return its counts.
+
+    Redelivered copies (same ``pos``) are dropped by streaming deduplication
+    before counting, so the counts equal those of distinct records even when
+    copies arrive in later micro-batches or after a restart.
+    """
+    out_dir = run_folder(spark, "click-counter-dedupe")
+    await_all(start_click_counter(spark, tables_dir, out_dir, dedupe=True))
+    return click_counter_output(spark, out_dir)
+
+
 # Click ingestion and topic landing ----------------------------------------------
 
 
@@ -462,6 +474,11 @@ CLICK_COUNTER_STATE_SQL = (
     + click_plans.CLICK_COUNTS_SQL
     + ")"
 )
+DISTINCT_RECORD_CLICK_COUNTER_STATE_SQL = (
+    "SELECT scope, key, count, CAST(count AS VARCHAR) AS count_text FROM ("
+    + click_plans.DISTINCT_RECORD_CLICK_COUNTS_SQL
+    + ")"
+)
 INGESTED_CLICKS_SQL = """
 SELECT request_id,
        coalesce(regexp_replace(user_param, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), 'anonymous')
