@@ -197,6 +197,44 @@ def station_changelog(converted: DataFrame, bucket_width: int = DEFAULT_BUCKET_W
     )
 
 
+def station_changelog_from(
+    saved: DataFrame, converted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Per-station updates in ``pos`` order, starting from saved station state.
+
+    ``saved`` has the state columns (sums and counts per station); each hot
+    reading's update folds it into its station's saved sums and counts, so the
+    last update of a station equals the resumed state. Stations without saved
+    state start from zero.
+    """
+    initial = saved.select(
+        "station",
+        F.col("temp_count"),
+        F.col("temp_sum").alias("_t"),
+        F.col("humidity_sum").alias("_h"),
+        F.col("humidity_count").alias("_hn"),
+    )
+    running = running_totals(
+        converted,
+        keys=["station"],
+        order_col="pos",
+        count_name="temp_count",
+        sums={"_t": F.col("temperature_f"), "_h": F.col("humidity"), "_hn": F.lit(1).cast("long")},
+        bucket_width=bucket_width,
+        initial=initial,
+    )
+    t_avg = F.col("_t") / F.col("temp_count")
+    h_avg = F.col("_h") / F.col("_hn")
+    return running.select(
+        "pos",
+        "station",
+        "temp_count",
+        t_avg.alias("temp_average"),
+        h_avg.alias("humidity_average"),
+        report_line(F.col("station"), t_avg, h_avg).alias("report"),
+    )
+
+
 def station_reading_counts(lines: DataFrame) -> DataFrame:
     """``station, parsed, hot, hot_share`` per station with a parsed line."""
     counts = parse(lines).groupBy("station").agg(

@@ -45,6 +45,7 @@ def running_totals(
     sums: Mapping[str, Column] | None = None,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Add running totals per ``keys`` in ``order_col`` order.
 
@@ -53,6 +54,11 @@ def running_totals(
     that tie on ``order_col`` get consecutive totals in an arbitrary order.
     Key columns must not be null.
 
+    ``initial`` optionally holds starting values per key: the key columns and,
+    for ``count_name`` and each sum, a column of that name (missing keys start
+    at 0). They are folded into the per-bucket offsets, which are small, so
+    resuming from saved state never joins the rows by key alone.
+
     Only keys with more than ``bucket_width`` rows are cut into buckets; every
     other key is one bucket with no offset. Most keys of a sparse topic (a
     user with a few clicks spread over the whole log) then add nothing to the
@@ -62,6 +68,8 @@ def running_totals(
     if bucket_width < 1:
         raise ValueError("bucket_width must be positive")
     keys = list(keys)
+    if initial is not None and not keys:
+        raise ValueError("initial values need key columns")
     value_cols = {f"_v_{name}": expr for name, expr in sums.items()}
     rows = df.withColumns(value_cols)
     position_bucket = F.expr(f"`{order_col}` div {int(bucket_width)}")
@@ -102,10 +110,12 @@ def running_totals(
         *part,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base_n"),
         *[
-            F.coalesce(F.sum(f"_s{v}").over(earlier), F.lit(0.0)).alias(f"_base{v}")
+            F.coalesce(F.sum(f"_s{v}").over(earlier), F.lit(0)).alias(f"_base{v}")
             for v in value_cols
         ],
     )
+    if initial is not None:
+        offsets = _with_initial(offsets, initial, keys, count_name, sums, value_cols)
 
     joined = tagged.join(offsets, on=part, how="left")
     within = (
@@ -117,8 +127,39 @@ def running_totals(
     if count_name is not None:
         out[count_name] = F.coalesce(F.col("_base_n"), F.lit(0)) + F.count(F.lit(1)).over(within)
     for name, v in zip(sums, value_cols):
-        base = F.coalesce(F.col(f"_base{v}"), F.lit(0.0))
+        base = F.coalesce(F.col(f"_base{v}"), F.lit(0))
         out[name] = base + F.sum(v).over(within)
     result = joined.withColumns(out)
     drop = [_BUCKET, _HEAVY, "_base_n", *value_cols, *[f"_base{v}" for v in value_cols]]
     return result.drop(*drop)
+
+
+def _with_initial(offsets, initial, keys, count_name, sums, value_cols):
+    """Add starting values to heavy-key offsets and give whole keys their own."""
+    start = {"_base_n": count_name}
+    start.update({f"_base{v}": name for name, v in zip(sums, value_cols)})
+    init = initial.select(
+        *keys,
+        *[
+            (F.col(name) if name is not None and name in initial.columns else F.lit(0)).alias(
+                f"_init{col}"
+            )
+            for col, name in start.items()
+        ],
+    )
+    heavy = offsets.join(init, keys, "left").select(
+        *keys,
+        _BUCKET,
+        *[
+            (F.col(col) + F.coalesce(F.col(f"_init{col}"), F.lit(0))).alias(col)
+            for col in start
+        ],
+    )
+    # Keys that are not cut into buckets use bucket -1 and start at the
+    # initial values; a heavy key never has rows in bucket -1.
+    whole = init.select(
+        *keys,
+        F.lit(-1).cast("long").alias(_BUCKET),
+        *[F.col(f"_init{col}").alias(col) for col in start],
+    )
+    return heavy.unionByName(whole)

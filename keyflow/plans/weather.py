@@ -53,6 +53,12 @@ def station_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_changelog(_converted(spark, tables_dir))
 
 
+def station_changelog_since_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every update of the per-station means, continuing from the saved state."""
+    saved = read_table(spark, tables_dir, STATION_CHECKPOINT)
+    return ops.station_changelog_from(saved, _converted(spark, tables_dir))
+
+
 def weather_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts at each stage of the weather job."""
     return ops.stage_counts(_lines(spark, tables_dir))
@@ -212,6 +218,22 @@ SELECT pos, station, temp_count, temp_average, humidity_average,
        {report_sql('station', 'temp_average', 'humidity_average')} AS report
 FROM running
 """
+RESUMED_STATION_CHANGELOG_SQL = PARSED_LINES_SQL + f"""
+, running AS (
+  SELECT h.pos, h.station,
+         coalesce(s.temp_count, 0) + count(*) OVER w AS temp_count,
+         (coalesce(s.temp_sum, 0) + sum(h.temperature_f) OVER w)
+           / (coalesce(s.temp_count, 0) + count(*) OVER w) AS temp_average,
+         (coalesce(s.humidity_sum, 0) + sum(h.humidity) OVER w)
+           / (coalesce(s.humidity_count, 0) + count(*) OVER w) AS humidity_average
+  FROM hot h LEFT JOIN station_checkpoint s ON h.station = s.station
+  WINDOW w AS (PARTITION BY h.station ORDER BY h.pos
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT pos, station, temp_count, temp_average, humidity_average,
+       {report_sql('station', 'temp_average', 'humidity_average')} AS report
+FROM running
+"""
 STAGE_COUNTS_SQL = PARSED_LINES_SQL + """
 SELECT stage, records FROM (
   SELECT 1 AS o, 'read' AS stage, (SELECT count(*) FROM lines) AS records

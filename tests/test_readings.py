@@ -142,3 +142,29 @@ def test_running_totals_match_brute_force(spark):
                 total += r[2]
                 expected.append((key, r[1], n, total))
         assert sorted((r.k, r.pos, r.n, r.s) for r in got) == sorted(expected)
+
+
+def test_running_totals_from_initial_values(spark):
+    # Made-up rows: one hot key, a few cold ones, a key with no saved start.
+    rows = [("hot" if i % 3 else f"k{i % 5}", (i * 11) % 700, float(i % 7)) for i in range(300)]
+    rows += [("fresh", 5, 2.0), ("fresh", 9, 3.0)]
+    initial_rows = [("hot", 100, 1000.0), ("k0", 3, 7.5), ("k1", 1, float("nan")), ("unused", 9, 9.0)]
+    df = spark.createDataFrame(rows, "k string, pos bigint, x double")
+    initial = spark.createDataFrame(initial_rows, "k string, n bigint, s double")
+    start = {k: (n, s) for k, n, s in initial_rows}
+    for width in (1, 13, 25, 1 << 20):
+        got = running_totals(
+            df, ["k"], "pos", "n", {"s": F.col("x")}, bucket_width=width, initial=initial
+        ).collect()
+        expected = []
+        for key in {r[0] for r in rows}:
+            n0, s0 = start.get(key, (0, 0.0))
+            total = s0
+            for n, r in enumerate(sorted((r for r in rows if r[0] == key), key=lambda r: r[1]), 1):
+                total += r[2]
+                expected.append((key, r[1], n0 + n, total))
+        got_rows = sorted((r.k, r.pos, r.n, r.s) for r in got)
+        assert len(got_rows) == len(expected)
+        for a, b in zip(got_rows, sorted(expected)):
+            assert a[:3] == b[:3]
+            assert (math.isnan(a[3]) and math.isnan(b[3])) or a[3] == pytest.approx(b[3])

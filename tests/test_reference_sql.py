@@ -32,6 +32,12 @@ CASES = [
     (weather.station_means, weather.STATION_MEANS_SQL, (1, 3, 4, 6)),
     (weather.station_report_lines, weather.STATION_REPORT_LINES_SQL, ()),
     (weather.station_changelog, weather.STATION_CHANGELOG_SQL, (3, 4), {5: (3, 4)}),
+    (
+        weather.station_changelog_since_checkpoint,
+        weather.RESUMED_STATION_CHANGELOG_SQL,
+        (3, 4),
+        {5: (3, 4)},
+    ),
     (weather.weather_stage_counts, weather.STAGE_COUNTS_SQL, ()),
     (weather.station_reading_counts, weather.STATION_READING_COUNTS_SQL, (3,)),
     (weather.weather_analyzer_exactly_once, weather.DISTINCT_RECORD_STATION_MEANS_SQL, (2, 3)),
