@@ -102,6 +102,26 @@ def click_changelog(events: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH)
     return running.select("pos", "key", "count")
 
 
+def click_changelog_from(
+    saved_users: DataFrame, events: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """``pos, key, count``: running per-user counts continuing from saved counts.
+
+    ``saved_users`` holds ``key, count`` per user; users without a saved count
+    start from zero.
+    """
+    counted = events.where(counts_for_user()).select("pos", "key")
+    running = running_totals(
+        counted,
+        ["key"],
+        "pos",
+        count_name="count",
+        bucket_width=bucket_width,
+        initial=saved_users.select("key", "count"),
+    )
+    return running.select("pos", "key", "count")
+
+
 def global_click_changelog(
     events: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:

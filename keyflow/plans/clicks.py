@@ -43,6 +43,12 @@ def click_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.click_changelog(_events(spark, tables_dir))
 
 
+def click_changelog_since_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's running count after each click, continuing from the saved counts."""
+    saved_users = state_ops.user_store(_saved(spark, tables_dir))
+    return ops.click_changelog_from(saved_users, _events(spark, tables_dir))
+
+
 def global_click_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running global count after each counted event."""
     return ops.global_click_changelog(_events(spark, tables_dir))
@@ -145,6 +151,14 @@ SELECT pos, key, count(*) OVER (PARTITION BY key ORDER BY pos
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
 FROM click_events WHERE key IS NOT NULL AND value IS NOT NULL
 """
+RESUMED_USER_RUNNING_COUNTS_SQL = """
+SELECT e.pos, e.key,
+       coalesce(s.count, 0) + count(*) OVER (PARTITION BY e.key ORDER BY e.pos
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM click_events e
+LEFT JOIN (SELECT key, count FROM count_checkpoint WHERE store = 'user-clicks-store') s ON e.key = s.key
+WHERE e.key IS NOT NULL AND e.value IS NOT NULL
+"""
 GLOBAL_RUNNING_COUNTS_SQL = """
 SELECT pos, 'totalClicks' AS key,
        count(*) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
