@@ -135,32 +135,38 @@ def reconciliation(events: DataFrame) -> DataFrame:
     """One row reconciling the global count with per-user counts.
 
     ``global_clicks = user_clicks + null_key_clicks`` and
-    ``rows = global_clicks + null_value_rows`` hold by construction.
+    ``rows = global_clicks + null_value_rows`` hold by construction. One scan:
+    counts are taken per key (combined map-side, so a hot key costs one row
+    per task), then rolled up, which also yields the number of users.
     """
-    key, value = F.col("key"), F.col("value")
-    users = (
-        events.where(counts_for_user())
-        .select("key")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("users"))
-    )
-    totals = events.agg(
+    value = F.col("value")
+    per_key = events.groupBy("key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(value.isNull()).alias("null_value_rows"),
-        F.count_if(key.isNull() & value.isNotNull()).alias("null_key_clicks"),
-        F.count_if(counts_for_user()).alias("user_clicks"),
-        F.count_if(value.isNotNull()).alias("global_clicks"),
-        F.count_if(counts_for_user() & (key == F.lit(TOTAL_KEY))).alias("reserved_key_clicks"),
-    )
-    return totals.select(
-        "rows",
-        "null_value_rows",
-        "null_key_clicks",
-        "user_clicks",
-        "global_clicks",
-        users.scalar().alias("users"),
-        "reserved_key_clicks",
+        F.count_if(value.isNotNull()).alias("clicks"),
     )
+    key = F.col("key")
+    clicks = F.col("clicks")
+    return per_key.agg(
+        F.sum("rows").alias("rows"),
+        F.sum("null_value_rows").alias("null_value_rows"),
+        F.sum(F.when(key.isNull(), clicks).otherwise(0)).alias("null_key_clicks"),
+        F.sum(F.when(key.isNotNull(), clicks).otherwise(0)).alias("user_clicks"),
+        F.sum("clicks").alias("global_clicks"),
+        F.count_if(key.isNotNull() & (clicks > 0)).alias("users"),
+        F.sum(F.when(key == F.lit(TOTAL_KEY), clicks).otherwise(0)).alias("reserved_key_clicks"),
+    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in RECONCILIATION_COLUMNS])
+
+
+RECONCILIATION_COLUMNS = (
+    "rows",
+    "null_value_rows",
+    "null_key_clicks",
+    "user_clicks",
+    "global_clicks",
+    "users",
+    "reserved_key_clicks",
+)
 
 
 def top_clickers(events: DataFrame, k: int = 10) -> DataFrame:

@@ -246,25 +246,20 @@ def station_reading_counts(lines: DataFrame) -> DataFrame:
 def stage_counts(lines: DataFrame) -> DataFrame:
     """``stage, records``: counts at each stage of the weather job.
 
-    One scan computes every count; the distinct-station count is taken over
-    a deduplicated projection, so only one row per station and task shuffles.
+    One scan and one parse: counts are taken per station (rejected lines form
+    the null-station group; combined map-side), then rolled up, which also
+    yields the number of stations with a hot reading.
     """
     classified = parse_lines(lines)
     reject = F.col("reject")
-    hot = reject.isNull() & is_hot("celsius")
-    totals = classified.agg(
+    per_station = classified.groupBy("station").agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(reject == REJECT_EMPTY).alias("rejected_empty"),
         F.count_if(reject == REJECT_FIELD_COUNT).alias("rejected_field_count"),
         F.count_if(reject == REJECT_BAD_NUMBER).alias("rejected_bad_number"),
         F.count_if(reject.isNull()).alias("parsed"),
-        F.count_if(hot).alias("hot"),
-        F.count_if(reject.isNull() & ~is_hot("celsius")).alias("not_hot"),
+        F.count_if(reject.isNull() & is_hot("celsius")).alias("hot"),
     )
-    stations = classified.where(hot).select("station").distinct().agg(
-        F.count(F.lit(1)).alias("stations")
-    )
-    both = totals.withColumn("stations", stations.scalar())
     stages = [
         "read",
         "rejected_empty",
@@ -272,11 +267,14 @@ def stage_counts(lines: DataFrame) -> DataFrame:
         "rejected_bad_number",
         "parsed",
         "hot",
-        "not_hot",
-        "stations",
     ]
-    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("records")) for s in stages])
-    return both.select(F.inline(rows))
+    totals = per_station.agg(
+        *[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in stages],
+        F.count_if(F.col("hot") > 0).alias("stations"),
+    ).withColumn("not_hot", F.col("parsed") - F.col("hot"))
+    order = [*stages, "not_hot", "stations"]
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("records")) for s in order])
+    return totals.select(F.inline(rows))
 
 
 def encode_readings(converted: DataFrame) -> DataFrame:

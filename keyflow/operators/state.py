@@ -26,6 +26,7 @@ from keyflow.operators.clicks import (
 )
 from keyflow.operators.ordering import global_rank
 from keyflow.operators.readings import STATE_COLUMNS
+from keyflow.session import ensure_checkpoint_dir
 
 USER_STORE = "user-clicks-store"
 GLOBAL_STORE = "global-clicks-store"
@@ -78,8 +79,12 @@ def dashboard_snapshot(counts: DataFrame) -> DataFrame:
 
     ``rank, key, count, total_clicks, active_users``: one row per user other
     than the reserved key, in dashboard order, each carrying the global count
-    (0 if none) and the number of users shown.
+    (0 if none) and the number of users shown. ``counts`` is checkpointed
+    first (one row per user), so the ranking and the total read that small
+    table instead of recomputing the counts from the topic.
     """
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     users = counts.where(
         (F.col("scope") == F.lit(SCOPE_USER)) & (F.col("key") != F.lit(TOTAL_KEY))
     ).select("key", "count")

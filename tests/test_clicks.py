@@ -194,3 +194,8 @@ def test_rank_queries_on_empty_state(spark):
     assert state_ops.users_sorted(empty).count() == 0
     counts = spark.createDataFrame([], "scope string, key string, count bigint")
     assert state_ops.dashboard_snapshot(counts).count() == 0
+
+
+def test_reconciliation_of_empty_topic(spark):
+    empty = spark.createDataFrame([], "pos bigint, key string, value string")
+    assert tuple(ops.reconciliation(empty).first()) == (0, 0, 0, 0, 0, 0, 0)

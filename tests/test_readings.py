@@ -168,3 +168,21 @@ def test_running_totals_from_initial_values(spark):
         for a, b in zip(got_rows, sorted(expected)):
             assert a[:3] == b[:3]
             assert (math.isnan(a[3]) and math.isnan(b[3])) or a[3] == pytest.approx(b[3])
+
+
+def test_stage_counts_of_empty_topic(spark):
+    empty = spark.createDataFrame([], "pos bigint, key string, value string")
+    got = {r.stage: r.records for r in ops.stage_counts(empty).collect()}
+    assert got == dict.fromkeys(
+        [
+            "read",
+            "rejected_empty",
+            "rejected_field_count",
+            "rejected_bad_number",
+            "parsed",
+            "hot",
+            "not_hot",
+            "stations",
+        ],
+        0,
+    )
