@@ -201,21 +201,28 @@ def heavy_hitters(
     A frequent-items summary with ``1 / sketch_support`` counters per task
     (merged across tasks) proposes at most that many candidates, and keeps
     every user above ``sketch_support``. Exact counts are then taken for the
-    candidates only, through a broadcast semi-join whose size is bounded by
-    the counter budget, so memory stays bounded while the reported counts are
-    exact.
+    candidates only, through a broadcast join whose size is bounded by the
+    counter budget, so memory stays bounded while the reported counts are
+    exact. The two passes over the topic are the sketch and the exact count.
     """
     counted = events.where(counts_for_user()).select("key")
     candidates = counted.stat.freqItems(["key"], sketch_support).select(
-        F.explode("key_freqItems").alias("key")
+        F.explode("key_freqItems").alias("key"), F.lit(True).alias("_candidate")
     )
-    total = counted.agg(F.count(F.lit(1))).scalar()
-    exact = (
-        counted.join(F.broadcast(candidates), "key", "left_semi")
-        .groupBy("key")
+    # One pass counts each candidate exactly and everyone else as one group,
+    # which also gives the total; the broadcast side holds at most
+    # 1 / sketch_support keys.
+    grouped = (
+        counted.join(F.broadcast(candidates), "key", "left")
+        .groupBy(F.when(F.col("_candidate"), F.col("key")).alias("key"))
         .agg(F.count(F.lit(1)).alias("est_clicks"))
     )
-    return exact.where(F.col("est_clicks") >= F.lit(share) * total)
+    total = F.sum("est_clicks").over(Window.partitionBy())
+    return (
+        grouped.withColumn("_total", total)
+        .where(F.col("key").isNotNull() & (F.col("est_clicks") >= F.lit(share) * F.col("_total")))
+        .select("key", "est_clicks")
+    )
 
 
 def submission_click_counts(submissions: DataFrame) -> DataFrame:

@@ -87,7 +87,11 @@ def running_totals(
             .select(*keys, F.lit(True).alias(_HEAVY))
             .checkpoint(eager=True)
         )
-        if heavy.count() <= max_broadcast_keys:
+        heavy_keys = heavy.count()
+        if heavy_keys == 0:
+            # Every key is at most bucket_width rows: one window per key.
+            return _whole_keys(rows, keys, order_col, count_name, sums, value_cols, initial)
+        if heavy_keys <= max_broadcast_keys:
             heavy = F.broadcast(heavy)
         tagged = rows.join(heavy, keys, "left").withColumn(
             _BUCKET, F.when(F.col(_HEAVY), position_bucket).otherwise(F.lit(-1).cast("long"))
@@ -163,3 +167,36 @@ def _with_initial(offsets, initial, keys, count_name, sums, value_cols):
         *[F.col(f"_init{col}").alias(col) for col in start],
     )
     return heavy.unionByName(whole)
+
+
+def _whole_keys(rows, keys, order_col, count_name, sums, value_cols, initial):
+    """Running totals when no key exceeds the bucket width: a window per key."""
+    within = (
+        Window.partitionBy(*keys)
+        .orderBy(order_col)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    if initial is not None:
+        starts = {count_name: "_init_n"} if count_name is not None else {}
+        starts.update({name: f"_init{v}" for name, v in zip(sums, value_cols)})
+        init = initial.select(
+            *keys,
+            *[
+                (F.col(name) if name in initial.columns else F.lit(0)).alias(alias)
+                for name, alias in starts.items()
+            ],
+        )
+        # Both sides are partitioned by the key for the window anyway.
+        rows = rows.join(init, keys, "left")
+    else:
+        starts = {}
+
+    def start(name):
+        return F.coalesce(F.col(starts[name]), F.lit(0)) if name in starts else F.lit(0)
+
+    out = {}
+    if count_name is not None:
+        out[count_name] = start(count_name) + F.count(F.lit(1)).over(within)
+    for name, v in zip(sums, value_cols):
+        out[name] = start(name) + F.sum(v).over(within)
+    return rows.withColumns(out).drop(*value_cols, *starts.values())
