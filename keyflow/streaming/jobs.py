@@ -246,6 +246,27 @@ def weather_analyzer_output(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def station_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-station state read from the analyzer's state store, in the state schema.
+
+    The aggregate's buffer holds, in the order ``station_updates`` declares
+    them, the reading count and the temperature and humidity sums; it is read
+    as of the last committed micro-batch, without the published output.
+    """
+    state = spark.read.format("statestore").load(_checkpoint(out_dir, "station-averages"))
+    buffer = F.col("value").cast("struct<n:bigint,t:double,h:double>")
+    rows = state.select(F.col("key.station").alias("station"), buffer.alias("b"))
+    return rows.select(
+        "station",
+        F.col("b.t").alias("temp_sum"),
+        F.col("b.n").alias("temp_count"),
+        (F.col("b.t") / F.col("b.n")).alias("temp_average"),
+        F.col("b.h").alias("humidity_sum"),
+        F.col("b.n").alias("humidity_count"),
+        (F.col("b.h") / F.col("b.n")).alias("humidity_average"),
+    )
+
+
 def weather_analyzer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the weather analyzer over the whole topic and return the final state."""
     out_dir = run_folder(spark, "weather-analyzer")

@@ -142,3 +142,16 @@ def test_weather_job_reports_stage_metrics(spark, odd_dir, scratch):
     read = sum(m["read"] for m in observed)
     assert read == read_table(spark, odd_dir, WEATHER_TOPIC).count()
     assert sum(m["parsed"] + m["rejected"] for m in observed) == read
+
+
+def test_station_state_store_matches_published_means(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "out")
+    jobs.await_all(jobs.start_weather_analyzer(spark, odd_dir, out))
+    published = {r.station: r for r in jobs.weather_analyzer_output(spark, out).collect()}
+    state = jobs.station_state(spark, out).collect()
+    assert len(state) == len(published)
+    for r in state:
+        p = published[r.station]
+        assert r.temp_count == p.hot_count
+        assert r.temp_average == pytest.approx(p.temp_average, nan_ok=True)
+        assert r.humidity_average == pytest.approx(p.humidity_average, nan_ok=True)
