@@ -197,15 +197,20 @@ def start_weather_analyzer(
     available_now: bool = True,
     processing_time: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
+    dedupe: bool = False,
 ) -> list[StreamingQuery]:
     """Publish per-station updates to ``station_averages/``, rejects to ``rejected/``.
 
     Stage counts of every micro-batch are reported as observed metrics named
-    ``weather_stages`` in the query progress, without touching the data.
+    ``weather_stages`` in the query progress, without touching the data. With
+    ``dedupe``, redelivered copies (same ``pos``) are dropped before parsing,
+    at the price of one state entry per ``pos``.
     """
     lines = stream_table(
         spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger
     ).select("pos", "key", "value")
+    if dedupe:
+        lines = lines.dropDuplicates(["pos"])
     classified = readings.parse_lines(lines)
     reject = F.col("reject")
     hot = reject.isNull() & readings.is_hot("celsius")
@@ -274,6 +279,13 @@ def weather_analyzer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_analyzer_output(spark, out_dir)
 
 
+def weather_analyzer_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the weather analyzer counting each topic record once; return the final state."""
+    out_dir = run_folder(spark, "weather-analyzer-dedupe")
+    await_all(start_weather_analyzer(spark, tables_dir, out_dir, dedupe=True))
+    return weather_analyzer_output(spark, out_dir)
+
+
 # Click counter ------------------------------------------------------------------
 
 
@@ -490,6 +502,13 @@ SELECT station, temp_count AS hot_count, temp_sum, temp_average, humidity_sum, h
        {weather_plans.report_sql('station', 'temp_average', 'humidity_average')} AS report
 FROM means
 """
+DISTINCT_RECORD_WEATHER_STATE_SQL = weather_plans.PARSED_LINES_SQL.replace(
+    "FROM weather_lines", "FROM (SELECT DISTINCT ON (pos) * FROM weather_lines)"
+) + f"""
+SELECT station, temp_count AS hot_count, temp_sum, temp_average, humidity_sum, humidity_average,
+       {weather_plans.report_sql('station', 'temp_average', 'humidity_average')} AS report
+FROM means
+"""
 CLICK_COUNTER_STATE_SQL = (
     "SELECT scope, key, count, CAST(count AS VARCHAR) AS count_text FROM ("
     + click_plans.CLICK_COUNTS_SQL

@@ -67,6 +67,12 @@ CASES = [
     (clicks.dashboard_snapshot, clicks.DASHBOARD_SQL, ()),
     (jobs.text_cleaner_job, jobs.TEXT_CLEANER_OUTPUT_SQL, ()),
     (jobs.weather_analyzer_job, jobs.WEATHER_ANALYZER_STATE_SQL, (2, 3, 4, 5), {6: (3, 5)}),
+    (
+        jobs.weather_analyzer_dedupe_job,
+        jobs.DISTINCT_RECORD_WEATHER_STATE_SQL,
+        (2, 3, 4, 5),
+        {6: (3, 5)},
+    ),
     (jobs.click_counter_job, jobs.CLICK_COUNTER_STATE_SQL, ()),
     (jobs.click_counter_dedupe_job, jobs.DISTINCT_RECORD_CLICK_COUNTER_STATE_SQL, ()),
     (jobs.click_ingest_job, jobs.INGESTED_CLICKS_SQL, ()),
