@@ -56,8 +56,10 @@ def running_totals(
 
     ``initial`` optionally holds starting values per key: the key columns and,
     for ``count_name`` and each sum, a column of that name (missing keys start
-    at 0). They are folded into the per-bucket offsets, which are small, so
-    resuming from saved state never joins the rows by key alone.
+    at 0). For keys cut into buckets they are folded into the small offset
+    tables, so a heavy key's rows are never joined by key alone; keys that
+    stay whole (at most ``bucket_width`` rows) take them through the same
+    (key, bucket) join, or a join on the key when no key is heavy.
 
     Only keys with more than ``bucket_width`` rows are cut into buckets; every
     other key is one bucket with no offset. Most keys of a sparse topic (a
