@@ -131,6 +131,21 @@ def global_click_changelog(
     return running.select("pos", F.lit(TOTAL_KEY).alias("key"), "total")
 
 
+def global_click_changelog_from(
+    saved_total: DataFrame, events: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """``pos, key, total``: the running global count continuing from a saved total.
+
+    ``saved_total`` holds at most one row with the saved global count in
+    ``total``; without one the count starts from zero.
+    """
+    counted = events.where(counts_globally()).select("pos")
+    running = running_totals(
+        counted, [], "pos", count_name="total", bucket_width=bucket_width, initial=saved_total
+    )
+    return running.select("pos", F.lit(TOTAL_KEY).alias("key"), "total")
+
+
 def reconciliation(events: DataFrame) -> DataFrame:
     """One row reconciling the global count with per-user counts.
 

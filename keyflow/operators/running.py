@@ -56,7 +56,7 @@ def running_totals(
 
     ``initial`` optionally holds starting values per key: the key columns and,
     for ``count_name`` and each sum, a column of that name (missing keys start
-    at 0). For keys cut into buckets they are folded into the small offset
+    at 0). Without keys it holds at most one row of starting values. For keys cut into buckets they are folded into the small offset
     tables, so a heavy key's rows are never joined by key alone; keys that
     stay whole (at most ``bucket_width`` rows) take them through the same
     (key, bucket) join, or a join on the key when no key is heavy.
@@ -70,8 +70,6 @@ def running_totals(
     if bucket_width < 1:
         raise ValueError("bucket_width must be positive")
     keys = list(keys)
-    if initial is not None and not keys:
-        raise ValueError("initial values need key columns")
     value_cols = {f"_v_{name}": expr for name, expr in sums.items()}
     rows = df.withColumns(value_cols)
     position_bucket = F.expr(f"`{order_col}` div {int(bucket_width)}")
@@ -120,8 +118,10 @@ def running_totals(
             for v in value_cols
         ],
     )
-    if initial is not None:
+    if initial is not None and keys:
         offsets = _with_initial(offsets, initial, keys, count_name, sums, value_cols)
+    elif initial is not None:
+        offsets = _with_global_initial(offsets, initial, count_name, sums, value_cols)
 
     joined = tagged.join(offsets, on=part, how="left")
     within = (
@@ -202,3 +202,15 @@ def _whole_keys(rows, keys, order_col, count_name, sums, value_cols, initial):
     for name, v in zip(sums, value_cols):
         out[name] = start(name) + F.sum(v).over(within)
     return rows.withColumns(out).drop(*value_cols, *starts.values())
+
+
+def _with_global_initial(offsets, initial, count_name, sums, value_cols):
+    """Add one row of starting values to every bucket offset (no key columns)."""
+    start = {"_base_n": count_name}
+    start.update({f"_base{v}": name for name, v in zip(sums, value_cols)})
+    added = {}
+    for col, name in start.items():
+        if name is not None and name in initial.columns:
+            value = initial.agg(F.coalesce(F.sum(name), F.lit(0))).scalar()
+            added[col] = F.col(col) + value
+    return offsets.withColumns(added)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow.operators import clicks as ops
 from keyflow.operators import state as state_ops
@@ -54,6 +55,14 @@ def global_click_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.global_click_changelog(_events(spark, tables_dir))
 
 
+def global_click_changelog_since_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running global count after each counted event, continuing from the saved total."""
+    saved_total = state_ops.global_count_lookup(_saved(spark, tables_dir)).select(
+        F.col("total_clicks").alias("total")
+    )
+    return ops.global_click_changelog_from(saved_total, _events(spark, tables_dir))
+
+
 def click_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The global count reconciled with per-user counts."""
     return ops.reconciliation(_events(spark, tables_dir))
@@ -164,6 +173,13 @@ SELECT pos, 'totalClicks' AS key,
        count(*) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
 FROM click_events WHERE value IS NOT NULL
 """
+RESUMED_GLOBAL_RUNNING_COUNTS_SQL = """
+SELECT pos, 'totalClicks' AS key,
+       (SELECT coalesce(max(count), 0) FROM count_checkpoint
+        WHERE store = 'global-clicks-store' AND key = 'totalClicks')
+       + count(*) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+FROM click_events WHERE value IS NOT NULL
+"""
 CLICK_RECONCILIATION_SQL = """
 SELECT count(*) AS rows,
        count(*) FILTER (WHERE value IS NULL) AS null_value_rows,

@@ -199,3 +199,12 @@ def test_rank_queries_on_empty_state(spark):
 def test_reconciliation_of_empty_topic(spark):
     empty = spark.createDataFrame([], "pos bigint, key string, value string")
     assert tuple(ops.reconciliation(empty).first()) == (0, 0, 0, 0, 0, 0, 0)
+
+
+def test_global_changelog_from_saved_total(spark, events):
+    saved = spark.createDataFrame([(100,)], "total bigint")
+    for width in (1, 3, 1 << 20):
+        totals = sorted(r.total for r in ops.global_click_changelog_from(saved, events, width).collect())
+        assert totals == list(range(101, 108))
+    none = saved.where("false")
+    assert sorted(r.total for r in ops.global_click_changelog_from(none, events).collect()) == list(range(1, 8))

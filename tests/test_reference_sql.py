@@ -53,6 +53,11 @@ CASES = [
     (clicks.click_changelog, clicks.USER_RUNNING_COUNTS_SQL, ()),
     (clicks.click_changelog_since_checkpoint, clicks.RESUMED_USER_RUNNING_COUNTS_SQL, ()),
     (clicks.global_click_changelog, clicks.GLOBAL_RUNNING_COUNTS_SQL, ()),
+    (
+        clicks.global_click_changelog_since_checkpoint,
+        clicks.RESUMED_GLOBAL_RUNNING_COUNTS_SQL,
+        (),
+    ),
     (clicks.click_total_reconciliation, clicks.CLICK_RECONCILIATION_SQL, ()),
     (clicks.top_clickers, clicks.TOP_TEN_CLICKERS_SQL, ()),
     (clicks.submission_click_counts, clicks.SUBMISSION_CLICK_COUNTS_SQL, ()),
