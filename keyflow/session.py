@@ -32,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "keyflow", shuffle_p
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        # Checkpoint only the state that changed in each micro-batch.
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
