@@ -526,4 +526,6 @@ SELECT request_id,
        'click' AS value
 FROM click_submissions
 """
-LANDED_CLICK_EVENTS_SQL = "SELECT pos, partition_id, ts, key, value FROM click_events"
+LANDED_CLICK_EVENTS_SQL = (
+    "SELECT pos, partition_id, CAST(ts AS TIMESTAMP) AS ts, key, value FROM click_events"
+)
