@@ -117,3 +117,47 @@ def test_global_count_is_users_plus_null_keys(spark, rows):
     for (scope, key), c in counts.items():
         if scope == "user":
             assert c == sum(1 for k, v in rows if k == key and v is not None)
+
+
+_DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?", re.ASCII)
+_HEX = re.compile(r"[+-]?0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?\d+[fFdD]?", re.ASCII)
+_SPECIAL = re.compile(r"[+-]?(NaN|Infinity)")
+
+
+def python_jvm_double(text):
+    """The JVM floating-literal grammar, stated directly."""
+    if _SPECIAL.fullmatch(text):
+        return float(text.replace("Infinity", "inf").replace("NaN", "nan"))
+    if _DECIMAL.fullmatch(text):
+        return float(text.rstrip("fFdD"))
+    if _HEX.fullmatch(text):
+        body = text.rstrip("fFdD")
+        sign = -1.0 if body.startswith("-") else 1.0
+        return sign * float.fromhex(body.lstrip("+-"))
+    return None
+
+
+number_like = st.one_of(
+    st.text(alphabet=list("0123456789.eE+-xXpPfFdDaA_ ,") + ["٣", "０"], max_size=10),
+    st.sampled_from(["NaN", "-NaN", "+Infinity", "Infinity", "inf", "INF", "nan", "Infinityd", "0x1p5", "0x.8p1"]),
+    st.floats().map(repr),
+)
+
+
+@SETTINGS
+@given(st.lists(number_like, min_size=1, max_size=60))
+def test_number_parsing_follows_the_jvm_grammar(spark, texts):
+    from keyflow.functions.numbers import parse_jvm_double
+    from keyflow.functions.text import strip_controls
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_jvm_double(strip_controls(F.col("t"))).alias("v")).collect()}
+    for i, t in enumerate(texts):
+        expected = python_jvm_double(t.strip("".join(chr(c) for c in range(0x21))))
+        value = got[i]
+        if expected is None:
+            assert value is None, repr(t)
+        elif math.isnan(expected):
+            assert value is not None and math.isnan(value), repr(t)
+        else:
+            assert value == expected, repr(t)
