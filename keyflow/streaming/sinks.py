@@ -10,6 +10,7 @@ duplicates. The current value of each key is then the row from its greatest
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Sequence
 
@@ -24,9 +25,30 @@ def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+# Rows per output file of a micro-batch.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_batch(
+    df: DataFrame, path: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write one micro-batch to its own folder, replacing any earlier attempt.
+
+    Stateful streaming stages keep one partition per state partition, most of
+    them nearly empty for a small micro-batch; writing them as they are would
+    leave one tiny file per partition and batch. The batch is counted (from a
+    cached copy) and coalesced to one file per ``rows_per_file`` rows; an
+    empty batch writes nothing.
+    """
+    df.persist()
+    try:
+        rows = df.count()
+        if rows == 0:
+            return
+        files = max(1, math.ceil(rows / rows_per_file))
+        df.coalesce(files).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    finally:
+        df.unpersist()
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
