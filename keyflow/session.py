@@ -17,13 +17,24 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "keyflow", shuffle_partitions: int = 8):
-    """A session tuned for these jobs; on a cluster pass the cluster's master."""
+def build_session(
+    master: str = "local[*]",
+    app_name: str = "keyflow",
+    shuffle_partitions: int = 8,
+    max_partition_bytes: str = "128m",
+):
+    """A session tuned for these jobs; on a cluster pass the cluster's master.
+
+    ``shuffle_partitions`` is the starting number of shuffle partitions (AQE
+    coalesces small ones) and the fixed number of state partitions of a new
+    streaming aggregate; ``max_partition_bytes`` the size of an input split.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
