@@ -68,7 +68,7 @@ def _same(a, b):
     return a == b
 
 
-# Hand-made payloads, several deliberately broken.
+# Payloads made up for the test, several deliberately broken.
 EDGE_PAYLOADS = [
     None,
     b"",

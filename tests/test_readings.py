@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from keyflow.operators import readings as ops
 from keyflow.operators.running import running_totals
 
-# Raw line -> parsed (station, celsius, humidity) or the reject class.
+# Made-up lines, many deliberately malformed: raw line -> parsed
+# (station, celsius, humidity) or the reject class.
 PARSE_CASES = [
     (" S1 , 31.5 , 40 ", ("S1", 31.5, 40.0)),
     ("S1,30.0,40", ("S1", 30.0, 40.0)),
