@@ -13,7 +13,7 @@ from keyflow.operators import state as state_ops
 from keyflow.operators.ordering import global_rank
 from keyflow.sources.topics import CLICK_TOPIC, read_table
 
-# Two micro-batches of (key, value): null keys and values, a user literally
+# Two made-up micro-batches of (key, value): null keys and values, a user literally
 # named totalClicks, and keys that differ only by case.
 BATCH_1 = [("user-2", "click"), ("user-2", "click"), ("user-10", "click"), (None, "click"), ("user-2", None)]
 BATCH_2 = [("user-2", "other"), ("totalClicks", "click"), ("Zoe", "click")]
