@@ -108,6 +108,15 @@ def resume_click_counts(saved: DataFrame, events: DataFrame) -> DataFrame:
     Saved users the topic never touches keep their counts; the global row is
     present unless both saved and new global counts are 0.
     """
+    return _merge_click_counts(saved, new_click_contributions(events))
+
+
+def merge_click_counts(saved: DataFrame, new_counts: DataFrame) -> DataFrame:
+    """Saved counts plus already aggregated new counts (``scope, key, count``)."""
+    return _merge_click_counts(saved, new_counts.select("scope", "key", F.col("count").alias("n")))
+
+
+def _merge_click_counts(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
     saved_rows = saved.where(F.col("store").isin(USER_STORE, GLOBAL_STORE)).select(
         F.when(F.col("store") == F.lit(USER_STORE), F.lit(SCOPE_USER))
         .otherwise(F.lit(SCOPE_GLOBAL))
@@ -118,7 +127,6 @@ def resume_click_counts(saved: DataFrame, events: DataFrame) -> DataFrame:
     saved_rows = saved_rows.where(
         (F.col("scope") == F.lit(SCOPE_USER)) | (F.col("key") == F.lit(TOTAL_KEY))
     )
-    new_rows = new_click_contributions(events)
     merged = saved_rows.unionByName(new_rows).groupBy("scope", "key").agg(F.sum("n").alias("count"))
     return merged.where(F.col("count") > 0)
 
@@ -151,6 +159,29 @@ def resume_station_state(saved: DataFrame, converted: DataFrame) -> DataFrame:
     Stations with new readings get sums and counts added and means recomputed;
     stations only in the saved state keep their saved values unchanged.
     """
+    new_rows = converted.select(
+        "station",
+        F.col("temperature_f").alias("ts"),
+        F.lit(1).cast("bigint").alias("tc"),
+        F.col("humidity").alias("hs"),
+        F.lit(1).cast("bigint").alias("hc"),
+    )
+    return _merge_station_state(saved, new_rows)
+
+
+def merge_station_state(saved: DataFrame, new_state: DataFrame) -> DataFrame:
+    """Saved station state plus already aggregated new state (same schema)."""
+    new_rows = new_state.select(
+        "station",
+        F.col("temp_sum").alias("ts"),
+        F.col("temp_count").alias("tc"),
+        F.col("humidity_sum").alias("hs"),
+        F.col("humidity_count").alias("hc"),
+    )
+    return _merge_station_state(saved, new_rows)
+
+
+def _merge_station_state(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
     saved_rows = saved.select(
         "station",
         F.col("temp_sum").alias("ts"),
@@ -161,12 +192,12 @@ def resume_station_state(saved: DataFrame, converted: DataFrame) -> DataFrame:
         F.col("humidity_average").alias("saved_ha"),
         F.lit(0).alias("fresh"),
     )
-    new_rows = converted.select(
+    new_rows = new_rows.select(
         "station",
-        F.col("temperature_f").alias("ts"),
-        F.lit(1).cast("bigint").alias("tc"),
-        F.col("humidity").alias("hs"),
-        F.lit(1).cast("bigint").alias("hc"),
+        "ts",
+        "tc",
+        "hs",
+        "hc",
         F.lit(None).cast("double").alias("saved_ta"),
         F.lit(None).cast("double").alias("saved_ha"),
         F.lit(1).alias("fresh"),

@@ -33,7 +33,13 @@ from keyflow.operators import payloads as payload_ops
 from keyflow.operators import readings
 from keyflow.operators import text as text_ops
 from keyflow.operators.clicks import SCOPE_GLOBAL, SCOPE_USER, ingest_submissions
-from keyflow.operators.state import GLOBAL_STORE, USER_STORE, new_click_contributions
+from keyflow.operators.state import (
+    GLOBAL_STORE,
+    USER_STORE,
+    merge_click_counts,
+    merge_station_state,
+    new_click_contributions,
+)
 from keyflow.plans import clicks as click_plans
 from keyflow.plans import text as text_plans
 from keyflow.plans import weather as weather_plans
@@ -41,10 +47,13 @@ from keyflow.session import run_folder
 from keyflow.sources.topics import (
     CLICK_SUBMISSIONS,
     CLICK_TOPIC,
+    COUNT_CHECKPOINT,
+    STATION_CHECKPOINT,
     PAYLOAD_TOPIC,
     SCHEMAS,
     TEXT_TOPIC,
     WEATHER_TOPIC,
+    read_table,
     stream_table,
 )
 from keyflow.streaming.sinks import (
@@ -377,6 +386,47 @@ def click_counter_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return click_counter_output(spark, out_dir)
 
 
+# Resuming from a saved snapshot -------------------------------------------------
+#
+# A job started on a topic that continues after a saved snapshot keeps only
+# the new aggregates in its own state; the resumed state is the snapshot
+# merged with them when read (a union and one aggregate), so no micro-batch
+# rewrites the whole state.
+
+
+def resumed_click_counts(spark: SparkSession, saved: DataFrame, out_dir: str) -> DataFrame:
+    """``scope, key, count``: saved counts plus what the click counter counted since."""
+    new_counts = click_counter_output(spark, out_dir).select("scope", "key", "count")
+    return merge_click_counts(saved, new_counts)
+
+
+def resumed_station_state(spark: SparkSession, saved: DataFrame, out_dir: str) -> DataFrame:
+    """Saved station state plus what the weather analyzer folded in since."""
+    new_state = weather_analyzer_output(spark, out_dir).select(
+        "station",
+        "temp_sum",
+        F.col("hot_count").alias("temp_count"),
+        "humidity_sum",
+        F.col("hot_count").alias("humidity_count"),
+    )
+    return merge_station_state(saved, new_state)
+
+
+def click_state_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the whole click topic as a stream and merge it into the saved counts."""
+    out_dir = run_folder(spark, "click-counter-resumed")
+    await_all(start_click_counter(spark, tables_dir, out_dir))
+    return resumed_click_counts(spark, read_table(spark, tables_dir, COUNT_CHECKPOINT), out_dir)
+
+
+def weather_state_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analyze the whole weather topic as a stream and merge it into the saved state."""
+    out_dir = run_folder(spark, "weather-analyzer-resumed")
+    await_all(start_weather_analyzer(spark, tables_dir, out_dir))
+    saved = read_table(spark, tables_dir, STATION_CHECKPOINT)
+    return resumed_station_state(spark, saved, out_dir)
+
+
 # Click ingestion and topic landing ----------------------------------------------
 
 
