@@ -58,7 +58,6 @@ from keyflow.sources.topics import (
 )
 from keyflow.streaming.sinks import (
     changelog_writer,
-    init_changelog,
     latest_state,
     read_changelog,
     write_batch,
@@ -142,8 +141,6 @@ def start_text_cleaner(
     routed = text_ops.routed_output(text_ops.classify(messages))
     clean_path = os.path.join(out_dir, ROUTE_CLEAN)
     dead_path = os.path.join(out_dir, ROUTE_DEAD_LETTER)
-    for path in (clean_path, dead_path):
-        init_changelog(spark, path, MESSAGE_OUTPUT)
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -234,7 +231,6 @@ def start_weather_analyzer(
         "pos", "station", readings.to_fahrenheit("celsius").alias("temperature_f"), "humidity"
     )
     averages_path = os.path.join(out_dir, "station_averages")
-    init_changelog(spark, averages_path, STATION_OUTPUT)
     means = (
         station_updates(converted)
         .writeStream.outputMode("update")
@@ -327,7 +323,6 @@ def start_click_counter(
         spark, tables_dir, CLICK_TOPIC, max_files_per_trigger
     ).select("pos", "key", "value")
     path = os.path.join(out_dir, "click_counts")
-    init_changelog(spark, path, CLICK_COUNT_OUTPUT)
     writer = (
         click_count_updates(events, dedupe)
         .writeStream.outputMode("update")
@@ -509,7 +504,6 @@ def start_payload_means(
     payloads = stream_table(spark, tables_dir, PAYLOAD_TOPIC, max_files_per_trigger)
     decoded = payload_ops.decode_with_errors(payloads)
     path = os.path.join(out_dir, "station_means")
-    init_changelog(spark, path, PAYLOAD_MEANS_OUTPUT)
     means = (
         payload_ops.payload_station_means(decoded)
         .writeStream.outputMode("update")

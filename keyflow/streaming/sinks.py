@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 
@@ -60,15 +61,15 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def init_changelog(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create ``path`` with an empty batch so that it reads as empty before any update."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(batch_folder(path, -1))
-
-
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every published update with its ``batch_id``."""
+    """Every published update with its ``batch_id``; empty before the first update."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
 
 
 def latest_state(

@@ -155,3 +155,13 @@ def test_station_state_store_matches_published_means(spark, odd_dir, scratch):
         assert r.temp_count == p.hot_count
         assert r.temp_average == pytest.approx(p.temp_average, nan_ok=True)
         assert r.humidity_average == pytest.approx(p.humidity_average, nan_ok=True)
+
+
+def test_job_outputs_read_as_empty_before_any_update(spark, scratch):
+    empty_tables = os.path.join(scratch, "tables")
+    folder = os.path.join(empty_tables, "click_events.parquet")
+    os.makedirs(folder)
+    out = os.path.join(scratch, "out")
+    jobs.await_all(jobs.start_click_counter(spark, empty_tables, out))
+    assert jobs.click_counter_output(spark, out).count() == 0
+    assert jobs.text_cleaner_output(spark, os.path.join(scratch, "never-run")).count() == 0
