@@ -187,3 +187,9 @@ def test_state_json_round_trips_on_tables(spark):
             ("humidityAverage", e.humidity_average),
         ):
             assert _same(float(doc[field]), value)
+
+
+def test_encode_fixture_reading(spark):
+    converted = spark.createDataFrame([(1, "S1", 89.6, 70.0)], "pos bigint, station string, temperature_f double, humidity double")
+    payload = readings.encode_readings(converted).first().payload
+    assert payload == '{"station":"S1","temperature":89.6,"humidity":70.0}'
