@@ -59,3 +59,11 @@ def test_state_queries_push_the_store_filter(spark, tables):
     plan = _plan(clicks.visible_users(spark, tables))
     assert "EqualTo(store,user-clicks-store)" in plan
     assert "Not(EqualTo(key,totalClicks))" in plan
+
+
+def test_parse_stays_in_whole_stage_codegen(spark, tables):
+    plan = _plan(weather.weather_parse(spark, tables))
+    operators = [line.strip() for line in plan.splitlines() if line.strip().startswith(("+-", "*", ":"))]
+    for name in ("Generate", "Filter", "Project"):
+        lines = [op for op in operators if f" {name} " in f" {op.lstrip('+- ')}"]
+        assert lines and all("*(" in op for op in lines), name
