@@ -14,6 +14,8 @@ backed up in the checkpoint.
 the ``*_job`` functions run a job to completion and return its final output.
 ``max_files_per_trigger`` bounds the size of each micro-batch, so a large
 backlog is worked off in steps that each commit their progress and state.
+``source`` replaces the topic table with any streaming DataFrame carrying
+the same columns, for example ``keyflow.sources.kafka.stream_kafka_topic``.
 The number of shuffle partitions of an aggregate is fixed by its checkpoint:
 choose ``spark.sql.shuffle.partitions`` before the first run.
 """
@@ -117,6 +119,14 @@ def _start(writer, out_dir: str, name: str, available_now: bool, processing_time
     return writer
 
 
+def _topic(spark, tables_dir, name, max_files_per_trigger, source):
+    """The job's input: ``source`` when given (any streaming DataFrame with the
+    topic's columns, such as a Kafka topic), else the topic table's files."""
+    if source is not None:
+        return source
+    return stream_table(spark, tables_dir, name, max_files_per_trigger)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; re-raise the first failure."""
     for q in queries:
@@ -133,11 +143,11 @@ def start_text_cleaner(
     available_now: bool = True,
     processing_time: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Normalize, validate and route messages to ``clean/`` and ``dead_letter/``."""
-    messages = stream_table(
-        spark, tables_dir, TEXT_TOPIC, max_files_per_trigger
-    ).select("pos", "key", "value")
+    messages = _topic(spark, tables_dir, TEXT_TOPIC, max_files_per_trigger, source)
+    messages = messages.select("pos", "key", "value")
     routed = text_ops.routed_output(text_ops.classify(messages))
     clean_path = os.path.join(out_dir, ROUTE_CLEAN)
     dead_path = os.path.join(out_dir, ROUTE_DEAD_LETTER)
@@ -204,6 +214,7 @@ def start_weather_analyzer(
     processing_time: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
     dedupe: bool = False,
+    source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Publish per-station updates to ``station_averages/``, rejects to ``rejected/``.
 
@@ -212,9 +223,8 @@ def start_weather_analyzer(
     ``dedupe``, redelivered copies (same ``pos``) are dropped before parsing,
     at the price of one state entry per ``pos``.
     """
-    lines = stream_table(
-        spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger
-    ).select("pos", "key", "value")
+    lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
+    lines = lines.select("pos", "key", "value")
     if dedupe:
         lines = lines.dropDuplicates(["pos"])
     classified = readings.parse_lines(lines)
@@ -317,11 +327,11 @@ def start_click_counter(
     processing_time: str = CLICK_TRIGGER,
     dedupe: bool = False,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Publish per-user and global count updates to ``click_counts/``."""
-    events = stream_table(
-        spark, tables_dir, CLICK_TOPIC, max_files_per_trigger
-    ).select("pos", "key", "value")
+    events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
+    events = events.select("pos", "key", "value")
     path = os.path.join(out_dir, "click_counts")
     writer = (
         click_count_updates(events, dedupe)
@@ -432,9 +442,10 @@ def start_click_ingest(
     available_now: bool = True,
     processing_time: str = CLICK_TRIGGER,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Turn submitted user ids into click events appended to ``clicks/``."""
-    submissions = stream_table(spark, tables_dir, CLICK_SUBMISSIONS, max_files_per_trigger)
+    submissions = _topic(spark, tables_dir, CLICK_SUBMISSIONS, max_files_per_trigger, source)
     writer = (
         ingest_submissions(submissions)
         .writeStream.format("parquet")
@@ -459,13 +470,14 @@ def start_topic_landing(
     available_now: bool = True,
     processing_time: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Append every record of ``topic``, unchanged, to the table ``landed/``.
 
     The file sink's commit log makes the append exactly-once: a replayed
     micro-batch never lands twice, and delivered copies are kept as they are.
     """
-    records = stream_table(spark, tables_dir, topic, max_files_per_trigger)
+    records = _topic(spark, tables_dir, topic, max_files_per_trigger, source)
     writer = (
         records.writeStream.format("parquet")
         .outputMode("append")
@@ -495,13 +507,14 @@ def start_payload_means(
     available_now: bool = True,
     processing_time: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Fold decoded payloads into ``station_means/``; quarantine bad ones.
 
     Undecodable payloads go to ``quarantine/`` with their ``pos`` and a reason;
     the job never stops for them.
     """
-    payloads = stream_table(spark, tables_dir, PAYLOAD_TOPIC, max_files_per_trigger)
+    payloads = _topic(spark, tables_dir, PAYLOAD_TOPIC, max_files_per_trigger, source)
     decoded = payload_ops.decode_with_errors(payloads)
     path = os.path.join(out_dir, "station_means")
     means = (

@@ -165,3 +165,15 @@ def test_job_outputs_read_as_empty_before_any_update(spark, scratch):
     jobs.await_all(jobs.start_click_counter(spark, empty_tables, out))
     assert jobs.click_counter_output(spark, out).count() == 0
     assert jobs.text_cleaner_output(spark, os.path.join(scratch, "never-run")).count() == 0
+
+
+def test_jobs_accept_any_streaming_source(spark, odd_dir, scratch):
+    # A topic delivered by another streaming source with the same columns.
+    from keyflow.sources.topics import stream_table
+
+    source = stream_table(spark, odd_dir, CLICK_TOPIC).where(F.col("pos") % 2 == 0)
+    out = os.path.join(scratch, "out")
+    jobs.await_all(jobs.start_click_counter(spark, "/nonexistent", out, source=source))
+    expected = click_ops.click_counts(read_table(spark, odd_dir, CLICK_TOPIC).where(F.col("pos") % 2 == 0))
+    got = _rows(jobs.click_counter_output(spark, out), ["scope", "key", "count"])
+    assert got == _rows(expected, ["scope", "key", "count"])
