@@ -23,6 +23,7 @@ choose ``spark.sql.shuffle.partitions`` before the first run.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,10 @@ def _checkpoint(out_dir: str, name: str) -> str:
 
 
 def _start(writer, out_dir: str, name: str, available_now: bool, processing_time: str):
-    writer = writer.queryName(name).option("checkpointLocation", _checkpoint(out_dir, name))
+    # Active queries need distinct names: two runs of a job into different
+    # folders may share a session. The checkpoint keeps the plain name.
+    unique = f"{name}-{zlib.crc32(os.path.abspath(out_dir).encode()):08x}"
+    writer = writer.queryName(unique).option("checkpointLocation", _checkpoint(out_dir, name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
