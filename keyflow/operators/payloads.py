@@ -14,6 +14,7 @@ from keyflow.functions.payloads import (
     payload_text,
 )
 from keyflow.operators.projection import project_once
+from keyflow.operators.running import DEFAULT_BUCKET_WIDTH, running_totals
 
 
 def decode(payloads: DataFrame) -> DataFrame:
@@ -62,3 +63,29 @@ def payload_station_means(decoded: DataFrame) -> DataFrame:
         (F.col("_t") / F.col("reading_count")).alias("temp_average"),
         (F.col("_h") / F.col("reading_count")).alias("humidity_average"),
     )
+
+
+def payload_station_changelog(
+    decoded: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """``pos, station, reading_count, temp_average, humidity_average`` per reading.
+
+    One update per decoded record with a station, in ``pos`` order within the
+    station; the last update of a station equals its means.
+    """
+    ok = decoded.where((F.col("status") == F.lit(STATUS_OK)) & F.col("station").isNotNull())
+    running = running_totals(
+        ok.select("pos", "station", "temperature", "humidity"),
+        ["station"],
+        "pos",
+        count_name="reading_count",
+        sums={"_t": F.col("temperature"), "_h": F.col("humidity")},
+        bucket_width=bucket_width,
+    )
+    return running.select(
+        "pos",
+        "station",
+        "reading_count",
+        (F.col("_t") / F.col("reading_count")).alias("temp_average"),
+        (F.col("_h") / F.col("reading_count")).alias("humidity_average"),
+    )

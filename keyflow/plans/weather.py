@@ -115,6 +115,12 @@ def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_ops.quarantine(decoded)
 
 
+def payload_station_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every update of the JSON-payload station means in stream order."""
+    decoded = payload_ops.decode(read_table(spark, tables_dir, PAYLOAD_TOPIC))
+    return payload_ops.payload_station_changelog(decoded)
+
+
 def weather_rejects_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines per station field and fault class, to find failing sensors."""
     return ops.rejects_per_station(_lines(spark, tables_dir))
@@ -379,3 +385,10 @@ SELECT station, count(*) AS reading_count,
        sum(temperature) / count(*) AS temp_average, sum(humidity) / count(*) AS humidity_average
 FROM readings WHERE status = 'ok' AND station IS NOT NULL GROUP BY station
 """
+PAYLOAD_STATION_CHANGELOG_SQL = DECODED_PAYLOADS_SQL + """
+SELECT pos, station, count(*) OVER w AS reading_count,
+       sum(temperature) OVER w / count(*) OVER w AS temp_average,
+       sum(humidity) OVER w / count(*) OVER w AS humidity_average
+FROM readings WHERE status = 'ok' AND station IS NOT NULL
+WINDOW w AS (PARTITION BY station ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -46,6 +46,7 @@ CASES = [
     (weather.weather_rejects_per_station, weather.REJECTS_PER_STATION_SQL, ()),
     (weather.reading_json_decode, weather.DECODED_READINGS_SQL, ()),
     (weather.payload_quarantine, weather.QUARANTINED_PAYLOADS_SQL, ()),
+    (weather.payload_station_changelog, weather.PAYLOAD_STATION_CHANGELOG_SQL, (3, 4)),
     (jobs.payload_station_means_job, weather.PAYLOAD_STATION_MEANS_SQL, (2, 3)),
     (clicks.clicks_per_user, clicks.CLICKS_PER_USER_SQL, ()),
     (clicks.clicks_total, clicks.GLOBAL_CLICK_COUNT_SQL, ()),
