@@ -159,9 +159,11 @@ def start_text_cleaner(
     def route_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # One pass over the cached batch counts both routes (two rows).
+            counts = {r["route"]: r["count"] for r in batch.groupBy("route").count().collect()}
             for route, path in ((ROUTE_CLEAN, clean_path), (ROUTE_DEAD_LETTER, dead_path)):
                 part = batch.where(F.col("route") == route).select("pos", "key", "value")
-                write_batch(part, path, batch_id)
+                write_batch(part, path, batch_id, rows=counts.get(route, 0))
         finally:
             batch.unpersist()
 

@@ -31,27 +31,37 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_batch(
-    df: DataFrame, path: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE
+    df: DataFrame,
+    path: str,
+    batch_id: int,
+    rows_per_file: int = ROWS_PER_FILE,
+    rows: int | None = None,
 ) -> None:
     """Write one micro-batch to its own folder, replacing any earlier attempt.
 
     Stateful streaming stages keep one partition per state partition, most of
     them nearly empty for a small micro-batch; writing them as they are would
     leave one tiny file per partition and batch. The batch is counted (from a
-    cached copy) and coalesced to one file per ``rows_per_file`` rows; an
-    empty batch writes nothing.
+    cached copy, unless the caller passes ``rows``) and coalesced to one file
+    per ``rows_per_file`` rows; an empty batch writes nothing.
     """
+    if rows is not None:
+        _write_rows(df, path, batch_id, rows_per_file, rows)
+        return
     df.persist()
     try:
-        rows = df.count()
-        if rows == 0:
-            return
-        files = max(1, math.ceil(rows / rows_per_file))
-        df.coalesce(files).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        _write_rows(df, path, batch_id, rows_per_file, df.count())
     finally:
         df.unpersist()
 
 
+def _write_rows(df: DataFrame, path: str, batch_id: int, rows_per_file: int, rows: int) -> None:
+    if rows == 0:
+        return
+    files = max(1, math.ceil(rows / rows_per_file))
+    df.coalesce(files).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's updates under ``path``."""
 
