@@ -177,3 +177,29 @@ def test_jobs_accept_any_streaming_source(spark, odd_dir, scratch):
     expected = click_ops.click_counts(read_table(spark, odd_dir, CLICK_TOPIC).where(F.col("pos") % 2 == 0))
     got = _rows(jobs.click_counter_output(spark, out), ["scope", "key", "count"])
     assert got == _rows(expected, ["scope", "key", "count"])
+
+
+def test_state_queries_over_streaming_state(spark, odd_dir, scratch):
+    from keyflow.operators import state as state_ops
+
+    out = os.path.join(scratch, "out")
+    jobs.await_all(jobs.start_click_counter(spark, odd_dir, out))
+    store = jobs.click_count_store(spark, out)
+    counts = click_ops.click_counts(read_table(spark, odd_dir, CLICK_TOPIC))
+    total = counts.where("scope = 'global'").first()["count"]
+    users = {r.key: r["count"] for r in counts.where("scope = 'user'").collect()}
+    assert state_ops.global_count_lookup(store).first().total_clicks == total
+    visible = {r.key: r["count"] for r in state_ops.visible_users(store).collect()}
+    assert visible == {k: c for k, c in users.items() if k != "totalClicks"}
+    assert state_ops.active_user_count(store).first().active_users == len(visible)
+    ranked = sorted(state_ops.users_sorted(store).collect(), key=lambda r: r.position)
+    assert [r.position for r in ranked] == list(range(1, len(visible) + 1))
+
+    empty_tables = os.path.join(scratch, "empty")
+    os.makedirs(os.path.join(empty_tables, "click_events.parquet"))
+    empty_out = os.path.join(scratch, "empty-out")
+    jobs.await_all(jobs.start_click_counter(spark, empty_tables, empty_out))
+    empty_store = jobs.click_count_store(spark, empty_out)
+    assert state_ops.global_count_lookup(empty_store).first().total_clicks == 0
+    assert state_ops.active_user_count(empty_store).first().active_users == 0
+    assert state_ops.users_sorted(empty_store).count() == 0
