@@ -99,6 +99,11 @@ def weather_state_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_ops.resume_station_state(saved, _converted(spark, tables_dir))
 
 
+def station_report_lines_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report lines of the resumed station state: saved state plus the topic's readings."""
+    return ops.report_lines(weather_state_resume(spark, tables_dir))
+
+
 def station_checkpoint_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved stations whose sums, counts and means disagree."""
     return state_ops.validate_station_state(read_table(spark, tables_dir, STATION_CHECKPOINT))
@@ -392,3 +397,10 @@ SELECT pos, station, count(*) OVER w AS reading_count,
 FROM readings WHERE status = 'ok' AND station IS NOT NULL
 WINDOW w AS (PARTITION BY station ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+RESUMED_STATION_REPORT_LINES_SQL = (
+    "SELECT station AS key, "
+    + report_sql("station", "temp_average", "humidity_average")
+    + " AS value FROM ("
+    + RESUMED_STATION_STATE_SQL
+    + ")"
+)

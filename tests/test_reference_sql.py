@@ -42,6 +42,7 @@ CASES = [
     (weather.station_reading_counts, weather.STATION_READING_COUNTS_SQL, (3,)),
     (weather.weather_analyzer_exactly_once, weather.DISTINCT_RECORD_STATION_MEANS_SQL, (2, 3)),
     (weather.weather_state_resume, weather.RESUMED_STATION_STATE_SQL, (1, 3, 4, 6)),
+    (weather.station_report_lines_resumed, weather.RESUMED_STATION_REPORT_LINES_SQL, ()),
     (weather.station_checkpoint_validation, weather.INCONSISTENT_STATIONS_SQL, ()),
     (weather.weather_rejects_per_station, weather.REJECTS_PER_STATION_SQL, ()),
     (weather.reading_json_decode, weather.DECODED_READINGS_SQL, ()),
