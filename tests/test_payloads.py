@@ -193,3 +193,21 @@ def test_encode_fixture_reading(spark):
     converted = spark.createDataFrame([(1, "S1", 89.6, 70.0)], "pos bigint, station string, temperature_f double, humidity double")
     payload = readings.encode_readings(converted).first().payload
     assert payload == '{"station":"S1","temperature":89.6,"humidity":70.0}'
+
+
+def test_serde_hop_preserves_station_means(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    converted = readings.hot_fahrenheit(read_table(spark, tables, WEATHER_TOPIC))
+    direct = {r.station: r for r in readings.station_means(converted).collect()}
+    payloads = readings.encode_readings(converted).select(
+        "pos", F.encode("payload", "UTF-8").alias("value")
+    )
+    via_json = {r.station: r for r in ops.payload_station_means(ops.decode(payloads)).collect()}
+    assert set(via_json) == set(direct)
+    for station, r in via_json.items():
+        d = direct[station]
+        assert r.reading_count == d.temp_count
+        assert _same(r.temp_average, d.temp_average) or r.temp_average == pytest.approx(d.temp_average)
+        assert _same(r.humidity_average, d.humidity_average) or r.humidity_average == pytest.approx(
+            d.humidity_average
+        )
