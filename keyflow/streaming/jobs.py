@@ -468,6 +468,38 @@ def click_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "clicks")).select("request_id", "key", "value")
 
 
+INGESTED_CLICKS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def ingested_click_stream(spark: SparkSession, ingest_dir: str) -> DataFrame:
+    """The click events written by the ingestion job, as a stream with the
+    counter's columns; the request id orders them."""
+    clicks = spark.readStream.schema(INGESTED_CLICKS).parquet(os.path.join(ingest_dir, "clicks"))
+    return clicks.select(F.col("request_id").alias("pos"), "key", "value")
+
+
+def submission_counter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every submission as a click, count the clicks, and return the counts.
+
+    The two jobs are chained through the ingestion job's output folder, which
+    the counter reads as a stream, the way submissions reach the counter
+    through the clicks topic.
+    """
+    out_dir = run_folder(spark, "submission-counter")
+    ingest_dir = os.path.join(out_dir, "ingest")
+    count_dir = os.path.join(out_dir, "count")
+    await_all(start_click_ingest(spark, tables_dir, ingest_dir))
+    source = ingested_click_stream(spark, ingest_dir)
+    await_all(start_click_counter(spark, tables_dir, count_dir, source=source))
+    return click_counter_output(spark, count_dir)
+
+
 def start_topic_landing(
     spark: SparkSession,
     tables_dir: str,
@@ -589,6 +621,17 @@ SELECT request_id,
        'click' AS value
 FROM click_submissions
 """
+SUBMISSION_COUNTER_STATE_SQL = """
+WITH clicks AS (
+  SELECT coalesce(regexp_replace(user_param, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), 'anonymous')
+           AS key
+  FROM click_submissions
+)
+SELECT 'user' AS scope, key, count(*) AS count, CAST(count(*) AS VARCHAR) AS count_text
+FROM clicks GROUP BY key
+UNION ALL
+SELECT 'global', 'totalClicks', count(*), CAST(count(*) AS VARCHAR) FROM clicks HAVING count(*) > 0
+"""
 LANDED_CLICK_EVENTS_SQL = (
     "SELECT pos, partition_id, CAST(ts AS TIMESTAMP) AS ts, key, value FROM click_events"
 )

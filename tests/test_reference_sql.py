@@ -83,6 +83,7 @@ CASES = [
     (jobs.click_counter_job, jobs.CLICK_COUNTER_STATE_SQL, ()),
     (jobs.click_counter_dedupe_job, jobs.DISTINCT_RECORD_CLICK_COUNTER_STATE_SQL, ()),
     (jobs.click_ingest_job, jobs.INGESTED_CLICKS_SQL, ()),
+    (jobs.submission_counter_job, jobs.SUBMISSION_COUNTER_STATE_SQL, ()),
     (jobs.click_state_resume_job, clicks.RESUMED_CLICK_COUNTS_SQL, ()),
     (jobs.weather_state_resume_job, weather.RESUMED_STATION_STATE_SQL, (1, 3, 4, 6)),
     (jobs.topic_landing, jobs.LANDED_CLICK_EVENTS_SQL, ()),
