@@ -203,3 +203,16 @@ def test_state_queries_over_streaming_state(spark, odd_dir, scratch):
     assert state_ops.global_count_lookup(empty_store).first().total_clicks == 0
     assert state_ops.active_user_count(empty_store).first().active_users == 0
     assert state_ops.users_sorted(empty_store).count() == 0
+
+
+def test_submission_chain_reruns_without_double_counting(spark, odd_dir, scratch):
+    ingest_dir, count_dir = os.path.join(scratch, "ingest"), os.path.join(scratch, "count")
+    for _ in range(2):
+        jobs.await_all(jobs.start_click_ingest(spark, odd_dir, ingest_dir))
+        source = jobs.ingested_click_stream(spark, ingest_dir)
+        jobs.await_all(jobs.start_click_counter(spark, odd_dir, count_dir, source=source))
+    got = {(r.scope, r.key): r["count"] for r in jobs.click_counter_output(spark, count_dir).collect()}
+    submissions = read_table(spark, odd_dir, "click_submissions")
+    expected = {r.key: r.clicks for r in click_ops.submission_click_counts(submissions).collect()}
+    assert {k: c for (s, k), c in got.items() if s == "user"} == expected
+    assert got[("global", "totalClicks")] == submissions.count()
