@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.formatting import count_text
 from keyflow.functions.text import strip_controls
+from keyflow.operators.delivery import drop_redelivered
 from keyflow.operators.running import DEFAULT_BUCKET_WIDTH, running_totals
 
 # The key under which the global count is published, and the value of a click.
@@ -69,25 +70,24 @@ def clicks_total(events: DataFrame) -> DataFrame:
 def click_counts(events: DataFrame) -> DataFrame:
     """``scope, key, count``: per-user counts beside the global count.
 
-    One aggregate over rows with a value, grouped by key, serves both: its
-    non-null keys are the users, and the sum over all of its groups (null key
-    included) is the global count. A user named ``totalClicks`` keeps its own
+    One aggregate serves both: ``rollup("key")`` over rows with a value counts
+    each key and, in its grand-total group, every row (null keys included).
+    ``grouping("key")`` tells that total apart from the group of null keys,
+    which is then dropped. A user named ``totalClicks`` keeps its own
     ``user`` row, told apart from the total by ``scope``.
     """
     per_key = (
         events.where(counts_globally())
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    users = per_key.where(F.col("key").isNotNull()).select(
-        F.lit(SCOPE_USER).alias("scope"), "key", "count"
+        .rollup("key")
+        .agg(F.count(F.lit(1)).alias("count"), F.grouping("key").alias("_total"))
     )
-    total = (
-        per_key.agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 0)
-        .select(F.lit(SCOPE_GLOBAL).alias("scope"), F.lit(TOTAL_KEY).alias("key"), "count")
+    is_total = F.col("_total") == 1
+    kept = per_key.where((is_total & (F.col("count") > 0)) | (~is_total & F.col("key").isNotNull()))
+    return kept.select(
+        F.when(is_total, F.lit(SCOPE_GLOBAL)).otherwise(F.lit(SCOPE_USER)).alias("scope"),
+        F.when(is_total, F.lit(TOTAL_KEY)).otherwise(F.col("key")).alias("key"),
+        "count",
     )
-    return users.unionByName(total)
 
 
 def click_counts_text(counts: DataFrame) -> DataFrame:
@@ -252,10 +252,7 @@ def submission_click_counts(submissions: DataFrame) -> DataFrame:
 def exactly_once_counts(events: DataFrame) -> DataFrame:
     """``scope, key, count`` counting each ``pos`` once, however often redelivered.
 
-    Copies share a ``pos`` and are identical, so dropping duplicate
-    ``(pos, key, value)`` rows keeps exactly one row per ``pos``. Grouping on
-    all columns keeps the deduplication a hash aggregate with map-side
-    combining (``dropDuplicates(["pos"])`` would need a sort-based one to carry
-    the other columns), shuffled by ``pos``, which spreads evenly.
+    Copies share a ``pos`` and are identical; they are dropped with one
+    shuffle by ``pos`` (which spreads evenly) before counting.
     """
-    return click_counts(events.select("pos", "key", "value").distinct())
+    return click_counts(drop_redelivered(events.select("pos", "key", "value")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import payloads as payload_ops
+from keyflow.operators.delivery import drop_redelivered
 from keyflow.operators import readings as ops
 from keyflow.operators import state as state_ops
 from keyflow.sources.topics import PAYLOAD_TOPIC, STATION_CHECKPOINT, WEATHER_TOPIC, read_table
@@ -81,9 +82,7 @@ def reading_json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_analyzer_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station means counting each topic record once, however often redelivered."""
-    # Same-pos rows are identical copies: a distinct over the projected columns
-    # keeps one per pos and stays a hash aggregate.
-    lines = _lines(spark, tables_dir).distinct()
+    lines = drop_redelivered(_lines(spark, tables_dir))
     means = ops.station_means(ops.hot_fahrenheit(lines))
     return means.select(
         "station",
