@@ -208,3 +208,13 @@ def test_global_changelog_from_saved_total(spark, events):
         assert totals == list(range(101, 108))
     none = saved.where("false")
     assert sorted(r.total for r in ops.global_click_changelog_from(none, events).collect()) == list(range(1, 8))
+
+
+def test_drop_redelivered_keeps_one_row_per_position(topic):
+    from keyflow.operators.delivery import drop_redelivered
+
+    rows = topic.select("pos", "key", "value").collect()
+    expected = sorted(set(map(tuple, rows)), key=repr)
+    got = sorted(map(tuple, drop_redelivered(topic.select("pos", "key", "value")).collect()), key=repr)
+    assert got == expected
+    assert len({r[0] for r in got}) == len(got)
