@@ -65,7 +65,7 @@ def _suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     keys = np.ascontiguousarray(keys).view(">u8").ravel().astype(np.uint64)
     size = 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ordered = keys[order]
         steps = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))
         if size >= depth or steps[-1] == len(text) - 1:
@@ -210,6 +210,11 @@ class _Block:
         self.owner = {f: o for f, o in self.owner.items() if f in fragments}
         self.size = sum(map(len, self.owner))
 
+    def forget(self, fragment: bytes) -> None:
+        """Leave out a fragment that is the only one of its key: it has nothing to share."""
+        del self.owner[fragment]
+        self.size -= len(fragment)
+
     def taken(self) -> pa.RecordBatch:
         docs, spans = self.out
         self.out = ([], [])
@@ -232,6 +237,8 @@ def _span_rows(window: int, block_bytes: int):
         for batch in batches:
             for key, doc, start, fragment in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != last:
+                    if len(mine) == 1:
+                        block.forget(mine.pop())
                     if block.size >= block_bytes:
                         block.expand()
                         yield block.taken()
