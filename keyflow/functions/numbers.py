@@ -35,4 +35,4 @@ def parse_decimal_long(text: Column) -> Column:
     Anything else, including fractions, exponents and overflow, gives null.
     """
     stripped = F.btrim(text, F.lit(" "))
-    return F.when(stripped.rlike(r"^[+-]?[0-9]+$"), stripped.try_cast("bigint"))
+    return F.when(stripped.rlike(r"^[+-]?[0-9]+\z"), stripped.try_cast("bigint"))

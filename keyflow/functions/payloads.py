@@ -9,13 +9,17 @@ apart:
   string (null when missing or null); each measure is a JSON number, or a
   string holding a decimal number, ``NaN``, ``Infinity`` or ``-Infinity``,
   and defaults to 0.0 when missing or null;
-* ``error``: malformed text, trailing commas, arrays, unknown names or a
+* ``error``: bytes that are not UTF-8, malformed text, trailing commas, text
+  after the object, arrays, unknown names, a station that is not a string or a
   measure that is not a number.
 
 Everything runs as built-in JSON expressions: ``json_object_keys`` checks that
 the text is a single well-formed object and yields its names, and
-``from_json`` with string-typed fields extracts the values as raw text so that
-numbers and numeric strings can be validated the same way.
+``from_json`` with string-typed measures extracts them as raw text so that
+numbers and numeric strings can be validated the same way. The station is read
+as a variant, which still knows whether it was a string. Both functions ignore
+what follows the first JSON value, so the text is also read as the only item of
+an array and as the only value of an object.
 """
 
 from __future__ import annotations
@@ -33,16 +37,20 @@ STATUS_ERROR = "error"
 ERROR_MALFORMED = "malformed"
 ERROR_UNKNOWN_FIELD = "unknown_field"
 ERROR_NOT_NUMERIC = "not_numeric"
+ERROR_NOT_TEXT = "not_text"
 
-_RAW_SCHEMA = "station STRING, temperature STRING, humidity STRING"
+_RAW_SCHEMA = "station VARIANT, temperature STRING, humidity STRING"
 # A measure's text: a decimal number with optional exponent, or a special value.
-_MEASURE = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+_MEASURE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
+# Stands for bytes that are not UTF-8; no JSON text begins like this.
+_NOT_TEXT = "\ufffd"
 _JSON_BLANK = "\t\n\r "
 
 
 def payload_text(value: Column) -> Column:
-    """Payload bytes as UTF-8 text (a string column passes through)."""
-    return F.decode(value, "UTF-8")
+    """Payload bytes as UTF-8 text; bytes that are not UTF-8 become malformed text."""
+    text = F.try_validate_utf8(value.cast("string"))
+    return F.when(value.isNotNull(), F.coalesce(text, F.lit(_NOT_TEXT)))
 
 
 def _measure(raw: Column) -> Column:
@@ -51,11 +59,13 @@ def _measure(raw: Column) -> Column:
 
 def json_names(text: Column) -> Column:
     """Top-level names of a single well-formed JSON object, else null."""
-    return F.json_object_keys(text)
+    one_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    one_value = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == 1
+    return F.when(one_item & one_value, F.json_object_keys(text))
 
 
 def json_raw_fields(text: Column) -> Column:
-    """The three known fields as raw text (numbers keep their JSON spelling)."""
+    """The three known fields as raw text (numbers keep their spelling), the station as a variant."""
     return F.from_json(text, _RAW_SCHEMA)
 
 
@@ -65,7 +75,8 @@ def decoded_fields(text: Column, names: Column, raw: Column) -> dict[str, Column
     ``names`` and ``raw`` are ``json_names(text)`` and ``json_raw_fields(text)``,
     passed in so that a caller can compute each once per row. ``error`` says
     why a payload has status ``error``: not a single well-formed JSON object,
-    a name other than the three known ones, or a measure that is not a number.
+    a name other than the three known ones, a measure that is not a number, or
+    a station that is not a string.
     """
     trimmed = F.btrim(text, F.lit(_JSON_BLANK))
     is_null = text.isNull() | (text == F.lit("")) | (trimmed == F.lit("null"))
@@ -73,7 +84,9 @@ def decoded_fields(text: Column, names: Column, raw: Column) -> dict[str, Column
     numeric = (raw["temperature"].isNull() | raw["temperature"].rlike(_MEASURE)) & (
         raw["humidity"].isNull() | raw["humidity"].rlike(_MEASURE)
     )
-    ok = names.isNotNull() & known & numeric
+    kind = F.schema_of_variant(raw["station"])
+    textual = kind.isNull() | kind.isin("STRING", "VOID")
+    ok = names.isNotNull() & known & numeric & textual
     status = (
         F.when(is_null, F.lit(STATUS_NULL))
         .when(F.coalesce(ok, F.lit(False)), F.lit(STATUS_OK))
@@ -84,12 +97,13 @@ def decoded_fields(text: Column, names: Column, raw: Column) -> dict[str, Column
         F.when(status != F.lit(STATUS_ERROR), F.lit(None).cast("string"))
         .when(names.isNull(), F.lit(ERROR_MALFORMED))
         .when(~known, F.lit(ERROR_UNKNOWN_FIELD))
-        .otherwise(F.lit(ERROR_NOT_NUMERIC))
+        .when(~F.coalesce(numeric, F.lit(False)), F.lit(ERROR_NOT_NUMERIC))
+        .otherwise(F.lit(ERROR_NOT_TEXT))
     )
     return {
         "status": status,
         "error": error,
-        "station": F.when(is_ok, raw["station"]),
+        "station": F.when(is_ok, F.try_variant_get(raw["station"], "$", "string")),
         "temperature": F.when(is_ok, _measure(raw["temperature"])),
         "humidity": F.when(is_ok, _measure(raw["humidity"])),
     }

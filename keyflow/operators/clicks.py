@@ -196,14 +196,15 @@ def top_clickers(events: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(order).alias("rank"), "key", "clicks")
 
 
-def active_users_approx(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def active_users_approx(events: DataFrame, log2_buckets: int = 12) -> DataFrame:
     """``active_users``: approximate distinct counted users, ``totalClicks`` excluded.
 
-    HyperLogLog++ sketches are built per task and merged, so memory is fixed
-    by ``relative_error`` whatever the number of users. Empty input gives 0.
+    HyperLogLog sketches are built per task and merged, so memory is fixed by
+    ``log2_buckets`` whatever the number of users; 12 gives an error of about
+    1.6%. Empty input gives 0.
     """
     users = events.where(counts_for_user() & (F.col("key") != F.lit(TOTAL_KEY)))
-    return users.agg(F.approx_count_distinct("key", relative_error).alias("active_users"))
+    return users.agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", log2_buckets)).alias("active_users"))
 
 
 def heavy_hitters(
@@ -250,9 +251,9 @@ def submission_click_counts(submissions: DataFrame) -> DataFrame:
 
 
 def exactly_once_counts(events: DataFrame) -> DataFrame:
-    """``scope, key, count`` counting each ``pos`` once, however often redelivered.
+    """``scope, key, count`` counting each record once, however often redelivered.
 
-    Copies share a ``pos`` and are identical; they are dropped with one
-    shuffle by ``pos`` (which spreads evenly) before counting.
+    Copies share partition and position and are identical; they are dropped
+    with one shuffle by both (which spreads evenly) before counting.
     """
-    return click_counts(drop_redelivered(events.select("pos", "key", "value")))
+    return click_counts(drop_redelivered(events.select("partition_id", "pos", "key", "value")))

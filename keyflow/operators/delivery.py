@@ -1,21 +1,26 @@
 """At-least-once delivery: drop redelivered copies of topic records.
 
-A redelivered record is an exact copy with the same ``pos``. Nearly every
-``pos`` is unique, so a hash aggregate over the row (``distinct``) gains
-nothing from map-side combining and spends its time building hash maps of
-unique keys. Shuffling by ``pos`` and keeping the first row of each ``pos``
-(a window over the sorted partition) does the same work as a plain sort.
+A redelivered record is an exact copy with the same place in the topic: its
+partition and its position there, as positions may repeat across partitions.
+Nearly every place is unique, so a hash aggregate over the row (``distinct``)
+gains nothing from map-side combining and spends its time building hash maps of
+unique keys. Shuffling by place and keeping the first row of each (a window
+over the sorted partition) does the same work as a plain sort.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PLACE = ("partition_id", "pos")
+
 
-def drop_redelivered(records: DataFrame, position: str = "pos") -> DataFrame:
-    """One row per ``position``; copies sharing it are identical, so any one is kept."""
-    first = Window.partitionBy(position).orderBy(position)
+def drop_redelivered(records: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
+    """One row per ``place``; copies sharing it are identical, so any one is kept."""
+    first = Window.partitionBy(*place).orderBy(*place)
     return (
         records.withColumn("_copy", F.row_number().over(first))
         .where(F.col("_copy") == 1)

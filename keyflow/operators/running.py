@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from keyflow.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
-# Largest list of heavy keys that is broadcast to every task.
+# Largest list of heavy keys that is broadcast to every task: keys and their bytes.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _BUCKET = "_order_bucket"
 _HEAVY = "_heavy_key"
@@ -76,9 +77,10 @@ def running_totals(
 
     if keys:
         # Keys over the width, from per-key counts combined map-side. There
-        # are at most rows / bucket_width of them; the list is materialized
-        # and counted, and broadcast only below a fixed cap, so the rows are
-        # never shuffled by key (where the hottest key would meet in one task).
+        # are at most rows / bucket_width of them; the list is materialized and
+        # measured, and broadcast only below a fixed size. Beyond it, every key
+        # is cut into buckets. Either way the rows are never shuffled by key,
+        # where the hottest key would meet in one task.
         ensure_checkpoint_dir(df.sparkSession)
         heavy = (
             rows.groupBy(*keys)
@@ -87,15 +89,17 @@ def running_totals(
             .select(*keys, F.lit(True).alias(_HEAVY))
             .checkpoint(eager=True)
         )
-        heavy_keys = heavy.count()
+        size = F.sum(sum((F.octet_length(F.col(k).cast("string")) for k in keys), F.lit(0)))
+        heavy_keys, heavy_bytes = heavy.agg(F.count(F.lit(1)), size).first()
         if heavy_keys == 0:
             # Every key is at most bucket_width rows: one window per key.
             return _whole_keys(rows, keys, order_col, count_name, sums, value_cols, initial)
-        if heavy_keys <= max_broadcast_keys:
-            heavy = F.broadcast(heavy)
-        tagged = rows.join(heavy, keys, "left").withColumn(
-            _BUCKET, F.when(F.col(_HEAVY), position_bucket).otherwise(F.lit(-1).cast("long"))
-        )
+        if heavy_keys <= max_broadcast_keys and heavy_bytes <= MAX_BROADCAST_BYTES:
+            tagged = rows.join(F.broadcast(heavy), keys, "left").withColumn(
+                _BUCKET, F.when(F.col(_HEAVY), position_bucket).otherwise(F.lit(-1).cast("long"))
+            )
+        else:
+            tagged = rows.withColumn(_BUCKET, position_bucket).withColumn(_HEAVY, F.lit(True))
         bucketed = tagged.where(F.col(_HEAVY))
     else:
         tagged = rows.withColumn(_BUCKET, position_bucket).withColumn(_HEAVY, F.lit(True))

@@ -128,7 +128,7 @@ def _merge_click_counts(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
         (F.col("scope") == F.lit(SCOPE_USER)) | (F.col("key") == F.lit(TOTAL_KEY))
     )
     merged = saved_rows.unionByName(new_rows).groupBy("scope", "key").agg(F.sum("n").alias("count"))
-    return merged.where(F.col("count") > 0)
+    return merged.where((F.col("scope") == F.lit(SCOPE_USER)) | (F.col("count") > 0))
 
 
 def new_click_contributions(events: DataFrame) -> DataFrame:
@@ -153,12 +153,17 @@ def new_click_contributions(events: DataFrame) -> DataFrame:
     return events.select(F.inline(contributions)).withColumn("n", F.lit(1).cast("bigint"))
 
 
-def resume_station_state(saved: DataFrame, converted: DataFrame) -> DataFrame:
+def resume_station_state(
+    saved: DataFrame, converted: DataFrame, require_consistent: bool = False
+) -> DataFrame:
     """Fold hot readings (``station, temperature_f, humidity``) into saved state.
 
     Stations with new readings get sums and counts added and means recomputed;
-    stations only in the saved state keep their saved values unchanged.
+    stations only in the saved state keep their saved values unchanged. With
+    ``require_consistent``, saved state that fails validation raises an error.
     """
+    if require_consistent:
+        saved = require_consistent_station_state(saved)
     new_rows = converted.select(
         "station",
         F.col("temperature_f").alias("ts"),
@@ -229,8 +234,10 @@ def _merge_station_state(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def _close(a: Column, b: Column, tolerance: float) -> Column:
     both_nan = F.isnan(a) & F.isnan(b)
+    # A difference that is NaN or infinite has no tolerance; Spark orders NaN above all numbers.
+    finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
     within = F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
-    return both_nan | (a == b) | F.coalesce(within, F.lit(False))
+    return both_nan | (a == b) | F.coalesce(finite & within, F.lit(False))
 
 
 def validate_station_state(saved: DataFrame, tolerance: float = MEAN_TOLERANCE) -> DataFrame:
@@ -276,10 +283,17 @@ def require_consistent_station_state(
 def save_state(state: DataFrame, path: str) -> None:
     """Write a state snapshot as a table that later runs resume from.
 
-    The snapshot is written whole (overwrite); re-running the same resume
-    writes the same state again.
+    Each snapshot gets a new folder, and writing to one that exists fails: the
+    snapshot a run started from stays as it was, so the same resume can be
+    repeated without counting its topic twice.
     """
-    state.write.mode("overwrite").parquet(path)
+    state.write.mode("errorifexists").parquet(path)
+
+
+def saved_counts(resumed: DataFrame) -> DataFrame:
+    """Resumed counts (``scope, key, count``) as a snapshot: ``key, store, count``."""
+    store = F.when(F.col("scope") == F.lit(SCOPE_USER), F.lit(USER_STORE)).otherwise(F.lit(GLOBAL_STORE))
+    return resumed.select("key", store.alias("store"), "count")
 
 
 def restore_from_changelog(changelog: DataFrame) -> DataFrame:

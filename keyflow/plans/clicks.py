@@ -90,7 +90,7 @@ def submission_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_counter_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user and global counts counting each topic record once."""
-    return ops.exactly_once_counts(_events(spark, tables_dir))
+    return ops.exactly_once_counts(read_table(spark, tables_dir, CLICK_TOPIC))
 
 
 def click_state_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ WITH saved AS (
 )
 SELECT scope, key, sum(count)::BIGINT AS count
 FROM (SELECT * FROM saved UNION ALL SELECT * FROM fresh)
-GROUP BY scope, key HAVING sum(count) > 0
+GROUP BY scope, key HAVING scope = 'user' OR sum(count) > 0
 """
 RESTORED_COUNTS_SQL = """
 SELECT key,

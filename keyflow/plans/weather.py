@@ -82,7 +82,7 @@ def reading_json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_analyzer_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station means counting each topic record once, however often redelivered."""
-    lines = drop_redelivered(_lines(spark, tables_dir))
+    lines = drop_redelivered(read_table(spark, tables_dir, WEATHER_TOPIC).drop("ts"))
     means = ops.station_means(ops.hot_fahrenheit(lines))
     return means.select(
         "station",
@@ -294,10 +294,12 @@ SELECT station, problem FROM (
     CASE WHEN temp_count <> humidity_count THEN 'count_mismatch'
          WHEN temp_count < 1 THEN 'bad_count'
          WHEN NOT ((isnan(temp_average) AND isnan(t)) OR temp_average = t
-                   OR coalesce(abs(temp_average - t) <= 1e-9 * greatest(abs(temp_average), abs(t)), false))
+                   OR (isfinite(temp_average) AND isfinite(t)
+                       AND abs(temp_average - t) <= 1e-9 * greatest(abs(temp_average), abs(t))))
            THEN 'temp_average'
          WHEN NOT ((isnan(humidity_average) AND isnan(h)) OR humidity_average = h
-                   OR coalesce(abs(humidity_average - h) <= 1e-9 * greatest(abs(humidity_average), abs(h)), false))
+                   OR (isfinite(humidity_average) AND isfinite(h)
+                       AND abs(humidity_average - h) <= 1e-9 * greatest(abs(humidity_average), abs(h))))
            THEN 'humidity_average'
     END AS problem
   FROM c
@@ -314,7 +316,7 @@ FROM lines WHERE reject IS NOT NULL GROUP BY 1, 2
 # Strict payload decoding in DuckDB. DuckDB's JSON reader also accepts
 # trailing commas and bare NaN / Infinity, so those spellings are rejected
 # explicitly; every JSON function runs only on text that passed validation.
-_MEASURE_SQL = r"'-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity'"
+_MEASURE_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity'"
 
 
 def _measure_ok_sql(kind: str, text: str) -> str:
@@ -348,26 +350,28 @@ WITH payloads AS (
 ), parts AS (
   SELECT pos, is_null, names,
          CASE WHEN names IS NOT NULL THEN json_extract_string(t, '$.station') END AS station,
+         CASE WHEN names IS NOT NULL THEN coalesce(json_type(t, '$.station'), 'NULL') IN ('VARCHAR', 'NULL')
+              END AS textual,
          CASE WHEN names IS NOT NULL THEN json_type(t, '$.temperature') END AS t_kind,
          CASE WHEN names IS NOT NULL THEN json_extract_string(t, '$.temperature') END AS t_text,
          CASE WHEN names IS NOT NULL THEN json_type(t, '$.humidity') END AS h_kind,
          CASE WHEN names IS NOT NULL THEN json_extract_string(t, '$.humidity') END AS h_text
   FROM named
 ), decoded AS (
-  SELECT pos, station, t_kind, t_text, h_kind, h_text,
+  SELECT pos, station, textual, t_kind, t_text, h_kind, h_text,
          CASE WHEN is_null THEN 'null'
               WHEN names IS NULL THEN 'error'
               WHEN len(list_filter(names, lambda k: k NOT IN ('station', 'temperature', 'humidity'))) > 0
                 THEN 'error'
               WHEN {_measure_ok_sql('t_kind', 't_text')} AND {_measure_ok_sql('h_kind', 'h_text')}
-                THEN 'ok'
+                AND textual THEN 'ok'
               ELSE 'error' END AS status,
          CASE WHEN is_null THEN NULL
               WHEN names IS NULL THEN 'malformed'
               WHEN len(list_filter(names, lambda k: k NOT IN ('station', 'temperature', 'humidity'))) > 0
                 THEN 'unknown_field'
               WHEN {_measure_ok_sql('t_kind', 't_text')} AND {_measure_ok_sql('h_kind', 'h_text')}
-                THEN NULL
+                THEN CASE WHEN NOT textual THEN 'not_text' END
               ELSE 'not_numeric' END AS error
   FROM parts
 ), readings AS (

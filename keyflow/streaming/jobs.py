@@ -31,11 +31,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.formatting import count_text, report_line
-from keyflow.functions.text import ROUTE_CLEAN, ROUTE_DEAD_LETTER
 from keyflow.operators import payloads as payload_ops
 from keyflow.operators import readings
 from keyflow.operators import text as text_ops
 from keyflow.operators.clicks import SCOPE_GLOBAL, SCOPE_USER, ingest_submissions
+from keyflow.operators.delivery import PLACE
 from keyflow.operators.state import (
     GLOBAL_STORE,
     USER_STORE,
@@ -62,8 +62,7 @@ from keyflow.sources.topics import (
 from keyflow.streaming.sinks import (
     changelog_writer,
     latest_state,
-    read_changelog,
-    write_batch,
+    read_output,
 )
 
 # Default trigger intervals: counts are published every second, the text and
@@ -76,6 +75,7 @@ MESSAGE_OUTPUT = T.StructType(
         T.StructField("pos", T.LongType()),
         T.StructField("key", T.StringType()),
         T.StructField("value", T.StringType()),
+        T.StructField("route", T.StringType()),
     ]
 )
 STATION_OUTPUT = T.StructType(
@@ -149,37 +149,29 @@ def start_text_cleaner(
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Normalize, validate and route messages to ``clean/`` and ``dead_letter/``."""
+    """Normalize, validate and route messages to ``messages/``, one folder per route.
+
+    One pass writes both routes, and the file sink's commit log keeps a
+    replayed micro-batch from landing twice.
+    """
     messages = _topic(spark, tables_dir, TEXT_TOPIC, max_files_per_trigger, source)
     messages = messages.select("pos", "key", "value")
     routed = text_ops.routed_output(text_ops.classify(messages))
-    clean_path = os.path.join(out_dir, ROUTE_CLEAN)
-    dead_path = os.path.join(out_dir, ROUTE_DEAD_LETTER)
-
-    def route_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # One pass over the cached batch counts both routes (two rows).
-            counts = {r["route"]: r["count"] for r in batch.groupBy("route").count().collect()}
-            for route, path in ((ROUTE_CLEAN, clean_path), (ROUTE_DEAD_LETTER, dead_path)):
-                part = batch.where(F.col("route") == route).select("pos", "key", "value")
-                write_batch(part, path, batch_id, rows=counts.get(route, 0))
-        finally:
-            batch.unpersist()
-
-    writer = routed.writeStream.foreachBatch(route_batch)
+    writer = (
+        routed.select("pos", "key", "value", "route")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("route")
+        .option("path", os.path.join(out_dir, "messages"))
+    )
     return [_start(writer, out_dir, "text-cleaner", available_now, processing_time).start()]
 
 
 def text_cleaner_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """``pos, key, route, value``: both outputs of the text cleaner."""
-    parts = [
-        read_changelog(spark, os.path.join(out_dir, route), MESSAGE_OUTPUT).select(
-            "pos", "key", F.lit(route).alias("route"), "value"
-        )
-        for route in (ROUTE_CLEAN, ROUTE_DEAD_LETTER)
-    ]
-    return parts[0].unionByName(parts[1])
+    return read_output(spark, os.path.join(out_dir, "messages"), MESSAGE_OUTPUT).select(
+        "pos", "key", "route", "value"
+    )
 
 
 def text_cleaner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,13 +218,13 @@ def start_weather_analyzer(
 
     Stage counts of every micro-batch are reported as observed metrics named
     ``weather_stages`` in the query progress, without touching the data. With
-    ``dedupe``, redelivered copies (same ``pos``) are dropped before parsing,
-    at the price of one state entry per ``pos``.
+    ``dedupe``, redelivered copies (same partition and ``pos``) are dropped
+    before parsing, at the price of one state entry per record.
     """
     lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
-    lines = lines.select("pos", "key", "value")
     if dedupe:
-        lines = lines.dropDuplicates(["pos"])
+        lines = lines.dropDuplicates(list(PLACE))
+    lines = lines.select("pos", "key", "value")
     classified = readings.parse_lines(lines)
     reject = F.col("reject")
     hot = reject.isNull() & readings.is_hot("celsius")
@@ -314,11 +306,11 @@ def click_count_updates(events: DataFrame, dedupe: bool = False) -> DataFrame:
     """Streaming per-user and global counts with their decimal text.
 
     One aggregate keyed by (scope, key) keeps both counts. With ``dedupe``,
-    redelivered copies (same ``pos``) are dropped first; that keeps one state
-    entry per ``pos`` ever seen, the price of exactly-once counting without
+    redelivered copies (same partition and ``pos``) are dropped first; that
+    keeps one state entry per record ever seen, the price of exactly-once counting without
     dropping late records.
     """
-    source = events.dropDuplicates(["pos"]) if dedupe else events
+    source = events.dropDuplicates(list(PLACE)) if dedupe else events
     counts = new_click_contributions(source).groupBy("scope", "key").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -337,7 +329,6 @@ def start_click_counter(
 ) -> list[StreamingQuery]:
     """Publish per-user and global count updates to ``click_counts/``."""
     events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
-    events = events.select("pos", "key", "value")
     path = os.path.join(out_dir, "click_counts")
     writer = (
         click_count_updates(events, dedupe)
@@ -388,7 +379,7 @@ def click_counter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_counter_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the click counter counting each topic record once, and return its counts.
 
-    Redelivered copies (same ``pos``) are dropped by streaming deduplication
+    Redelivered copies (same partition and ``pos``) are dropped by streaming deduplication
     before counting, so the counts equal those of distinct records even when
     copies arrive in later micro-batches or after a restart.
     """

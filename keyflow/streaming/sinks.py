@@ -74,12 +74,17 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every published update with its ``batch_id``; empty before the first update."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    return read_output(spark, path, full)
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A job's output folder as a table; empty before anything is written."""
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
 
 
 def latest_state(

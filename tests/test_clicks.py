@@ -6,6 +6,7 @@ import collections
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from keyflow.operators import clicks as ops
@@ -175,7 +176,8 @@ def test_resume_guard_refuses_torn_state(spark, tmp_path):
         state_ops.require_consistent_station_state(torn)
     path = str(tmp_path / "state")
     state_ops.save_state(good, path)
-    state_ops.save_state(good, path)
+    with pytest.raises(AnalysisException):  # a snapshot is never written over
+        state_ops.save_state(good, path)
     assert spark.read.parquet(path).count() == 2
 
 
@@ -213,8 +215,58 @@ def test_global_changelog_from_saved_total(spark, events):
 def test_drop_redelivered_keeps_one_row_per_position(topic):
     from keyflow.operators.delivery import drop_redelivered
 
-    rows = topic.select("pos", "key", "value").collect()
-    expected = sorted(set(map(tuple, rows)), key=repr)
-    got = sorted(map(tuple, drop_redelivered(topic.select("pos", "key", "value")).collect()), key=repr)
+    records = topic.select("partition_id", "pos", "key", "value")
+    expected = sorted(set(map(tuple, records.collect())), key=repr)
+    got = sorted(map(tuple, drop_redelivered(records).collect()), key=repr)
     assert got == expected
-    assert len({r[0] for r in got}) == len(got)
+    assert len({r[:2] for r in got}) == len(got)
+
+
+def test_equal_positions_of_two_partitions_are_different_records(spark):
+    rows = [(0, 1, "a", "click"), (1, 1, "b", "click"), (1, 1, "b", "click"), (0, 2, "a", "click")]
+    events = spark.createDataFrame(rows, "partition_id int, pos bigint, key string, value string")
+    counts = {(r.scope, r.key): r["count"] for r in ops.exactly_once_counts(events).collect()}
+    assert counts == {("user", "a"): 2, ("user", "b"): 1, ("global", "totalClicks"): 3}
+
+
+def test_resuming_twice_keeps_users_without_clicks(spark):
+    saved = spark.createDataFrame(
+        [("a", "user-clicks-store", 0), ("b", "user-clicks-store", 2), ("totalClicks", "global-clicks-store", 2)],
+        "key string, store string, count bigint",
+    )
+    events = spark.createDataFrame([(1, "b", "click")], "pos bigint, key string, value string")
+    once = state_ops.resume_click_counts(saved, events)
+    twice = state_ops.resume_click_counts(state_ops.saved_counts(once), events)
+    for resumed, b, total in ((once, 3, 3), (twice, 4, 4)):
+        counts = {(r.scope, r.key): r["count"] for r in resumed.collect()}
+        assert counts == {("user", "a"): 0, ("user", "b"): b, ("global", "totalClicks"): total}
+
+
+def test_means_that_are_not_finite_agree_only_with_themselves(spark):
+    nan, inf = float("nan"), float("inf")
+    cases = [(4.0, nan), (4.0, inf), (inf, 2.0), (nan, 2.0), (inf, -inf), (inf, inf), (nan, nan), (4.0, 2.0)]
+    rows = [(f"S{i}", s, 2, a, 4.0, 2, 2.0) for i, (s, a) in enumerate(cases)]
+    saved = spark.createDataFrame(
+        rows,
+        "station string, temp_sum double, temp_count bigint, temp_average double,"
+        " humidity_sum double, humidity_count bigint, humidity_average double",
+    )
+    bad = {r.station for r in state_ops.validate_station_state(saved).collect()}
+    assert bad == {"S0", "S1", "S2", "S3", "S4"}
+
+
+def test_heavy_keys_beyond_the_broadcast_limit_are_still_split(spark):
+    from keyflow.operators.running import running_totals
+
+    rows = [(i, "hot" if i % 3 else f"u{i % 5}") for i in range(60)]
+    events = spark.createDataFrame(rows, "pos bigint, key string")
+    start = spark.createDataFrame([("hot", 10)], "key string, n bigint")
+    running = running_totals(
+        events, ["key"], "pos", count_name="n", bucket_width=8, max_broadcast_keys=0, initial=start
+    )
+    seen = {"hot": 10}
+    for r in sorted(running.collect()):
+        seen[r.key] = seen.get(r.key, 0) + 1
+        assert r.n == seen[r.key]
+    plan = running._jdf.queryExecution().toString()
+    assert "Window [count" in plan and "_order_bucket" in plan

@@ -27,7 +27,10 @@ def python_decode(raw: bytes | None):
     """Straightforward per-record decoder used as the expected answer."""
     if raw is None or len(raw) == 0:
         return ("null", None, None, None)
-    text = raw.decode("utf-8")
+    try:
+        text = raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return ("error", None, None, None)
     if text.strip(" \t\n\r") == "null":
         return ("null", None, None, None)
     try:
@@ -53,13 +56,15 @@ def python_decode(raw: bytes | None):
     except ValueError:
         return ("error", None, None, None)
     station = obj.get("station")
-    return ("ok", None if station is None else str(station), t, h)
+    if station is not None and not isinstance(station, str):
+        return ("error", None, None, None)
+    return ("ok", station, t, h)
 
 
 def _is_decimal(v: str) -> bool:
     import re
 
-    return re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", v) is not None
+    return re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) is not None
 
 
 def _same(a, b):
@@ -70,6 +75,19 @@ def _same(a, b):
 
 # Payloads made up for the test, several deliberately broken.
 EDGE_PAYLOADS = [
+    b'{"station":"S\xff","temperature":1}',
+    b'\xfe\xff',
+    b'{"station":"S1","temperature":1}{"station":"S2"}',
+    b'{"station":"S1"} x',
+    b'{"station":"S1"},{"station":"S2"}',
+    b'{"station":12}',
+    b'{"station":true}',
+    b'{"station":["x"]}',
+    b'{"station":{"a":1}}',
+    b'{"station":"S1","temperature":".5","humidity":"+31.5"}',
+    b'{"station":"S1","temperature":"031"}',
+    b'{"station":"S1","temperature":" 31.5"}',
+    b'{"station":"S1","temperature":"31.5\\n"}',
     None,
     b"",
     b"null",
