@@ -54,14 +54,19 @@ def _target(column: str, shares: Mapping[str, float]) -> Column:
         given = F.when(F.col(column) == value, F.lit(float(share))).otherwise(given)
     part = F.when(given.isNull(), F.pow(own, F.lit(TEMPER)))
     rest = max(0.0, 1 - sum(shares.values()))
-    return F.coalesce(given, rest * part / F.sum(F.col(f"_{column}_part")).over(everything)), part / cells
+    return F.coalesce(given, rest * F.try_divide(part, F.sum(F.col(f"_{column}_part")).over(everything))), part / cells
 
 
 def _with_targets(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
     for column in MARGINALS:
         share, part = _target(column, targets.get(column, {}))
         cells = cells.withColumn(f"_{column}_part", part).withColumn(f"_{column}", share)
-        cells = cells.drop(f"_{column}_part")
+        # Shares of values without documents go to the others.
+        values = F.count("*").over(Window.partitionBy(column))
+        present = F.sum(F.col(f"_{column}") / F.col("_cells")).over(Window.partitionBy(F.lit(0)))
+        cells = cells.withColumn("_cells", values).withColumn("_present", present)
+        cells = cells.withColumn(f"_{column}", F.try_divide(f"_{column}", "_present"))
+        cells = cells.drop(f"_{column}_part", "_cells", "_present")
     return cells
 
 
@@ -75,8 +80,8 @@ def raked_cells(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) ->
             now = F.sum("share").over(Window.partitionBy(column))
             fitted = fitted.withColumn("_now", now)
             errors.append(f"_error_{column}")
-            fitted = fitted.withColumn(errors[-1], F.abs(F.col("_now") / F.col(f"_{column}") - 1))
-            fitted = fitted.withColumn("share", F.col("share") * F.col(f"_{column}") / F.col("_now"))
+            fitted = fitted.withColumn(errors[-1], F.abs(F.try_divide("_now", f"_{column}") - 1))
+            fitted = fitted.withColumn("share", F.coalesce(F.try_divide(F.col("share") * F.col(f"_{column}"), F.col("_now")), F.lit(0.0)))
         fitted = written(fitted.drop("_now"), "mixture")
         worst = fitted.agg(F.max(F.greatest(*errors))).first()[0]
         fitted = fitted.drop(*errors)
@@ -117,7 +122,7 @@ def sample_mixture(
     cells = rows.groupBy(*[F.col(f"_cell_{c}").alias(c) for c in MARGINALS]).agg(F.sum("tokens").alias("tokens"))
     cells = raked_cells(written(cells, "mixture-cells"), targets)
     everything = Window.partitionBy(F.lit(0))
-    wanted = keep_share * F.sum("tokens").over(everything) * F.col("share") / F.sum("share").over(everything)
+    wanted = keep_share * F.sum("tokens").over(everything) * F.try_divide("share", F.sum("share").over(everything))
     rates = written(
         cells.select(*[F.col(c).alias(f"_cell_{c}") for c in MARGINALS], (wanted / F.col("tokens")).alias("_rate")),
         "mixture-rates",

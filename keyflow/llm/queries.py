@@ -31,7 +31,7 @@ CONTEXT_TOKENS = 4096
 #: Rules for hosts and the paths below them.
 PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Shares of tokens by language; other languages, sources and topics are tempered.
-LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+LANGUAGE_SHARES = {"en": 0.54, "de": 0.15, "es": 0.15, "fr": 0.15}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -32,6 +32,8 @@ SAMPLE_ROWS = 4000
 ORDINARY_WINDOWS = 2000
 #: The score at the calibrated threshold, from which on a text counts as toxic.
 TOXIC_SCORE = 0.7
+#: Standard deviations by which a window must be more frequent in toxic texts.
+MARGINS = (4, 2)
 _LEVEL = 9
 _SYMBOLS = np.random.default_rng(7).integers(0, 1 << 32, 1 << 16, dtype=np.uint32)
 #: Letters and digits stay, A-Z in lower case; other ASCII characters part words.
@@ -88,34 +90,47 @@ class ToxicityModel:
         return np.interp(self.text_distances(texts), [0, self.threshold, 1], [0, TOXIC_SCORE, 1])
 
 
-def _clearly_toxic(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> list[bytes]:
-    """Windows in a larger share of toxic texts, chance aside; the clearest last."""
+def _clearly_toxic(
+    toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int, margin: float
+) -> list[bytes]:
+    """Windows in a larger share of toxic texts, even with ``margin`` deviations less; the clearest last."""
     lead = {
-        w: (n - 2 * n**0.5) / n_toxic - 2 * (ordinary[w] + 1) / max(n_ordinary, 1) for w, n in toxic.items()
+        w: (n - margin * n**0.5) / n_toxic - 2 * (ordinary[w] + 1) / max(n_ordinary, 1) for w, n in toxic.items()
     }
     return sorted((w for w, x in lead.items() if x > 0), key=lambda w: (lead[w], w))
 
 
-def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """A model from texts of both classes; even places train, odd ones calibrate."""
-    counts = [Counter(w for t in texts[::2] for w in windows(t)) for texts in (toxic, ordinary)]
-    marks = _clearly_toxic(*counts, len(toxic[::2]) or 1, len(ordinary[::2]))
-    if not marks:
-        return ToxicityModel(b"", b"")
-    common = sorted(counts[1].items(), key=lambda x: (x[1], x[0]))[-ORDINARY_WINDOWS:]
-    usual = [w for w, _ in common if w not in set(marks)]
-    model = ToxicityModel(_symbols(usual)[0] if usual else b" ", _symbols(marks)[0])
-    high, low = (np.sort(model.text_distances(texts[1::2])) for texts in (toxic, ordinary))
-    if not len(high):
-        return model
-    # The threshold with the fewest wrong texts, each class weighing by its size;
-    # among equals the middle of the widest gap.
+def _calibrated(model: ToxicityModel, toxic: list[str], ordinary: list[str]) -> tuple[int, ToxicityModel]:
+    """How many texts are classified wrongly at best, and the model with that threshold.
+
+    Among thresholds that are equally good, the middle of the widest gap is taken.
+    """
+    high, low = (np.sort(model.text_distances(texts)) for texts in (toxic, ordinary))
     cuts = np.unique(np.concatenate([high, low, [0, 1]]))
     middles = (cuts[1:] + cuts[:-1]) / 2
     wrong = np.searchsorted(high, middles) + len(low) - np.searchsorted(low, middles)
     best = np.nonzero(wrong == wrong.min())[0]
     widest = best[np.argmax(np.diff(cuts)[best])]
-    return ToxicityModel(model.ordinary, model.toxic, float(np.clip(middles[widest], 0.05, 0.95)))
+    threshold = float(np.clip(middles[widest], 0.05, 0.95))
+    return int(wrong.min()), ToxicityModel(model.ordinary, model.toxic, threshold)
+
+
+def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
+    """A model from texts of both classes; even places train, odd ones calibrate.
+
+    How clearly a window must be toxic depends on the size of the sample, so a
+    strict and a lenient dictionary are compared on the calibration texts.
+    """
+    counts = [Counter(w for t in texts[::2] for w in windows(t)) for texts in (toxic, ordinary)]
+    common = sorted(counts[1].items(), key=lambda x: (x[1], x[0]))[-ORDINARY_WINDOWS:]
+    found = []
+    for margin in MARGINS:
+        marks = _clearly_toxic(*counts, len(toxic[::2]) or 1, len(ordinary[::2]), margin)
+        if marks:
+            usual = [w for w, _ in common if w not in set(marks)]
+            model = ToxicityModel(_symbols(usual)[0] if usual else b" ", _symbols(marks)[0])
+            found.append(_calibrated(model, toxic[1::2], ordinary[1::2]))
+    return min(found, key=lambda x: x[0], default=(0, ToxicityModel(b"", b"")))[1]
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
