@@ -8,15 +8,20 @@ as UTF-8 text (or kept as bytes for binary payloads).
 
 Offsets order records within a partition only. Records with the same key
 always share a partition, so per-key results (counts, means, per-key
-changelogs) keep their meaning; an order across partitions, as a global
-changelog needs, is then the (ts, partition, offset) order.
+changelogs) keep their meaning. A global changelog needs one order across
+partitions: ``in_topic_order`` numbers the records by time, partition and offset.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.ordering import global_rank
+from keyflow.streaming.sinks import Sink
+
 
 def kafka_envelope(raw: DataFrame, binary_value: bool = False) -> DataFrame:
     """Map Kafka source rows (key, value, partition, offset, timestamp) to the envelope."""
@@ -69,6 +74,16 @@ def stream_kafka_topic(
     return kafka_envelope(raw, binary_value)
 
 
+def in_topic_order(records: DataFrame) -> DataFrame:
+    """``records`` of all partitions with ``pos`` counted through the whole topic, from 0.
+
+    The order is that of ``ts``, then ``partition_id``, then the offset in ``pos``.
+    Drop redelivered copies first, as each row gets a number of its own.
+    """
+    ranked = global_rank(records, [F.col("ts"), F.col("partition_id"), F.col("pos")], "_place")
+    return ranked.withColumn("pos", F.col("_place") - 1).select(*records.columns)
+
+
 def kafka_writer(df: DataFrame, bootstrap_servers: str, topic: str):
     """A stream writer appending ``key, value`` records to a Kafka topic.
 
@@ -83,3 +98,12 @@ def kafka_writer(df: DataFrame, bootstrap_servers: str, topic: str):
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
     )
+
+
+def kafka_sink(bootstrap_servers: str, topics: Mapping[str, str]) -> Sink:
+    """A ``sink`` for the streaming jobs that sends each named output to its topic."""
+
+    def write(records: DataFrame, output: str):
+        return kafka_writer(records, bootstrap_servers, topics[output])
+
+    return write

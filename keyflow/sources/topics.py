@@ -26,6 +26,9 @@ CLICK_SUBMISSIONS = "click_submissions"
 STATION_CHECKPOINT = "station_checkpoint"
 COUNT_CHECKPOINT = "count_checkpoint"
 
+# Size of a micro-batch where no number of files is given; the rest waits for the next.
+BYTES_PER_TRIGGER = 64 << 30
+
 
 def envelope(value_type: T.DataType = T.StringType()) -> T.StructType:
     """The record envelope shared by every topic table."""
@@ -98,6 +101,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     # A glob names the table whether it is one file or a folder of files; the
     # file stream source refuses a plain path to a single file.
     return reader.parquet(os.path.join(tables_dir, "{" + name + ".parquet}"))

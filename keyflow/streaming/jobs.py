@@ -16,6 +16,10 @@ the ``*_job`` functions run a job to completion and return its final output.
 backlog is worked off in steps that each commit their progress and state.
 ``source`` replaces the topic table with any streaming DataFrame carrying
 the same columns, for example ``keyflow.sources.kafka.stream_kafka_topic``.
+``sink`` publishes a job's output as ``key, value`` records instead of writing
+it to a folder, for example ``keyflow.sources.kafka.kafka_sink``; it is called
+with the records and the output's name. Current values are then read from the
+state store (``click_count_state``, ``station_state``).
 The number of shuffle partitions of an aggregate is fixed by its checkpoint:
 choose ``spark.sql.shuffle.partitions`` before the first run.
 """
@@ -25,12 +29,13 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.functions.formatting import count_text, report_line
+from keyflow.functions.formatting import count_text, json_record, report_line
+from keyflow.functions.text import ROUTE_CLEAN, ROUTE_DEAD_LETTER
 from keyflow.operators import payloads as payload_ops
 from keyflow.operators import readings
 from keyflow.operators import text as text_ops
@@ -60,6 +65,7 @@ from keyflow.sources.topics import (
     stream_table,
 )
 from keyflow.streaming.sinks import (
+    Sink,
     changelog_writer,
     latest_state,
     read_output,
@@ -131,6 +137,19 @@ def _topic(spark, tables_dir, name, max_files_per_trigger, source):
     return stream_table(spark, tables_dir, name, max_files_per_trigger)
 
 
+def _updates_writer(
+    updates: DataFrame, out_dir: str, output: str, keys: list[str], value: Column, sink: Sink | None
+):
+    """A writer of an aggregate's updates to the folder ``output``, or with ``sink``
+    as records of the last of ``keys`` and ``value``."""
+    if sink is None:
+        path = os.path.join(out_dir, output)
+        writer = updates.writeStream.foreachBatch(changelog_writer(path, keys))
+    else:
+        writer = sink(updates.select(F.col(keys[-1]).alias("key"), value.alias("value")), output)
+    return writer.outputMode("update")
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; re-raise the first failure."""
     for q in queries:
@@ -148,15 +167,29 @@ def start_text_cleaner(
     processing_time: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
     """Normalize, validate and route messages to ``messages/``, one folder per route.
 
     One pass writes both routes, and the file sink's commit log keeps a
-    replayed micro-batch from landing twice.
+    replayed micro-batch from landing twice. A ``sink`` gets the outputs
+    ``clean`` and ``dead-letter``, each published by a query of its own.
     """
     messages = _topic(spark, tables_dir, TEXT_TOPIC, max_files_per_trigger, source)
     messages = messages.select("pos", "key", "value")
     routed = text_ops.routed_output(text_ops.classify(messages))
+    if sink is not None:
+        outputs = {"clean": ROUTE_CLEAN, "dead-letter": ROUTE_DEAD_LETTER}
+        return [
+            _start(
+                sink(routed.where(F.col("route") == route).select("key", "value"), output),
+                out_dir,
+                f"text-cleaner-{output}",
+                available_now,
+                processing_time,
+            ).start()
+            for output, route in outputs.items()
+        ]
     writer = (
         routed.select("pos", "key", "value", "route")
         .writeStream.format("parquet")
@@ -213,13 +246,15 @@ def start_weather_analyzer(
     max_files_per_trigger: int | None = None,
     dedupe: bool = False,
     source: DataFrame | None = None,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
     """Publish per-station updates to ``station_averages/``, rejects to ``rejected/``.
 
     Stage counts of every micro-batch are reported as observed metrics named
     ``weather_stages`` in the query progress, without touching the data. With
     ``dedupe``, redelivered copies (same partition and ``pos``) are dropped
-    before parsing, at the price of one state entry per record.
+    before parsing, at the price of one state entry per record. A ``sink`` gets
+    the report lines by station as ``station_averages``; rejects stay in their folder.
     """
     lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
     if dedupe:
@@ -238,11 +273,8 @@ def start_weather_analyzer(
     converted = observed.where(hot).select(
         "pos", "station", readings.to_fahrenheit("celsius").alias("temperature_f"), "humidity"
     )
-    averages_path = os.path.join(out_dir, "station_averages")
-    means = (
-        station_updates(converted)
-        .writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(averages_path))
+    means = _updates_writer(
+        station_updates(converted), out_dir, "station_averages", ["station"], F.col("report"), sink
     )
     rejects = (
         classified.where(reject.isNotNull())
@@ -326,14 +358,16 @@ def start_click_counter(
     dedupe: bool = False,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
-    """Publish per-user and global count updates to ``click_counts/``."""
+    """Publish per-user and global count updates to ``click_counts/``.
+
+    A ``sink`` gets both as ``click_counts``, with the count as decimal text.
+    """
     events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
-    path = os.path.join(out_dir, "click_counts")
-    writer = (
-        click_count_updates(events, dedupe)
-        .writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(path))
+    updates = click_count_updates(events, dedupe)
+    writer = _updates_writer(
+        updates, out_dir, "click_counts", ["scope", "key"], F.col("count_text"), sink
     )
     return [_start(writer, out_dir, "click-counts", available_now, processing_time).start()]
 
@@ -440,15 +474,19 @@ def start_click_ingest(
     processing_time: str = CLICK_TRIGGER,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
-    """Turn submitted user ids into click events appended to ``clicks/``."""
+    """Turn submitted user ids into click events appended to ``clicks/``, or sent to ``sink``."""
     submissions = _topic(spark, tables_dir, CLICK_SUBMISSIONS, max_files_per_trigger, source)
-    writer = (
-        ingest_submissions(submissions)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", os.path.join(out_dir, "clicks"))
-    )
+    clicks = ingest_submissions(submissions)
+    if sink is not None:
+        writer = sink(clicks.select("key", "value"), "clicks")
+    else:
+        writer = (
+            clicks.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", os.path.join(out_dir, "clicks"))
+        )
     return [_start(writer, out_dir, "click-ingest", available_now, processing_time).start()]
 
 
@@ -537,19 +575,19 @@ def start_payload_means(
     processing_time: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
     """Fold decoded payloads into ``station_means/``; quarantine bad ones.
 
     Undecodable payloads go to ``quarantine/`` with their ``pos`` and a reason;
-    the job never stops for them.
+    the job never stops for them. A ``sink`` gets the means by station as
+    ``station_means``, each one JSON record.
     """
     payloads = _topic(spark, tables_dir, PAYLOAD_TOPIC, max_files_per_trigger, source)
     decoded = payload_ops.decode_with_errors(payloads)
-    path = os.path.join(out_dir, "station_means")
-    means = (
-        payload_ops.payload_station_means(decoded)
-        .writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(path))
+    record = json_record(*[F.col(name) for name in PAYLOAD_MEANS_OUTPUT.fieldNames()])
+    means = _updates_writer(
+        payload_ops.payload_station_means(decoded), out_dir, "station_means", ["station"], record, sink
     )
     quarantine = (
         payload_ops.quarantine(decoded)

@@ -6,20 +6,41 @@ written by ``foreachBatch`` into its own ``batch_id=N`` folder, overwriting it:
 a batch replayed after a failure rewrites the same folder instead of adding
 duplicates. The current value of each key is then the row from its greatest
 ``batch_id``.
+
+Batches lie in groups of ``BATCHES_PER_SNAPSHOT``. The last batch of a group
+also saves every key's value so far, so current values are read from the newest
+snapshot and the one group after it, however long the job has been running.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COLUMN = "batch_id"
+GROUP_COLUMN = "batch_group"
+# Micro-batches between two snapshots; fixed for the life of an output folder.
+BATCHES_PER_SNAPSHOT = 100
+# Spark skips folders with a leading underscore when it reads the changelog.
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_INDEX = T.StructType(
+    [T.StructField(GROUP_COLUMN, T.LongType()), T.StructField("folder", T.StringType())]
+)
+
+# Makes the stream writer for the ``key, value`` records of a job's named output.
+Sink = Callable[[DataFrame, str], DataStreamWriter]
+
+
+def group_folder(path: str, group: int) -> str:
+    return os.path.join(path, f"{GROUP_COLUMN}={group}")
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -62,19 +83,52 @@ def _write_rows(df: DataFrame, path: str, batch_id: int, rows_per_file: int, row
     df.coalesce(files).write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's updates under ``path``."""
+def changelog_writer(
+    path: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's updates under ``path``.
+
+    ``keys`` are the columns that identify a value. The last batch of each
+    group also writes a snapshot.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        group = batch_id // batches_per_snapshot
+        write_batch(batch, group_folder(path, group), batch_id)
+        if (batch_id + 1) % batches_per_snapshot == 0:
+            write_snapshot(batch.sparkSession, path, batch.schema, keys, group)
 
     return write
 
 
+def write_snapshot(
+    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], group: int
+) -> None:
+    """Save every key's value as of the end of ``group``, then list it in the index.
+
+    Each attempt gets a folder of its own. Readers find a snapshot through the
+    index, so they never see one that is still being written.
+    """
+    folder = f"state-{group}-{uuid.uuid4().hex}"
+    latest_state(spark, path, schema, keys).write.parquet(os.path.join(path, SNAPSHOTS, folder))
+    entry = spark.createDataFrame([(group, folder)], SNAPSHOT_INDEX)
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(path, SNAPSHOTS, "index"))
+
+
+def newest_snapshot(spark: SparkSession, path: str) -> Row | None:
+    """``batch_group`` and ``folder`` of the newest snapshot, if there is one."""
+    index = read_output(spark, os.path.join(path, SNAPSHOTS, "index"), SNAPSHOT_INDEX)
+    return index.orderBy(F.desc(GROUP_COLUMN), "folder").first()
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+
+
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every published update with its ``batch_id``; empty before the first update."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return read_output(spark, path, full)
+    full = _with_batch(schema)
+    return read_output(spark, path, full).select(*full.fieldNames())
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -92,10 +146,16 @@ def latest_state(
 ) -> DataFrame:
     """The latest published row per key: the state as of the last committed batch.
 
-    A key's updates are reduced with ``max_by`` per task before the shuffle,
-    so only one row per key and task moves.
+    Only the newest snapshot and the updates after it are read. A key's updates
+    are reduced with ``max_by`` per task before the shuffle, so only one row per
+    key and task moves.
     """
-    updates = read_changelog(spark, path, schema)
+    newest = newest_snapshot(spark, path)
+    following = 0 if newest is None else newest[GROUP_COLUMN] + 1
+    updates = read_output(spark, group_folder(path, following), _with_batch(schema))
+    if newest is not None:
+        saved = read_output(spark, os.path.join(path, SNAPSHOTS, newest.folder), schema)
+        updates = updates.unionByName(saved.withColumn(BATCH_COLUMN, F.lit(-1).cast("long")))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")

@@ -216,3 +216,59 @@ def test_submission_chain_reruns_without_double_counting(spark, odd_dir, scratch
     expected = {r.key: r.clicks for r in click_ops.submission_click_counts(submissions).collect()}
     assert {k: c for (s, k), c in got.items() if s == "user"} == expected
     assert got[("global", "totalClicks")] == submissions.count()
+
+
+def test_current_values_come_from_the_newest_snapshot(spark, scratch):
+    from keyflow.streaming.sinks import changelog_writer, latest_state, read_changelog
+
+    path = os.path.join(scratch, "counts")
+    write = changelog_writer(path, ["key"], batches_per_snapshot=3)
+    expected = {}
+    for batch in range(8):
+        # Every batch updates one key of four; batch 5, the last of its group, is empty.
+        rows = [] if batch == 5 else [(f"k{batch % 4}", batch)]
+        expected |= dict(rows)
+        updates = spark.createDataFrame(rows, "key string, count long")
+        write(updates, batch)
+        if batch in (2, 5):
+            write(updates, batch)  # replayed after a failure
+        state = latest_state(spark, path, updates.schema, ["key"])
+        assert dict(map(tuple, state.collect())) == expected
+    files = state.inputFiles()
+    assert files and not any("batch_group=0" in f or "batch_group=1" in f for f in files)
+    assert read_changelog(spark, path, updates.schema).count() == 7
+
+
+def test_jobs_publish_records_to_any_sink(spark, odd_dir, scratch):
+    published = {}
+
+    def record(records, output):
+        assert records.columns == ["key", "value"]
+        rows = published.setdefault(output, [])
+        return records.writeStream.foreachBatch(lambda batch, _: rows.extend(map(tuple, batch.collect())))
+
+    starters = (jobs.start_text_cleaner, jobs.start_weather_analyzer, jobs.start_click_counter,
+                jobs.start_click_ingest, jobs.start_payload_means)
+    for i, start in enumerate(starters):
+        jobs.await_all(start(spark, odd_dir, os.path.join(scratch, str(i)), sink=record))
+
+    routed = text_ops.routed_output(text_ops.classify(read_table(spark, odd_dir, TEXT_TOPIC)))
+    for output, route in (("clean", "clean"), ("dead-letter", "dead_letter")):
+        assert sorted(published[output], key=repr) == _rows(routed.where(F.col("route") == route), ["key", "value"])
+    counts = click_ops.click_counts(read_table(spark, odd_dir, CLICK_TOPIC))
+    assert sorted(published["click_counts"]) == sorted((r.key, str(r["count"])) for r in counts.collect())
+    means = readings.station_means(readings.hot_fahrenheit(read_table(spark, odd_dir, WEATHER_TOPIC)))
+    assert sorted(k for k, _ in published["station_averages"]) == sorted(r.station for r in means.collect())
+    assert all(v.startswith(f"{k} : ") for k, v in published["station_averages"])
+    assert len(published["clicks"]) == read_table(spark, odd_dir, "click_submissions").count()
+    assert published["station_means"]
+
+
+def test_records_of_several_partitions_get_one_order(spark):
+    from keyflow.sources.kafka import in_topic_order
+
+    records = spark.sql(
+        "select * from values (0L, 1, timestamp'2024-01-01 00:00:02', 'c'), (0L, 0, timestamp'2024-01-01 00:00:01', 'a'),"
+        " (1L, 0, timestamp'2024-01-01 00:00:02', 'b') as t(pos, partition_id, ts, key)"
+    )
+    assert {r.key: r.pos for r in in_topic_order(records).collect()} == {"a": 0, "b": 1, "c": 2}
