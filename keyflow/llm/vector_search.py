@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 #: Vectors of one tree, entries of one page, and queries that travel with a task.
 BLOCK_ROWS = 1 << 14
-PAGE_ENTRIES = 64
+PAGE_ENTRIES = 256
 QUERY_ROWS = 1 << 13
 _NO_ID = np.iinfo(np.int64).max
 
