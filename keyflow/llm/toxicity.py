@@ -80,10 +80,13 @@ class ToxicityModel:
 
     def text_distances(self, texts: Iterable[str | None]) -> np.ndarray:
         """Each text's strongest window; 0 for a text without words."""
-        own = [windows(t) for t in texts]
-        found = list(set().union(*own))
-        distance = dict(zip(found, self.distances(found).tolist()))
-        return np.array([max((distance[w] for w in ws), default=0.0) for ws in own], np.float64)
+        places: dict[bytes, int] = {}
+        own = []  # as places, since a batch's windows are mostly the same few words
+        for text in texts:
+            found = windows(text)
+            own.append(np.fromiter((places.setdefault(w, len(places)) for w in found), np.int32, len(found)))
+        distance = self.distances(list(places))
+        return np.array([distance[ws].max(initial=0.0) for ws in own], np.float64)
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """From 0 to 1, with ``TOXIC_SCORE`` at the threshold."""
