@@ -13,12 +13,15 @@ means cover hot readings only, humidity included.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.formatting import json_record, report_line
 from keyflow.functions.numbers import parse_jvm_double
 from keyflow.functions.text import strip_controls
+from keyflow.functions.times import HOUR_SECONDS, slice_start
 from keyflow.operators.projection import project_once
 from keyflow.operators.running import DEFAULT_BUCKET_WIDTH, running_totals
 
@@ -41,8 +44,8 @@ STATE_COLUMNS = (
 )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Classify every line: ``pos, key, value, station, celsius, humidity, reject``.
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ("pos", "key", "value")) -> DataFrame:
+    """Classify every line: the columns ``keep`` and ``station, celsius, humidity, reject``.
 
     ``reject`` is null for a parsed line, else the first fault class among
     ``empty``, ``field_count`` and ``bad_number``; a rejected line has null
@@ -51,17 +54,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     fields = F.split(F.rtrim(value, F.lit(",")), ",", -1)
     staged = lines.select(
-        "pos",
-        "key",
-        "value",
+        *keep,
         (value.isNull() | (strip_controls(value) == F.lit(""))).alias("_empty"),
         fields.alias("_fields"),
     )
     three = F.size("_fields") == 3
     parsed = staged.select(
-        "pos",
-        "key",
-        "value",
+        *keep,
         "_empty",
         three.alias("_three"),
         F.when(three, strip_controls(F.get("_fields", 0))).alias("_station"),
@@ -76,7 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ok = reject.isNull()
     return project_once(
         parsed,
-        ["pos", "key", "value"],
+        keep,
         {
             "station": F.when(ok, F.col("_station")),
             "celsius": F.when(ok, F.col("_celsius")),
@@ -304,3 +303,35 @@ def state_json(means: DataFrame) -> DataFrame:
             F.col("humidity_average").alias("humidityAverage"),
         ).alias("payload"),
     )
+
+
+def hourly_readings(lines: DataFrame) -> DataFrame:
+    """Hot readings per ``station, hour``: their count and Fahrenheit and humidity sums.
+
+    The aggregate also runs on a stream.
+    """
+    hot = parse_lines(lines, keep=["ts"]).where(F.col("reject").isNull() & is_hot("celsius"))
+    return hot.groupBy("station", slice_start(F.col("ts"), HOUR_SECONDS).alias("hour")).agg(
+        F.count(F.lit(1)).alias("hot_count"),
+        F.sum(to_fahrenheit("celsius")).alias("temp_sum"),
+        F.sum("humidity").alias("humidity_sum"),
+    )
+
+
+def moving_means(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """``station, window_end, hot_count, temp_average, humidity_average`` every full hour.
+
+    A window holds the ``hours`` hours before its end. Sums are added up anew for
+    each window, so a NaN or infinite reading leaves with its hour.
+    """
+    ends = F.transform(
+        F.sequence(F.lit(1), F.lit(hours)),
+        lambda n: F.timestamp_micros(F.unix_micros("hour") + n * F.lit(HOUR_SECONDS * 1_000_000)),
+    )
+    windows = hourly.withColumn("window_end", F.explode(ends)).groupBy("station", "window_end")
+    count = F.sum("hot_count")
+    return windows.agg(
+        count.alias("hot_count"),
+        (F.sum("temp_sum") / count).alias("temp_average"),
+        (F.sum("humidity_sum") / count).alias("humidity_average"),
+    )

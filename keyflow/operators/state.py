@@ -25,6 +25,7 @@ from keyflow.operators.clicks import (
     counts_globally,
 )
 from keyflow.operators.ordering import global_rank
+from keyflow.operators.projection import project_once
 from keyflow.operators.readings import STATE_COLUMNS
 from keyflow.session import ensure_checkpoint_dir
 
@@ -259,6 +260,68 @@ def validate_station_state(saved: DataFrame, tolerance: float = MEAN_TOLERANCE)
     return saved.select("station", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+def repair_station_state(saved: DataFrame, tolerance: float = MEAN_TOLERANCE) -> DataFrame:
+    """Saved state rebuilt from its sums and counts, with ``status`` and ``changed``.
+
+    Of two different counts, the one that explains more of the saved means holds
+    for both; a mean that the count does not explain becomes sum / count. Sums
+    stay. A station whose counts cannot be decided, or are below 1, is
+    ``unresolved`` and keeps all values; others are ``repaired`` or ``ok``.
+    ``changed`` names the changed columns, joined by commas.
+    """
+    measures = ("temp", "humidity")
+
+    def fits(measure: str, count: Column) -> Column:
+        mean = F.try_divide(F.col(f"{measure}_sum"), count)
+        close = _close(F.col(f"{measure}_average"), mean, tolerance)
+        return F.coalesce((count >= 1) & close, F.lit(False))
+
+    explained = [
+        sum(fits(m, F.col(f"{counted}_count")).cast("int") for m in measures) for counted in measures
+    ]
+    count = (
+        F.when(F.col("temp_count") == F.col("humidity_count"), F.col("temp_count"))
+        .when(explained[0] > explained[1], F.col("temp_count"))
+        .when(explained[0] < explained[1], F.col("humidity_count"))
+    )
+    decided = project_once(saved, STATE_COLUMNS, {"_count": F.when(count >= 1, count)})
+    resolved = F.col("_count").isNotNull()
+    rebuilt, changes = {}, []
+    for m in measures:
+        new_count = resolved & (F.col(f"{m}_count") != F.col("_count"))
+        new_mean = resolved & ~fits(m, F.col("_count"))
+        mean = F.try_divide(F.col(f"{m}_sum"), F.col("_count"))
+        rebuilt[f"{m}_count"] = F.coalesce("_count", f"{m}_count")
+        rebuilt[f"{m}_average"] = F.when(new_mean, mean).otherwise(F.col(f"{m}_average"))
+        changes += [F.when(new_count, F.lit(f"{m}_count")), F.when(new_mean, F.lit(f"{m}_average"))]
+    changed = F.concat_ws(",", *changes)
+    status = F.when(~resolved, "unresolved").when(changed != "", "repaired").otherwise("ok")
+    repaired = project_once(
+        decided, ["station", "temp_sum", "humidity_sum"], rebuilt | {"status": status, "changed": changed}
+    )
+    return repaired.select(*STATE_COLUMNS, "status", "changed")
+
+
+def station_state_changes(saved: DataFrame, repaired: DataFrame) -> DataFrame:
+    """``station, column, old, new`` for each value that ``repaired`` changed."""
+    old = F.create_map(*[x for c in STATE_COLUMNS[1:] for x in (F.lit(c), F.col(c).cast("double"))])
+    changed = repaired.where(F.col("changed") != "").select(
+        "station", F.explode(F.split("changed", ",")).alias("column"), old.alias("new")
+    )
+    return changed.join(saved.select("station", old.alias("old")), "station").select(
+        "station", "column", F.col("old")[F.col("column")].alias("old"), F.col("new")[F.col("column")].alias("new")
+    )
+
+
+def resumable_station_state(repaired: DataFrame) -> DataFrame:
+    """The repaired state in the state schema, or an error while a station is unresolved."""
+    unresolved = repaired.where(F.col("status") == "unresolved").select("station").limit(5).collect()
+    if unresolved:
+        listed = ", ".join(repr(r.station) for r in unresolved)
+        raise InconsistentStateError(f"Refusing to resume: the counts of {listed} cannot be decided")
+    return repaired.select(*STATE_COLUMNS)
+
+
 class InconsistentStateError(ValueError):
     """Saved state failed validation; resuming from it would spread the damage."""
 

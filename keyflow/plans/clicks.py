@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators import activity
 from keyflow.operators import clicks as ops
 from keyflow.operators import state as state_ops
 from keyflow.sources.topics import (
@@ -34,6 +35,12 @@ def clicks_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.clicks_total(_events(spark, tables_dir))
 
 
+def click_activity_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, active users and first-time users per hour."""
+    events = read_table(spark, tables_dir, CLICK_TOPIC).select("ts", "key", "value")
+    return activity.hourly_activity(events, _saved(spark, tables_dir))
+
+
 def click_counts_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user and global counts as one keyed table, counts as text."""
     return ops.click_counts_text(ops.click_counts(_events(spark, tables_dir)))
@@ -258,3 +265,30 @@ SELECT CAST(row_number() OVER (ORDER BY icu_sort_key(key, 'und'), key) AS INTEGE
        (SELECT count(*) FROM users) AS active_users
 FROM users
 """
+
+HOURLY_ACTIVITY_SQL = """
+WITH clicks AS (
+  SELECT date_trunc('hour', CAST(ts AS TIMESTAMP)) AS hour, nullif(key, 'totalClicks') AS user
+  FROM click_events WHERE value IS NOT NULL
+), firsts AS (
+  SELECT user, min(hour) AS hour FROM clicks
+  WHERE user NOT IN (SELECT key FROM count_checkpoint WHERE store = 'user-clicks-store' AND key IS NOT NULL)
+  GROUP BY user
+)
+SELECT hour, count(*) AS clicks, count(DISTINCT user) AS active_users,
+       (SELECT count(*) FROM firsts WHERE firsts.hour = clicks.hour) AS new_users
+FROM clicks GROUP BY hour
+"""
+CLICK_SESSIONS_SQL = """
+WITH clicks AS (
+  SELECT key, CAST(ts AS TIMESTAMP) AS ts FROM click_events WHERE key IS NOT NULL AND value IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY key ORDER BY ts) <= INTERVAL 30 MINUTE, false) AS goes_on
+  FROM clicks
+), numbered AS (
+  SELECT *, count_if(NOT goes_on) OVER (PARTITION BY key ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT key, min(ts) AS session_start, max(ts) AS session_end, count(*) AS clicks
+FROM numbered GROUP BY key, session
+"""

@@ -108,6 +108,11 @@ def station_checkpoint_validation(spark: SparkSession, tables_dir: str) -> DataF
     return state_ops.validate_station_state(read_table(spark, tables_dir, STATION_CHECKPOINT))
 
 
+def station_checkpoint_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved station state rebuilt from its sums and counts, with what changed."""
+    return state_ops.repair_station_state(read_table(spark, tables_dir, STATION_CHECKPOINT))
+
+
 def reading_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON payloads decoded into typed records with a status."""
     return payload_ops.decode(read_table(spark, tables_dir, PAYLOAD_TOPIC))
@@ -407,3 +412,52 @@ RESUMED_STATION_REPORT_LINES_SQL = (
     + RESUMED_STATION_STATE_SQL
     + ")"
 )
+
+MOVING_MEANS_SQL = PARSED_LINES_SQL.replace(
+    "FROM weather_lines",
+    "FROM (SELECT * REPLACE (epoch_us(ts) // 3600000000 AS pos) FROM weather_lines)",
+) + """
+SELECT station, make_timestamp((pos + n) * 3600000000) AS window_end, count(*) AS hot_count,
+       sum(temperature_f) / count(*) AS temp_average, sum(humidity) / count(*) AS humidity_average
+FROM hot, range(1, 25) AS hours(n) GROUP BY station, pos + n
+"""
+
+
+def _fits_sql(measure: str, count: str) -> str:
+    saved, mean = f"{measure}_average", f"({measure}_sum / nullif({count}, 0))"
+    return f"""coalesce({count} >= 1 AND ((isnan({saved}) AND isnan({mean})) OR {saved} = {mean}
+      OR (isfinite({saved}) AND isfinite({mean})
+          AND abs({saved} - {mean}) <= 1e-9 * greatest(abs({saved}), abs({mean})))), false)"""
+
+
+REPAIRED_STATIONS_SQL = f"""
+WITH explained AS (
+  SELECT *,
+    {_fits_sql('temp', 'temp_count')}::INT + {_fits_sql('humidity', 'temp_count')}::INT AS by_temp,
+    {_fits_sql('temp', 'humidity_count')}::INT + {_fits_sql('humidity', 'humidity_count')}::INT AS by_humidity
+  FROM station_checkpoint
+), decided AS (
+  SELECT *, CASE WHEN temp_count = humidity_count AND temp_count >= 1 THEN temp_count
+                 WHEN temp_count = humidity_count THEN NULL
+                 WHEN by_temp > by_humidity THEN temp_count
+                 WHEN by_temp < by_humidity THEN humidity_count END AS n
+  FROM explained
+), checked AS (
+  SELECT *, n IS NOT NULL AND NOT {_fits_sql('temp', 'n')} AS new_temp,
+            n IS NOT NULL AND NOT {_fits_sql('humidity', 'n')} AS new_humidity
+  FROM decided
+), named AS (
+  SELECT *, concat_ws(',', CASE WHEN temp_count <> n THEN 'temp_count' END,
+                           CASE WHEN new_temp THEN 'temp_average' END,
+                           CASE WHEN humidity_count <> n THEN 'humidity_count' END,
+                           CASE WHEN new_humidity THEN 'humidity_average' END) AS changed
+  FROM checked
+)
+SELECT station, temp_sum, coalesce(n, temp_count) AS temp_count,
+       CASE WHEN new_temp THEN temp_sum / n ELSE temp_average END AS temp_average,
+       humidity_sum, coalesce(n, humidity_count) AS humidity_count,
+       CASE WHEN new_humidity THEN humidity_sum / n ELSE humidity_average END AS humidity_average,
+       CASE WHEN n IS NULL THEN 'unresolved' WHEN changed <> '' THEN 'repaired' ELSE 'ok' END AS status,
+       changed
+FROM named
+"""

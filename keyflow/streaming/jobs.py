@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.functions.formatting import count_text, json_record, report_line
 from keyflow.functions.text import ROUTE_CLEAN, ROUTE_DEAD_LETTER
 from keyflow.operators import payloads as payload_ops
-from keyflow.operators import readings
+from keyflow.operators import activity, readings
 from keyflow.operators import text as text_ops
 from keyflow.operators.clicks import SCOPE_GLOBAL, SCOPE_USER, ingest_submissions
 from keyflow.operators.delivery import PLACE
@@ -103,6 +103,24 @@ CLICK_COUNT_OUTPUT = T.StructType(
         T.StructField("count_text", T.StringType()),
     ]
 )
+SESSION_SLICES_OUTPUT = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("slice", T.TimestampType()),
+        T.StructField("first", T.TimestampType()),
+        T.StructField("last", T.TimestampType()),
+        T.StructField("clicks", T.LongType()),
+    ]
+)
+HOURLY_READINGS_OUTPUT = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("hot_count", T.LongType()),
+        T.StructField("temp_sum", T.DoubleType()),
+        T.StructField("humidity_sum", T.DoubleType()),
+    ]
+)
 PAYLOAD_MEANS_OUTPUT = T.StructType(
     [
         T.StructField("station", T.StringType()),
@@ -614,6 +632,80 @@ def payload_station_means_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return payload_means_output(spark, out_dir)
 
 
+# Sessions and moving means --------------------------------------------------------
+#
+# Late records count however late they come, so no watermark drops them. The
+# streams keep one small aggregate per key and slice of time; sessions and
+# overlapping windows are put together from those when read.
+
+
+def start_click_sessions(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    available_now: bool = True,
+    processing_time: str = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> list[StreamingQuery]:
+    """Publish each user's clicks per half-hour slice to ``session_slices/``."""
+    events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
+    path = os.path.join(out_dir, "session_slices")
+    writer = (
+        activity.session_slices(events)
+        .writeStream.foreachBatch(changelog_writer(path, ["key", "slice"]))
+        .outputMode("update")
+    )
+    return [_start(writer, out_dir, "click-sessions", available_now, processing_time).start()]
+
+
+def click_sessions_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``key, session_start, session_end, clicks``: the sessions as of the last batch."""
+    path = os.path.join(out_dir, "session_slices")
+    return activity.sessions(latest_state(spark, path, SESSION_SLICES_OUTPUT, ["key", "slice"]))
+
+
+def click_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the session counter over the whole click topic and return all sessions."""
+    out_dir = run_folder(spark, "click-sessions")
+    await_all(start_click_sessions(spark, tables_dir, out_dir))
+    return click_sessions_output(spark, out_dir)
+
+
+def start_moving_means(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    available_now: bool = True,
+    processing_time: str = DEFAULT_TRIGGER,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
+) -> list[StreamingQuery]:
+    """Publish each station's hot readings per hour to ``hourly_readings/``."""
+    lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
+    path = os.path.join(out_dir, "hourly_readings")
+    writer = (
+        readings.hourly_readings(lines)
+        .writeStream.foreachBatch(changelog_writer(path, ["station", "hour"]))
+        .outputMode("update")
+    )
+    return [_start(writer, out_dir, "moving-means", available_now, processing_time).start()]
+
+
+def moving_means_output(spark: SparkSession, out_dir: str, hours: int = 24) -> DataFrame:
+    """Each station's means over the last ``hours`` hours, for every full hour."""
+    path = os.path.join(out_dir, "hourly_readings")
+    hourly = latest_state(spark, path, HOURLY_READINGS_OUTPUT, ["station", "hour"])
+    return readings.moving_means(hourly, hours)
+
+
+def station_moving_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the moving means over the whole weather topic and return every window."""
+    out_dir = run_folder(spark, "moving-means")
+    await_all(start_moving_means(spark, tables_dir, out_dir))
+    return moving_means_output(spark, out_dir)
+
+
 # Reference SQL (DuckDB dialect) for the final output of each job, over the
 # topic tables registered as views; used to test the jobs end to end.
 TEXT_CLEANER_OUTPUT_SQL = text_plans.CLASSIFIED_MESSAGES_SQL + """

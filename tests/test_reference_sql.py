@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from keyflow.plans import clicks, text, weather
+from keyflow.plans import clicks, text, topics, weather
 from keyflow.streaming import jobs
 from tests.reference import diff_rows, duckdb_rows
 
@@ -87,6 +87,11 @@ CASES = [
     (jobs.click_state_resume_job, clicks.RESUMED_CLICK_COUNTS_SQL, ()),
     (jobs.weather_state_resume_job, weather.RESUMED_STATION_STATE_SQL, (1, 3, 4, 6)),
     (jobs.topic_landing, jobs.LANDED_CLICK_EVENTS_SQL, ()),
+    (jobs.click_sessions_job, clicks.CLICK_SESSIONS_SQL, ()),
+    (jobs.station_moving_means_job, weather.MOVING_MEANS_SQL, (3, 4)),
+    (clicks.click_activity_hourly, clicks.HOURLY_ACTIVITY_SQL, ()),
+    (topics.topic_delivery_report, topics.DELIVERY_REPORT_SQL, ()),
+    (weather.station_checkpoint_repair, weather.REPAIRED_STATIONS_SQL, (1, 3, 4, 6)),
 ]
 
 
