@@ -16,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from keyflow.plans import clicks, text, weather
+from keyflow.plans import clicks, text, topics, weather
 from keyflow.session import build_session
 from keyflow.streaming import jobs
 
@@ -27,6 +27,8 @@ JOBS = {
     "click_ingest": jobs.start_click_ingest,
     "topic_landing": jobs.start_topic_landing,
     "payload_means": jobs.start_payload_means,
+    "click_sessions": jobs.start_click_sessions,
+    "moving_means": jobs.start_moving_means,
 }
 
 
