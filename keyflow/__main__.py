@@ -35,7 +35,7 @@ JOBS = {
 def batch_queries() -> dict:
     """Every named batch query: public functions of (spark, tables_dir) in the plans."""
     found = {}
-    for module in (text, weather, clicks):
+    for module in (text, topics, weather, clicks):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
