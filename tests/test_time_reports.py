@@ -101,3 +101,12 @@ def test_torn_snapshots_are_repaired_or_refused(spark):
     resumable = state.resumable_station_state(repaired.where(F.col("status") != "unresolved"))
     assert state.validate_station_state(resumable).count() == 0
     assert state.repair_station_state(resumable).where("changed <> ''").count() == 0
+
+
+def test_saved_users_and_the_reserved_key_are_not_new(spark):
+    rows = [("a", 0), ("a", 70), ("old", 5), ("totalClicks", 6), (None, 7), ("b", 80), ("", 81)]
+    saved = spark.createDataFrame(
+        [("old", "user-clicks-store", 0), ("b", "global-clicks-store", 4)], "key string, store string, count long"
+    )
+    hours = activity.hourly_activity(clicks(spark, rows), saved).orderBy("hour").collect()
+    assert [tuple(r)[1:] for r in hours] == [(4, 2, 1), (3, 3, 2)]
