@@ -4,8 +4,8 @@ Markup is stripped so that every block element becomes one line. Menus, forms,
 adverts, notices, comments and the like count as lines without text, and link
 text does not count. Over a sliding window of lines, the summed text lengths
 surge where the article begins and dive where it ends; the lines between are
-the main text. A page that marks its article itself (``<article>``, ``<main>``)
-has its surge at that element's first line and its dive after the last.
+the main text. Lines in an ``<article>`` or ``<main>`` get a small bonus, too
+small to make a surge without text, so a long text elsewhere is found as well.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 #: A line at the edge of a surge belongs to it if it is a heading or this long.
 EDGE_CHARS = 25
+#: What a line in an article element weighs besides its text.
+ARTICLE_BONUS = 25
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -129,10 +131,7 @@ def main_text(page: str | None) -> str:
     Character references are decoded, and white space within a block is one space.
     """
     found = lines(page or "")
-    if any(line.article for line in found):
-        weights = [SURGE_CHARS if line.article else 0 for line in found]
-    else:
-        weights = [line.weight for line in found]
+    weights = [line.weight + ARTICLE_BONUS * line.article for line in found]
     sums = [sum(weights[i : i + WINDOW_LINES]) for i in range(len(weights))]
     surge = min(SURGE_CHARS, max(sums, default=0))
     edge = [

@@ -32,6 +32,14 @@ def test_main_text_is_the_article(page):
     assert extraction.main_text(page) == EXPECTED
 
 
+def test_a_teaser_article_does_not_hide_the_text():
+    teaser = "<article><h2><a href='/x'>Also new</a></h2><p>A short teaser.</p></article>"
+    for page in (f"{teaser}<div>{ARTICLE}</div>", f"<div>{ARTICLE}</div>{teaser}"):
+        assert EXPECTED in extraction.main_text(page)
+    links = "<li><a href='/y'>Some other page</a>" * 4
+    assert extraction.main_text(f"{teaser}<ul>{links}</ul><div>{ARTICLE}</div>") == EXPECTED
+
+
 def test_pages_without_an_article(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>",), ("<nav>Home</nav>",), ("<article>x</article>",)], "html string")
     found = [r[0] for r in pages.select(extraction.extract_main_text("html")).collect()]
