@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,6 +26,9 @@ SURGE_CHARS = 80
 EDGE_CHARS = 25
 #: What a line in an article element weighs besides its text.
 ARTICLE_BONUS = 25
+#: A block named like an aside is none if it has half of the page's text and this many
+#: characters; with all of the text, those of a surge are enough.
+LONG_CHARS = 400
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -33,7 +37,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_MARK = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure"
@@ -45,7 +49,7 @@ _ARTICLE = frozenset(("article", "main"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that never hold main text; a header within the article may.
 _ASIDE = frozenset("head nav footer aside form button select menu dialog svg object".split())
-#: Names in class, id or role that mark such an element.
+#: Names in class, id or role that mark such an element, alone or joined (``cookie-banner``).
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie"
     " cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup"
@@ -64,21 +68,46 @@ class _Open(NamedTuple):
     tag: str
     aside: bool
     article: bool
+    #: Where the innermost element named like an aside starts; -1 outside of any.
+    named: int
 
 
-def _is_aside(tag: str, attributes: str, article: bool) -> bool:
-    if tag in _ASIDE or (tag == "header" and not article):
-        return True
+def _is_aside(tag: str, article: bool) -> bool:
+    return tag in _ASIDE or (tag == "header" and not article)
+
+
+def _is_named_aside(tag: str, attributes: str) -> bool:
     if tag in ("body", "html", "article", "main") or not attributes:
         return False
-    return any(
-        not _ASIDE_NAMES.isdisjoint(_NAME.findall(value.lower())) for value in _MARK.findall(attributes)
-    )
+    names = (_NAME.findall(name) for value in _MARK.findall(attributes) for name in value.lower().split())
+    return any(parts and _ASIDE_NAMES.issuperset(parts) for parts in names)
 
 
 def lines(page: str) -> list[_Line]:
-    """The page's blocks with text, without those that never hold main text."""
+    """The page's blocks with text, without those that never hold main text.
+
+    Elements named like an aside are left out, unless most of the page is in them.
+    """
+    out, outer, chars = _lines(page, frozenset())
+    total = sum(chars.values())
+    for start in sorted(outer, reverse=True):
+        chars[outer[start]] += chars[start]
+    wrappers = frozenset(
+        start
+        for start in outer
+        if 2 * chars[start] >= total and chars[start] >= (SURGE_CHARS if chars[start] == total else LONG_CHARS)
+    )
+    return _lines(page, wrappers)[0] if wrappers else out
+
+
+def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[_Line], dict[int, int], Counter[int]]:
+    """The lines; for elements named like an aside, the one around each; and the unlinked characters in each.
+
+    Elements are known by where they start. Those in ``wrappers`` count as any other.
+    """
     out: list[_Line] = []
+    outer: dict[int, int] = {}
+    chars: Counter[int] = Counter()
     stack: list[_Open] = []
     parts: list[str] = []
     linked = 0
@@ -93,13 +122,22 @@ def lines(page: str) -> list[_Line]:
         parts.clear()
         linked, heading = 0, False
 
+    def add_text(text: str) -> None:
+        nonlocal linked
+        top = stack[-1] if stack else _Open("", False, False, -1)
+        if top.aside:
+            return
+        in_link = any(o.tag == "a" for o in stack[-3:])
+        if not in_link:
+            chars[top.named] += len(text.strip())
+        if top.named < 0:
+            parts.append(text)
+            linked += len(text) * in_link
+
     at = 0
     for token in _TOKEN.finditer(page):
-        if token.start() > at and not (stack and stack[-1].aside):
-            text = page[at : token.start()]
-            parts.append(text)
-            if stack and any(o.tag == "a" for o in stack[-3:]):
-                linked += len(text)
+        if token.start() > at:
+            add_text(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if tag == "br":
@@ -115,14 +153,17 @@ def lines(page: str) -> list[_Line]:
         elif tag != "hr" and not token["attributes"].endswith("/"):
             if tag in ("p", "li") and stack and stack[-1].tag == tag:
                 stack.pop()
-            top = stack[-1] if stack else _Open("", False, False)
-            article = top.article or tag in _ARTICLE
-            stack.append(_Open(tag, top.aside or _is_aside(tag, token["attributes"], top.article), article))
+            top = stack[-1] if stack else _Open("", False, False, -1)
+            named = top.named
+            if token.start() not in wrappers and _is_named_aside(tag, token["attributes"]):
+                named = token.start()
+                outer[named] = top.named
+            aside = top.aside or _is_aside(tag, top.article)
+            stack.append(_Open(tag, aside, top.article or tag in _ARTICLE, named))
             heading = heading or tag in _HEADINGS
-    if not (stack and stack[-1].aside):
-        parts.append(page[at:])
+    add_text(page[at:])
     close_line()
-    return out
+    return out, outer, chars
 
 
 def main_text(page: str | None) -> str:

@@ -40,6 +40,15 @@ def test_a_teaser_article_does_not_hide_the_text():
     assert extraction.main_text(f"{teaser}<ul>{links}</ul><div>{ARTICLE}</div>") == EXPECTED
 
 
+@pytest.mark.parametrize("names", ["content with-sidebar", "post share-enabled", "widget", "page sidebar"])
+def test_a_wrapper_named_like_an_aside_keeps_its_text(names):
+    comments = f"<div class='comments'><p class='comment'>{prose(4, 30)}</p></div>"
+    for inner in (ARTICLE, f"<article>{ARTICLE}</article>"):
+        page = f"<div class='cookie-banner'>We use cookies.</div><div class='{names}'>{inner}{comments}</div>"
+        assert extraction.main_text(page) == EXPECTED
+        assert extraction.main_text(f"<article><div class='{names}'>{inner}</div></article>") == EXPECTED
+
+
 def test_pages_without_an_article(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>",), ("<nav>Home</nav>",), ("<article>x</article>",)], "html string")
     found = [r[0] for r in pages.select(extraction.extract_main_text("html")).collect()]
