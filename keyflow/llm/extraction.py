@@ -3,8 +3,9 @@
 Markup is stripped so that every block element becomes one line. Menus, forms,
 adverts, notices, comments and the like count as lines without text, and link
 text does not count. Over a sliding window of lines, the summed text lengths
-surge where the article begins and dive where it ends; the lines between are
-the main text. Lines in an ``<article>`` or ``<main>`` get a small bonus, too
+surge where the article begins and dive where it ends; all lines between are
+the main text, links and short ones too. If links alone made the dive and the
+element around the text goes on with words, so does the main text. Lines in an ``<article>`` or ``<main>`` get a small bonus, too
 small to make a surge without text, so a long text elsewhere is found as well.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 #: Lines in the sliding window, and the characters in it that make a surge.
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-#: A line at the edge of a surge belongs to it if it is a heading or this long.
+#: Beside an article element, lines outside of it need a heading before or this length.
 EDGE_CHARS = 25
 #: What a line in an article element weighs besides its text.
 ARTICLE_BONUS = 25
@@ -38,6 +39,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _MARK = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_WORD = re.compile(r"[^\W_]")
 _NAME = re.compile(r"[a-z]+")
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure"
@@ -47,6 +49,8 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Blocks that are parts of a text; others are too if they hold a single line.
+_PARAGRAPHS = _HEADINGS | frozenset("blockquote dd dt figcaption figure li p pre".split())
 #: Elements that never hold main text; a header within the article may.
 _ASIDE = frozenset("head nav footer aside form button select menu dialog svg object".split())
 #: Names in class, id or role that mark such an element, alone or joined (``cookie-banner``).
@@ -62,6 +66,10 @@ class _Line(NamedTuple):
     weight: int
     heading: bool
     article: bool
+    #: Whether it has letters or digits outside of links.
+    words: bool
+    #: Where the element around it and its sibling paragraphs starts.
+    holder: int
 
 
 class _Open(NamedTuple):
@@ -70,6 +78,12 @@ class _Open(NamedTuple):
     article: bool
     #: Where the innermost element named like an aside starts; -1 outside of any.
     named: int
+    #: Where the innermost block that can hold paragraphs starts, and the one around it.
+    holder: int
+    outer_holder: int
+
+
+_ROOT = _Open("", False, False, -1, -1, -1)
 
 
 def _is_aside(tag: str, article: bool) -> bool:
@@ -111,20 +125,22 @@ def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[_Line], dict[int,
     stack: list[_Open] = []
     parts: list[str] = []
     linked = 0
-    heading = False
+    heading = words = False
+    single = False  # whether the innermost block has had no other block in it
 
-    def close_line() -> None:
-        nonlocal linked, heading
+    def close_line(whole_block: bool = False) -> None:
+        nonlocal linked, heading, words
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            article = bool(stack) and stack[-1].article
-            out.append(_Line(text, max(0, len(text) - 2 * linked), heading, article))
+            top = stack[-1] if stack else _ROOT
+            holder = top.outer_holder if whole_block else top.holder
+            out.append(_Line(text, max(0, len(text) - 2 * linked), heading, top.article, words, holder))
         parts.clear()
-        linked, heading = 0, False
+        linked, heading, words = 0, False, False
 
     def add_text(text: str) -> None:
-        nonlocal linked
-        top = stack[-1] if stack else _Open("", False, False, -1)
+        nonlocal linked, words
+        top = stack[-1] if stack else _ROOT
         if top.aside:
             return
         in_link = any(o.tag == "a" for o in stack[-3:])
@@ -133,6 +149,7 @@ def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[_Line], dict[int,
         if top.named < 0:
             parts.append(text)
             linked += len(text) * in_link
+            words = words or (not in_link and _WORD.search(html.unescape(text)) is not None)
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -145,7 +162,8 @@ def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[_Line], dict[int,
         if not tag or (tag in _EMPTY and tag != "hr"):
             continue
         if tag in _BLOCKS:
-            close_line()
+            close_line(single and bool(token["end"]))
+            single = not token["end"] and tag not in _PARAGRAPHS
         if token["end"]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
@@ -153,13 +171,16 @@ def _lines(page: str, wrappers: frozenset[int]) -> tuple[list[_Line], dict[int,
         elif tag != "hr" and not token["attributes"].endswith("/"):
             if tag in ("p", "li") and stack and stack[-1].tag == tag:
                 stack.pop()
-            top = stack[-1] if stack else _Open("", False, False, -1)
+            top = stack[-1] if stack else _ROOT
             named = top.named
             if token.start() not in wrappers and _is_named_aside(tag, token["attributes"]):
                 named = token.start()
                 outer[named] = top.named
             aside = top.aside or _is_aside(tag, top.article)
-            stack.append(_Open(tag, aside, top.article or tag in _ARTICLE, named))
+            holders = top.holder, top.outer_holder
+            if tag in _BLOCKS and tag not in _PARAGRAPHS:
+                holders = token.start(), top.holder
+            stack.append(_Open(tag, aside, top.article or tag in _ARTICLE, named, *holders))
             heading = heading or tag in _HEADINGS
     add_text(page[at:])
     close_line()
@@ -175,25 +196,42 @@ def main_text(page: str | None) -> str:
     weights = [line.weight + ARTICLE_BONUS * line.article for line in found]
     sums = [sum(weights[i : i + WINDOW_LINES]) for i in range(len(weights))]
     surge = min(SURGE_CHARS, max(sums, default=0))
-    edge = [
-        weight > 0 and (line.heading or weight >= min(EDGE_CHARS, surge))
-        for line, weight in zip(found, weights)
-    ]
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    for i, line in enumerate(found):
+        if line.words:
+            first.setdefault(line.holder, i)
+            last[line.holder] = i
     kept: list[str] = []
-    at = 0
+    at = done = 0
     while at < len(found):
-        if not weights[at] or not edge[at] or sums[at] < surge:
+        if not weights[at] or sums[at] < surge:
             at += 1
             continue
         end = at
         while end < len(found) and sums[end]:
             end += 1
-        last = max(i for i in range(at, end) if edge[i])
-        kept += [line.text for line, weight in zip(found[at : last + 1], weights[at : last + 1]) if weight]
-        at = end
+        chars: Counter[int] = Counter()
+        for line in found[at:end]:
+            chars[line.holder] += line.weight
+        holders = [holder for holder, n in chars.items() if n >= surge and holder in last]
+        start = max(done, min([at, *(first[holder] for holder in holders)]))
+        at = done = max([end, *(last[holder] + 1 for holder in holders)])
+        kept += [line.text for line in _without_short_surroundings(found[start:done])]
     return "\n".join(kept)
 
 
+def _without_short_surroundings(text: list[_Line]) -> list[_Line]:
+    """``text`` without the lines around its article elements, on a side where all are short."""
+    inside = [i for i, line in enumerate(text) if line.article]
+    if not inside:
+        return text
+    before, after = text[: inside[0]], text[inside[-1] + 1 :]
+    start = 0 if any(line.heading or line.weight >= EDGE_CHARS for line in before) else inside[0]
+    end = len(text) if any(line.weight >= EDGE_CHARS for line in after) else inside[-1] + 1
+    return text[start:end]
+
+
 def extract_main_text(page: Column | str) -> Column:
     """A column with the main text of each HTML page; never null."""
 

@@ -49,6 +49,16 @@ def test_a_wrapper_named_like_an_aside_keeps_its_text(names):
         assert extraction.main_text(f"<article><div class='{names}'>{inner}</div></article>") == EXPECTED
 
 
+@pytest.mark.parametrize("page", ["{}", "<div>{}</div>", "<ul><li><a href='/'>Home</a></ul><section>{}</section>"])
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_short_and_linked_lines_of_a_text_are_kept(page, tag):
+    link = "<a href='/x'>a long report on all of this</a>"
+    inner = ["Hello.", prose(1, 40), f"See {link}.", link, prose(2, 40), link, link, link, link, "The end.", f"From {link}"]
+    text = "".join(f"<{tag}>{line}</{tag}>" for line in inner)
+    expected = "\n".join(inner).replace(link, "a long report on all of this")
+    assert extraction.main_text(page.format(text)) == expected
+
+
 def test_pages_without_an_article(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>",), ("<nav>Home</nav>",), ("<article>x</article>",)], "html string")
     found = [r[0] for r in pages.select(extraction.extract_main_text("html")).collect()]
