@@ -113,6 +113,10 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str], damping: float = DAM
     whole = [rule for rule, said in rules.items() if said == "block" and rule.endswith("/") and rule.count("/") == 1]
     seeds = judged.where((F.col("verdict") == "allow") | F.col("rule").isin(whole)).groupBy("host")
     seeds = seeds.agg(F.min("verdict").alias("low"), F.max("verdict").alias("high"))
+    # Blocked hosts are often known by links to them only.
+    linked = forward.select(F.col("source").alias("host")).union(forward.select("target")).distinct()
+    linked = linked.where(matching_rule(F.col("host"), F.lit("/"), rules).isin(whole)).join(seeds, "host", "left_anti")
+    seeds = seeds.union(linked.select("host", F.lit("block"), F.lit("block")))
     seeds = written(seeds.where("low = high"), "host-seeds")
     trust = personalised_rank(forward, seeds.where("low = 'allow'"), damping)
     distrust = personalised_rank(backward, seeds.where("low = 'block'"), damping)

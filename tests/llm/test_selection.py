@@ -44,6 +44,17 @@ def test_url_rules_and_links(spark):
     assert {r.page_id for r in found.where("trust > 0").collect()} == {1, 6}
 
 
+def test_links_to_blocked_hosts_without_pages(spark):
+    pages = [
+        (1, "http://shady.org/", "<a href='http://bad.net/x'>"),
+        (2, "http://fine.org/", "<a href='http://good.net/'>"),
+        (3, "http://other.org/", "<a href='http://www.example.com/de/'>"),
+    ]
+    rules = RULES | {"good.net/": "allow"}
+    found = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
 def test_rank_equals_power_iteration(spark):
     edges = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "a", 1.0), ("c", "a", 1.0)]
     found = url_filter.personalised_rank(
