@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from keyflow.llm.scratch import written
 
 DAMPING = 0.85
-ROUNDS = 8
+#: Ranks have converged when a round adds less than this to all of them together.
+TOLERANCE = 1e-6
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\shref\s*=\s*["']?\s*((?:https?:)?//[^\s"'>]+)"""
 
@@ -68,24 +69,34 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def personalised_rank(
-    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS
+    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int | None = None
 ) -> DataFrame:
     """``host`` and ``rank``: the share of walks from ``seeds`` (``host``) that end there.
 
-    A walk goes on with probability ``damping``. Each round is written, so the
-    plan stays short and lost executors repeat one round at most.
+    A walk goes on with probability ``damping``. Without a number of ``rounds``,
+    they go on until the ranks have converged and no further host is reached.
+    Each round is written, so the plan stays short and lost executors repeat one
+    round at most.
     """
     n = seeds.count()
-    start = seeds.select("host", F.lit((1 - damping) / max(n, 1)).alias("rank"))
-    rank = start
+    start = F.lit((1 - damping) / max(n, 1))
+    # A round moves on only what the one before it added.
+    rank = seeds.select("host", start.alias("rank"), start.alias("added"))
     if not n or edges.isEmpty():
-        return rank
-    for _ in range(rounds):
-        moved = edges.join(rank, edges.source == rank.host).select(
-            F.col("target").alias("host"), (F.col("weight") * F.col("rank") * damping).alias("rank")
+        return rank.drop("added")
+    done = 0
+    while rounds is None or done < rounds:
+        moved = edges.join(rank.where("added > 0"), edges.source == rank.host).select(
+            F.col("target").alias("host"), F.lit(0.0).alias("rank"), (F.col("weight") * F.col("added") * damping).alias("added")
         )
-        rank = written(moved.union(start).groupBy("host").agg(F.sum("rank").alias("rank")), "host-rank")
-    return rank
+        sums = moved.union(rank.withColumn("added", F.lit(0.0))).groupBy("host")
+        sums = sums.agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"))
+        rank = written(sums.select("host", (F.col("rank") + F.col("added")).alias("rank"), "added"), "host-rank")
+        done += 1
+        added, reached = rank.agg(F.sum("added"), F.max((F.col("added") > 0) & (F.col("rank") == F.col("added")))).first()
+        if added < TOLERANCE and not reached:
+            break
+    return rank.drop("added")
 
 
 def judge_pages(pages: DataFrame, rules: Mapping[str, str], damping: float = DAMPING) -> DataFrame:

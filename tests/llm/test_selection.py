@@ -67,6 +67,15 @@ def test_rank_equals_power_iteration(spark):
     assert {r.host: r["rank"] for r in found.collect()} == pytest.approx(rank)
 
 
+def test_rank_reaches_hosts_many_links_away(spark):
+    edges = [(f"h{i}", f"h{i + 1}", 1.0) for i in range(12)]
+    found = url_filter.personalised_rank(
+        spark.createDataFrame(edges, "source string, target string, weight double"),
+        spark.createDataFrame([("h0",)], "host string"),
+    )
+    assert {r.host: r["rank"] for r in found.collect()} == pytest.approx({f"h{i}": 0.15 * 0.85**i for i in range(13)})
+
+
 @pytest.mark.parametrize("spread, block", [(3, 64), (200, 1 << 14), (0, 50)])
 def test_search_equals_brute_force(spark, spread, block):
     pick = random.Random(spread)
