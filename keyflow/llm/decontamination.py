@@ -15,6 +15,7 @@ question and enough of its answer, in runs of words.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -35,6 +36,13 @@ INDEX_ITEMS = 2000
 _K1, _B = 1.2, 0.75
 _BLOCKS = 64
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+#: Punctuation of East Asian scripts, and characters of scripts written without spaces:
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+_UNSPACED = re.compile(
+    "([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fdf\u3005-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+)
 
 
 class Leak(NamedTuple):
@@ -47,8 +55,11 @@ class Leak(NamedTuple):
 
 
 def words(text: str | None) -> list[bytes]:
-    """Lower-cased runs of letters and digits."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_LETTERS).split()
+    """Lower-cased runs of letters and digits; single characters in scripts without spaces."""
+    text = text or ""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", _WIDE_MARKS.sub(" ", text))
+    return text.lower().encode("utf-8", "replace").translate(_LETTERS).split()
 
 
 def _shingles(terms: list[int]) -> set[tuple[int, ...]]:
@@ -77,15 +88,20 @@ class BenchmarkIndex:
     """The inverted index of a bounded number of test items."""
 
     def __init__(self, items: list[tuple[int, str, str]]):
-        """``items`` holds id, question and answer; those with too few words for a run are left out."""
+        """``items`` holds id, question and answer.
+
+        Items with too few words for a run are one run of all their words. Single
+        words are left out, as they occur in any text.
+        """
         split = [(i, words(q), words(a)) for i, q, a in items]
-        split = [x for x in split if len(x[1]) + len(x[2]) >= SHINGLE_WORDS]
+        split = [x for x in split if len(x[1]) + len(x[2]) > 1]
         self.ids = [x[0] for x in split]
         # Term 0 stands for all words that no item has.
         self.terms: dict[bytes, int] = {}
         texts = [[self.terms.setdefault(w, len(self.terms) + 1) for w in q + a] for _, q, a in split]
         self.parts = [
-            (_shingles(t[: len(q)]), _shingles(t[len(q) :])) for t, (_, q, _) in zip(texts, split)
+            (_shingles(t[: len(q)]), _shingles(t[len(q) :])) if len(t) >= SHINGLE_WORDS else (_shingles(t),) * 2
+            for t, (_, q, _) in zip(texts, split)
         ]
         self.longest = max(map(len, texts), default=0)
         self.block_items = max(1, math.ceil(len(texts) / _BLOCKS))
@@ -187,7 +203,8 @@ def benchmark_indexes(benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> I
     """Indexes over all items, each of about ``index_items`` at most.
 
     ``benchmark`` needs ``item_id`` and either ``question`` and ``answer`` or
-    ``text``, whose second half of words counts as the answer. Null items are
+    ``text``, whose second half of words counts as the answer; without spaces, all
+    of it is the question. Null items are
     left out; repeated ones count once.
     """
     if {"question", "answer"} <= set(benchmark.columns):

@@ -118,6 +118,19 @@ def test_leaks_are_found_wherever_they_lie(spark):
     assert decontamination.find_leaks(documents(spark), benchmark.where("false")).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = [(1, "Who is", "Ada"), (2, "水の沸点は何度ですか。", "百度です"), (3, "yes", ""), (4, "法国的首都是哪里?", "巴黎")]
+    index = decontamination.BenchmarkIndex(items + [(10 + i, prose(i, 10), prose(i + 50, 9)) for i in range(30)])
+    found = {
+        f"{prose(1, 90)} who is Ada? {prose(2, 90)}": {1},
+        "Ada, who is here, said yes": set(),
+        "問題:水の沸点は何度ですか。百度です。次の問題": {2},
+        "今天我们学习。法国的首都是哪里?巴黎。": {4},
+        "巴黎是法国的首都。": set(),
+    }
+    assert {text: {leak.item_id for leak in index.leaks(text)} for text in found} == found
+
+
 def test_retrieval_equals_exhaustive_scoring():
     index = decontamination.BenchmarkIndex([(i, prose(i % 40, 10), prose(i, 9)) for i in range(200)])
     for i in range(60):
