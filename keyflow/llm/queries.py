@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from keyflow.llm import (
     byte_repeats,
     decontamination,
+    exact_copies,
     extraction,
+    fill_middle,
     mixture,
     simhash,
     tokens,
@@ -125,3 +127,23 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents sampled for a mixture with the wanted shares, with their weights."""
     mixed = mixture.sample_mixture(table(spark, tables_dir, "documents"), {"lang": LANGUAGE_SHARES})
     return mixed.drop("text", "n_chars")
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    examples = fill_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    restored = fill_middle.restored_text("output", "form")
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with the same text, the latest."""
+    return exact_copies.duplicate_groups(table(spark, tables_dir, "documents"), keep_last=True)
