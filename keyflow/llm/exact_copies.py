@@ -57,7 +57,8 @@ def duplicate_groups(
     digest = content_hash(text).alias("digest")
     rows = written(docs.select("doc_id", digest, F.sha2(text, 256).alias("text_sha256")), "text-hashes")
     repeated = written(rows.groupBy("digest").count().where("count > 1").select("digest"), "repeated-hashes")
-    texts = docs.select(digest, text.alias("content")).join(repeated, "digest", "left_semi")
+    # A merge join at every size: what the texts need on disk then grows in proportion to them.
+    texts = docs.select(digest, text.alias("content")).join(repeated.hint("merge"), "digest", "left_semi")
     differing = texts.groupBy("digest").agg((F.min("content") != F.max("content")).alias("differ"))
     collided = written(differing.where("differ").select("digest"), "collided-hashes")
     decided = _decided(rows.join(collided, "digest", "left_anti"), ["digest"], keep_last)
