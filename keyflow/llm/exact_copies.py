@@ -1,10 +1,10 @@
 """Groups of documents with the same text, and which of each group stays.
 
-Rows are grouped by a 128-bit hash of their text. A hash that several rows have
-is then checked byte for byte: the least and the greatest text under it must be
-the same, which tasks find out on their own rows before anything is shuffled, so
-a text that a third of all documents share costs no more than others. Texts that
-only collide in their hash form groups of their own.
+Rows are grouped by a 128-bit hash of their text. The texts under each hash are then
+compared byte for byte, as a set that should hold one text. Tasks reduce their own
+rows to such sets before anything is shuffled, so a text that a third of all documents
+share costs no more than others. Texts that only collide in their hash form groups of
+their own.
 """
 
 from __future__ import annotations
@@ -56,14 +56,11 @@ def duplicate_groups(
     text = normalise("text")
     digest = content_hash(text).alias("digest")
     rows = written(docs.select("doc_id", digest, F.sha2(text, 256).alias("text_sha256")), "text-hashes")
-    repeated = written(rows.groupBy("digest").count().where("count > 1").select("digest"), "repeated-hashes")
-    # A merge join at every size: what the texts need on disk then grows in proportion to them.
-    texts = docs.select(digest, text.alias("content")).join(repeated.hint("merge"), "digest", "left_semi")
-    differing = texts.groupBy("digest").agg((F.min("content") != F.max("content")).alias("differ"))
+    contents = docs.select("doc_id", digest, text.alias("content"), F.sha2(text, 256).alias("text_sha256"))
+    differing = contents.groupBy("digest").agg((F.size(F.collect_set("content")) > 1).alias("differ"))
     collided = written(differing.where("differ").select("digest"), "collided-hashes")
     decided = _decided(rows.join(collided, "digest", "left_anti"), ["digest"], keep_last)
     if not collided.isEmpty():
-        contents = docs.select("doc_id", digest, text.alias("content"), F.sha2(text, 256).alias("text_sha256"))
         apart = contents.join(collided, "digest", "left_semi")
         decided = decided.unionByName(_decided(apart, ["digest", "content"], keep_last))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
