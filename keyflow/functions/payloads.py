@@ -9,9 +9,9 @@ apart:
   string (null when missing or null); each measure is a JSON number, or a
   string holding a decimal number, ``NaN``, ``Infinity`` or ``-Infinity``,
   and defaults to 0.0 when missing or null;
-* ``error``: bytes that are not UTF-8, malformed text, trailing commas, text
-  after the object, arrays, unknown names, a station that is not a string or a
-  measure that is not a number.
+* ``error``: bytes that are not UTF-8, malformed text (also single quotes, and line
+  breaks or tabs inside a string), trailing commas, text after the object, arrays,
+  unknown names, a station that is not a string or a measure that is not a number.
 
 Everything runs as built-in JSON expressions: ``json_object_keys`` checks that
 the text is a single well-formed object and yields its names, and
@@ -39,7 +39,9 @@ ERROR_UNKNOWN_FIELD = "unknown_field"
 ERROR_NOT_NUMERIC = "not_numeric"
 ERROR_NOT_TEXT = "not_text"
 
-_RAW_SCHEMA = "station VARIANT, temperature STRING, humidity STRING"
+# ``damaged`` gets the text that the reader could not parse to its end.
+_RAW_SCHEMA = "station VARIANT, temperature STRING, humidity STRING, damaged STRING"
+_STRICT = {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"}
 # A measure's text: a decimal number with optional exponent, or a special value.
 _MEASURE = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 # Stands for bytes that are not UTF-8; no JSON text begins like this.
@@ -65,8 +67,11 @@ def json_names(text: Column) -> Column:
 
 
 def json_raw_fields(text: Column) -> Column:
-    """The three known fields as raw text (numbers keep their spelling), the station as a variant."""
-    return F.from_json(text, _RAW_SCHEMA)
+    """The known fields and what is ``damaged``.
+
+    Measures are raw text, so numbers keep their spelling; the station is a variant.
+    """
+    return F.from_json(text, _RAW_SCHEMA, _STRICT)
 
 
 def decoded_fields(text: Column, names: Column, raw: Column) -> dict[str, Column]:
@@ -86,7 +91,8 @@ def decoded_fields(text: Column, names: Column, raw: Column) -> dict[str, Column
     )
     kind = F.schema_of_variant(raw["station"])
     textual = kind.isNull() | kind.isin("STRING", "VOID")
-    ok = names.isNotNull() & known & numeric & textual
+    well_formed = names.isNotNull() & raw["damaged"].isNull()
+    ok = well_formed & known & numeric & textual
     status = (
         F.when(is_null, F.lit(STATUS_NULL))
         .when(F.coalesce(ok, F.lit(False)), F.lit(STATUS_OK))
@@ -95,7 +101,7 @@ def decoded_fields(text: Column, names: Column, raw: Column) -> dict[str, Column
     is_ok = status == F.lit(STATUS_OK)
     error = (
         F.when(status != F.lit(STATUS_ERROR), F.lit(None).cast("string"))
-        .when(names.isNull(), F.lit(ERROR_MALFORMED))
+        .when(~well_formed, F.lit(ERROR_MALFORMED))
         .when(~known, F.lit(ERROR_UNKNOWN_FIELD))
         .when(~F.coalesce(numeric, F.lit(False)), F.lit(ERROR_NOT_NUMERIC))
         .otherwise(F.lit(ERROR_NOT_TEXT))

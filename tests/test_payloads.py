@@ -106,6 +106,13 @@ EDGE_PAYLOADS = [
     b"{}",
     b'{"station":"S1","temperature":1,"temperature":5}',
     b'{"station":"S1","temperature":',
+    b'{"station":"S\n1","temperature":1,"humidity":2}',
+    b'{"station":"S\t1","temperature":1,"humidity":2}',
+    b'{"humidity":2,"station":"S1","temperature":"1\r"}',
+    b"{'station':'S1','temperature':1,'humidity':2}",
+    b'{"station":\'S1\',"temperature":1,"humidity":2}',
+    b'{"station":"it\'s","temperature":1,"humidity":2}',
+    b'{"station":"S\\n1","temperature":1,"humidity":2}',
 ]
 
 
