@@ -45,26 +45,35 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     )
 
 
-def payload_station_means(decoded: DataFrame) -> DataFrame:
-    """``station, reading_count, temp_average, humidity_average``.
+def add_payload_readings(decoded: DataFrame) -> DataFrame:
+    """``station, reading_count, temp_sum, humidity_sum``; also runs on a stream.
 
     Every decoded record with a station counts, copies included; there is no
-    threshold and no unit conversion. NaN propagates into a mean.
+    threshold and no unit conversion.
     """
     ok = decoded.where((F.col("status") == F.lit(STATUS_OK)) & F.col("station").isNotNull())
-    agg = ok.groupBy("station").agg(
+    return ok.groupBy("station").agg(
         F.count(F.lit(1)).alias("reading_count"),
-        F.sum("temperature").alias("_t"),
-        F.sum("humidity").alias("_h"),
+        F.sum("temperature").alias("temp_sum"),
+        F.sum("humidity").alias("humidity_sum"),
     )
-    return agg.select(
+
+
+def means_of_sums(added: DataFrame) -> DataFrame:
+    """``station, reading_count, temp_average, humidity_average``; NaN propagates into a mean."""
+    return added.select(
         "station",
         "reading_count",
-        (F.col("_t") / F.col("reading_count")).alias("temp_average"),
-        (F.col("_h") / F.col("reading_count")).alias("humidity_average"),
+        (F.col("temp_sum") / F.col("reading_count")).alias("temp_average"),
+        (F.col("humidity_sum") / F.col("reading_count")).alias("humidity_average"),
     )
 
 
+def payload_station_means(decoded: DataFrame) -> DataFrame:
+    """Each station's means over all its decoded readings."""
+    return means_of_sums(add_payload_readings(decoded))
+
+
 def payload_station_changelog(
     decoded: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:

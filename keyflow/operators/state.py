@@ -109,27 +109,27 @@ def resume_click_counts(saved: DataFrame, events: DataFrame) -> DataFrame:
     Saved users the topic never touches keep their counts; the global row is
     present unless both saved and new global counts are 0.
     """
-    return _merge_click_counts(saved, new_click_contributions(events))
+    contributions = saved_click_contributions(saved).unionByName(new_click_contributions(events))
+    return shown_click_counts(add_click_counts(contributions))
 
 
-def merge_click_counts(saved: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Saved counts plus already aggregated new counts (``scope, key, count``)."""
-    return _merge_click_counts(saved, new_counts.select("scope", "key", F.col("count").alias("n")))
+def add_click_counts(contributions: DataFrame) -> DataFrame:
+    """``scope, key, count``: contributions (``scope, key, n``) added up, also on a stream."""
+    return contributions.groupBy("scope", "key").agg(F.sum("n").alias("count"))
 
 
-def _merge_click_counts(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
-    saved_rows = saved.where(F.col("store").isin(USER_STORE, GLOBAL_STORE)).select(
-        F.when(F.col("store") == F.lit(USER_STORE), F.lit(SCOPE_USER))
-        .otherwise(F.lit(SCOPE_GLOBAL))
-        .alias("scope"),
-        "key",
-        F.col("count").alias("n"),
-    )
-    saved_rows = saved_rows.where(
-        (F.col("scope") == F.lit(SCOPE_USER)) | (F.col("key") == F.lit(TOTAL_KEY))
+def shown_click_counts(counts: DataFrame) -> DataFrame:
+    """``counts`` without a global count of 0, which is no count yet."""
+    return counts.where((F.col("scope") == F.lit(SCOPE_USER)) | (F.col("count") > 0))
+
+
+def saved_click_contributions(saved: DataFrame) -> DataFrame:
+    """``scope, key, n``: saved counts (``key, store, count``) as so many clicks at once."""
+    scope = F.when(F.col("store") == F.lit(USER_STORE), F.lit(SCOPE_USER)).otherwise(F.lit(SCOPE_GLOBAL))
+    is_total = (F.col("store") == F.lit(GLOBAL_STORE)) & (F.col("key") == F.lit(TOTAL_KEY))
+    return saved.where((F.col("store") == F.lit(USER_STORE)) | is_total).select(
+        scope.alias("scope"), "key", F.col("count").alias("n")
     )
-    merged = saved_rows.unionByName(new_rows).groupBy("scope", "key").agg(F.sum("n").alias("count"))
-    return merged.where((F.col("scope") == F.lit(SCOPE_USER)) | (F.col("count") > 0))
 
 
 def new_click_contributions(events: DataFrame) -> DataFrame:
@@ -165,72 +165,63 @@ def resume_station_state(
     """
     if require_consistent:
         saved = require_consistent_station_state(saved)
-    new_rows = converted.select(
-        "station",
-        F.col("temperature_f").alias("ts"),
-        F.lit(1).cast("bigint").alias("tc"),
-        F.col("humidity").alias("hs"),
-        F.lit(1).cast("bigint").alias("hc"),
-    )
-    return _merge_station_state(saved, new_rows)
+    contributions = saved_station_contributions(saved).unionByName(new_station_contributions(converted))
+    return summed_station_state(add_station_readings(contributions))
 
 
-def merge_station_state(saved: DataFrame, new_state: DataFrame) -> DataFrame:
-    """Saved station state plus already aggregated new state (same schema)."""
-    new_rows = new_state.select(
+def new_station_contributions(converted: DataFrame) -> DataFrame:
+    """Hot readings (``station, temperature_f, humidity``) as rows for ``add_station_readings``."""
+    return converted.select(
         "station",
-        F.col("temp_sum").alias("ts"),
-        F.col("temp_count").alias("tc"),
-        F.col("humidity_sum").alias("hs"),
-        F.col("humidity_count").alias("hc"),
+        F.col("temperature_f").alias("temp_sum"),
+        F.lit(1).cast("bigint").alias("temp_count"),
+        F.col("humidity").alias("humidity_sum"),
+        F.lit(1).cast("bigint").alias("humidity_count"),
+        F.lit(None).cast("double").alias("saved_temp_average"),
+        F.lit(None).cast("double").alias("saved_humidity_average"),
+        F.lit(True).alias("has_new"),
     )
-    return _merge_station_state(saved, new_rows)
 
 
-def _merge_station_state(saved: DataFrame, new_rows: DataFrame) -> DataFrame:
-    saved_rows = saved.select(
-        "station",
-        F.col("temp_sum").alias("ts"),
-        F.col("temp_count").alias("tc"),
-        F.col("humidity_sum").alias("hs"),
-        F.col("humidity_count").alias("hc"),
-        F.col("temp_average").alias("saved_ta"),
-        F.col("humidity_average").alias("saved_ha"),
-        F.lit(0).alias("fresh"),
-    )
-    new_rows = new_rows.select(
-        "station",
-        "ts",
-        "tc",
-        "hs",
-        "hc",
-        F.lit(None).cast("double").alias("saved_ta"),
-        F.lit(None).cast("double").alias("saved_ha"),
-        F.lit(1).alias("fresh"),
-    )
-    merged = saved_rows.unionByName(new_rows).groupBy("station").agg(
-        F.sum("ts").alias("temp_sum"),
-        F.sum("tc").alias("temp_count"),
-        F.sum("hs").alias("humidity_sum"),
-        F.sum("hc").alias("humidity_count"),
-        F.max("saved_ta").alias("saved_ta"),
-        F.max("saved_ha").alias("saved_ha"),
-        F.max("fresh").alias("fresh"),
-    )
-    fresh = F.col("fresh") == 1
-    return merged.select(
+def saved_station_contributions(saved: DataFrame) -> DataFrame:
+    """Saved station state as rows for ``add_station_readings``: many readings at once."""
+    return saved.select(
         "station",
         "temp_sum",
         "temp_count",
-        F.when(fresh, F.try_divide(F.col("temp_sum"), F.col("temp_count")))
-        .otherwise(F.col("saved_ta"))
-        .alias("temp_average"),
         "humidity_sum",
         "humidity_count",
-        F.when(fresh, F.try_divide(F.col("humidity_sum"), F.col("humidity_count")))
-        .otherwise(F.col("saved_ha"))
-        .alias("humidity_average"),
-    ).select(*STATE_COLUMNS)
+        F.col("temp_average").alias("saved_temp_average"),
+        F.col("humidity_average").alias("saved_humidity_average"),
+        F.lit(False).alias("has_new"),
+    )
+
+
+def add_station_readings(contributions: DataFrame) -> DataFrame:
+    """One row per station with added sums and counts; also runs on a stream."""
+    return contributions.groupBy("station").agg(
+        F.sum("temp_sum").alias("temp_sum"),
+        F.sum("temp_count").alias("temp_count"),
+        F.sum("humidity_sum").alias("humidity_sum"),
+        F.sum("humidity_count").alias("humidity_count"),
+        F.max("saved_temp_average").alias("saved_temp_average"),
+        F.max("saved_humidity_average").alias("saved_humidity_average"),
+        F.max("has_new").alias("has_new"),
+    )
+
+
+def summed_station_state(added: DataFrame) -> DataFrame:
+    """The state schema from ``add_station_readings``.
+
+    Stations without new readings keep their saved means; others get sum / count.
+    """
+
+    def average(measure: str) -> Column:
+        mean = F.try_divide(F.col(f"{measure}_sum"), F.col(f"{measure}_count"))
+        return F.when(F.col("has_new"), mean).otherwise(F.col(f"saved_{measure}_average"))
+
+    averages = {f"{m}_average": average(m) for m in ("temp", "humidity")}
+    return added.withColumns(averages).select(*STATE_COLUMNS)
 
 
 def _close(a: Column, b: Column, tolerance: float) -> Column:

@@ -103,7 +103,7 @@ def kafka_writer(df: DataFrame, bootstrap_servers: str, topic: str):
 def kafka_sink(bootstrap_servers: str, topics: Mapping[str, str]) -> Sink:
     """A ``sink`` for the streaming jobs that sends each named output to its topic."""
 
-    def write(records: DataFrame, output: str):
+    def write(records: DataFrame, output: str, mode: str):
         return kafka_writer(records, bootstrap_servers, topics[output])
 
     return write

@@ -106,3 +106,8 @@ def stream_table(
     # A glob names the table whether it is one file or a folder of files; the
     # file stream source refuses a plain path to a single file.
     return reader.parquet(os.path.join(tables_dir, "{" + name + ".parquet}"))
+
+
+def stream_snapshot(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Streaming read of a saved snapshot; all of it comes with the first micro-batch."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(os.path.join(tables_dir, "{" + name + ".parquet}"))

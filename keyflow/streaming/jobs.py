@@ -16,10 +16,13 @@ the ``*_job`` functions run a job to completion and return its final output.
 backlog is worked off in steps that each commit their progress and state.
 ``source`` replaces the topic table with any streaming DataFrame carrying
 the same columns, for example ``keyflow.sources.kafka.stream_kafka_topic``.
-``sink`` publishes a job's output as ``key, value`` records instead of writing
-it to a folder, for example ``keyflow.sources.kafka.kafka_sink``; it is called
-with the records and the output's name. Current values are then read from the
-state store (``click_count_state``, ``station_state``).
+``sink`` says where a job's ``key, value`` records go, for example
+``keyflow.sources.kafka.kafka_sink``; without one they go to folders below ``out_dir``
+(``sinks.topic_folders``). ``saved`` starts an aggregate from a saved snapshot, read as a
+stream of its own: the snapshot's rows all come with the first micro-batch and count
+for as much as they hold, so every value published is a full one.
+Current values are read from the state store (``*_output``, ``click_count_store``,
+``station_state``), and what each batch changed from its change feed (``*_changes``).
 The number of shuffle partitions of an aggregate is fixed by its checkpoint:
 choose ``spark.sql.shuffle.partitions`` before the first run.
 """
@@ -29,7 +32,7 @@ from __future__ import annotations
 import os
 import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,14 +42,21 @@ from keyflow.functions.text import ROUTE_CLEAN, ROUTE_DEAD_LETTER
 from keyflow.operators import payloads as payload_ops
 from keyflow.operators import activity, readings
 from keyflow.operators import text as text_ops
-from keyflow.operators.clicks import SCOPE_GLOBAL, SCOPE_USER, ingest_submissions
+from keyflow.operators.clicks import ingest_submissions
 from keyflow.operators.delivery import PLACE
 from keyflow.operators.state import (
-    GLOBAL_STORE,
-    USER_STORE,
-    merge_click_counts,
-    merge_station_state,
+    add_click_counts,
+    add_station_readings,
     new_click_contributions,
+    new_station_contributions,
+    repair_station_state,
+    resumable_station_state,
+    save_state,
+    saved_click_contributions,
+    saved_counts,
+    saved_station_contributions,
+    shown_click_counts,
+    summed_station_state,
 )
 from keyflow.plans import clicks as click_plans
 from keyflow.plans import text as text_plans
@@ -62,14 +72,12 @@ from keyflow.sources.topics import (
     TEXT_TOPIC,
     WEATHER_TOPIC,
     read_table,
+    stream_snapshot,
     stream_table,
+    table_path,
 )
-from keyflow.streaming.sinks import (
-    Sink,
-    changelog_writer,
-    latest_state,
-    read_output,
-)
+from keyflow.streaming.sinks import Sink, read_output, topic_folders
+from keyflow.streaming.stored import StateLayout, changed_values, current_values
 
 # Default trigger intervals: counts are published every second, the text and
 # weather outputs every thirty seconds.
@@ -84,50 +92,19 @@ MESSAGE_OUTPUT = T.StructType(
         T.StructField("route", T.StringType()),
     ]
 )
-STATION_OUTPUT = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("hot_count", T.LongType()),
-        T.StructField("temp_sum", T.DoubleType()),
-        T.StructField("temp_average", T.DoubleType()),
-        T.StructField("humidity_sum", T.DoubleType()),
-        T.StructField("humidity_average", T.DoubleType()),
-        T.StructField("report", T.StringType()),
-    ]
+# How the state store keeps the jobs' aggregates.
+CLICK_COUNTS = StateLayout("scope string, key string", "count bigint")
+STATION_READINGS = StateLayout(
+    "station string",
+    "temp_sum double, temp_count bigint, humidity_sum double, humidity_count bigint,"
+    " saved_temp_average double, saved_humidity_average double, has_new boolean",
 )
-CLICK_COUNT_OUTPUT = T.StructType(
-    [
-        T.StructField("scope", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("count_text", T.StringType()),
-    ]
+PAYLOAD_READINGS = StateLayout("station string", "reading_count bigint, temp_sum double, humidity_sum double")
+SESSION_SLICES = StateLayout(
+    "key string, slice timestamp", "first timestamp, last timestamp, clicks bigint"
 )
-SESSION_SLICES_OUTPUT = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("slice", T.TimestampType()),
-        T.StructField("first", T.TimestampType()),
-        T.StructField("last", T.TimestampType()),
-        T.StructField("clicks", T.LongType()),
-    ]
-)
-HOURLY_READINGS_OUTPUT = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("hour", T.TimestampType()),
-        T.StructField("hot_count", T.LongType()),
-        T.StructField("temp_sum", T.DoubleType()),
-        T.StructField("humidity_sum", T.DoubleType()),
-    ]
-)
-PAYLOAD_MEANS_OUTPUT = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("reading_count", T.LongType()),
-        T.StructField("temp_average", T.DoubleType()),
-        T.StructField("humidity_average", T.DoubleType()),
-    ]
+HOURLY_READINGS = StateLayout(
+    "station string, hour timestamp", "hot_count bigint, temp_sum double, humidity_sum double"
 )
 
 
@@ -155,17 +132,9 @@ def _topic(spark, tables_dir, name, max_files_per_trigger, source):
     return stream_table(spark, tables_dir, name, max_files_per_trigger)
 
 
-def _updates_writer(
-    updates: DataFrame, out_dir: str, output: str, keys: list[str], value: Column, sink: Sink | None
-):
-    """A writer of an aggregate's updates to the folder ``output``, or with ``sink``
-    as records of the last of ``keys`` and ``value``."""
-    if sink is None:
-        path = os.path.join(out_dir, output)
-        writer = updates.writeStream.foreachBatch(changelog_writer(path, keys))
-    else:
-        writer = sink(updates.select(F.col(keys[-1]).alias("key"), value.alias("value")), output)
-    return writer.outputMode("update")
+def _publish(records: DataFrame, output: str, mode: str, out_dir: str, sink: Sink | None):
+    """The writer of a job's ``key, value`` records to ``sink``, or to a folder of its own."""
+    return (sink or topic_folders(out_dir))(records, output, mode).outputMode(mode)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -200,7 +169,7 @@ def start_text_cleaner(
         outputs = {"clean": ROUTE_CLEAN, "dead-letter": ROUTE_DEAD_LETTER}
         return [
             _start(
-                sink(routed.where(F.col("route") == route).select("key", "value"), output),
+                _publish(routed.where(F.col("route") == route).select("key", "value"), output, "append", out_dir, sink),
                 out_dir,
                 f"text-cleaner-{output}",
                 available_now,
@@ -235,23 +204,17 @@ def text_cleaner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Weather analyzer ---------------------------------------------------------------
 
 
-def station_updates(converted: DataFrame) -> DataFrame:
-    """Streaming per-station state with its report line, for update mode."""
-    agg = converted.groupBy("station").agg(
-        F.count(F.lit(1)).alias("hot_count"),
-        F.sum("temperature_f").alias("temp_sum"),
-        F.sum("humidity").alias("humidity_sum"),
-    )
-    t_avg = F.col("temp_sum") / F.col("hot_count")
-    h_avg = F.col("humidity_sum") / F.col("hot_count")
-    return agg.select(
+def station_reports(added: DataFrame) -> DataFrame:
+    """Each station's state with its report line, from ``add_station_readings``."""
+    report = report_line(F.col("station"), F.col("temp_average"), F.col("humidity_average"))
+    return summed_station_state(added).select(
         "station",
-        "hot_count",
+        F.col("temp_count").alias("hot_count"),
         "temp_sum",
-        t_avg.alias("temp_average"),
+        "temp_average",
         "humidity_sum",
-        h_avg.alias("humidity_average"),
-        report_line(F.col("station"), t_avg, h_avg).alias("report"),
+        "humidity_average",
+        report.alias("report"),
     )
 
 
@@ -265,14 +228,15 @@ def start_weather_analyzer(
     dedupe: bool = False,
     source: DataFrame | None = None,
     sink: Sink | None = None,
+    saved: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Publish per-station updates to ``station_averages/``, rejects to ``rejected/``.
+    """Publish each station's report line to ``station_averages``, rejects to ``rejected/``.
 
     Stage counts of every micro-batch are reported as observed metrics named
     ``weather_stages`` in the query progress, without touching the data. With
     ``dedupe``, redelivered copies (same partition and ``pos``) are dropped
-    before parsing, at the price of one state entry per record. A ``sink`` gets
-    the report lines by station as ``station_averages``; rejects stay in their folder.
+    before parsing, at the price of one state entry per record. ``saved`` is a stream
+    of saved station state to go on from. Rejects stay in their folder, whatever the sink.
     """
     lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
     if dedupe:
@@ -291,9 +255,12 @@ def start_weather_analyzer(
     converted = observed.where(hot).select(
         "pos", "station", readings.to_fahrenheit("celsius").alias("temperature_f"), "humidity"
     )
-    means = _updates_writer(
-        station_updates(converted), out_dir, "station_averages", ["station"], F.col("report"), sink
-    )
+    contributions = new_station_contributions(converted)
+    if saved is not None:
+        contributions = saved_station_contributions(saved).unionByName(contributions)
+    reports = station_reports(add_station_readings(contributions))
+    records = reports.select(F.col("station").alias("key"), F.col("report").alias("value"))
+    means = _publish(records, "station_averages", "update", out_dir, sink)
     rejects = (
         classified.where(reject.isNotNull())
         .select("pos", "value", "reject")
@@ -308,31 +275,15 @@ def start_weather_analyzer(
 
 
 def weather_analyzer_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-station state and report line as last published."""
-    return latest_state(
-        spark, os.path.join(out_dir, "station_averages"), STATION_OUTPUT, ["station"]
-    )
+    """Current per-station sums, means and report line."""
+    checkpoint = _checkpoint(out_dir, "station-averages")
+    return station_reports(current_values(spark, checkpoint, STATION_READINGS))
 
 
 def station_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-station state read from the analyzer's state store, in the state schema.
-
-    The aggregate's buffer holds, in the order ``station_updates`` declares
-    them, the reading count and the temperature and humidity sums; it is read
-    as of the last committed micro-batch, without the published output.
-    """
-    state = spark.read.format("statestore").load(_checkpoint(out_dir, "station-averages"))
-    buffer = F.col("value").cast("struct<n:bigint,t:double,h:double>")
-    rows = state.select(F.col("key.station").alias("station"), buffer.alias("b"))
-    return rows.select(
-        "station",
-        F.col("b.t").alias("temp_sum"),
-        F.col("b.n").alias("temp_count"),
-        (F.col("b.t") / F.col("b.n")).alias("temp_average"),
-        F.col("b.h").alias("humidity_sum"),
-        F.col("b.n").alias("humidity_count"),
-        (F.col("b.h") / F.col("b.n")).alias("humidity_average"),
-    )
+    """Current per-station state in the state schema, ready to be saved."""
+    checkpoint = _checkpoint(out_dir, "station-averages")
+    return summed_station_state(current_values(spark, checkpoint, STATION_READINGS))
 
 
 def weather_analyzer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,21 +303,6 @@ def weather_analyzer_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFra
 # Click counter ------------------------------------------------------------------
 
 
-def click_count_updates(events: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Streaming per-user and global counts with their decimal text.
-
-    One aggregate keyed by (scope, key) keeps both counts. With ``dedupe``,
-    redelivered copies (same partition and ``pos``) are dropped first; that
-    keeps one state entry per record ever seen, the price of exactly-once counting without
-    dropping late records.
-    """
-    source = events.dropDuplicates(list(PLACE)) if dedupe else events
-    counts = new_click_contributions(source).groupBy("scope", "key").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return counts.select("scope", "key", "count", count_text(F.col("count")).alias("count_text"))
-
-
 def start_click_counter(
     spark: SparkSession,
     tables_dir: str,
@@ -377,48 +313,41 @@ def start_click_counter(
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
     sink: Sink | None = None,
+    saved: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Publish per-user and global count updates to ``click_counts/``.
+    """Publish per-user and global counts as decimal text to the one output ``click_counts``.
 
-    A ``sink`` gets both as ``click_counts``, with the count as decimal text.
+    One aggregate keyed by (scope, key) keeps both counts. With ``dedupe``,
+    redelivered copies (same partition and ``pos``) are dropped first; that keeps one
+    state entry per record ever seen, the price of exactly-once counting without
+    dropping late records. ``saved`` is a stream of saved counts (``key, store, count``)
+    to go on from: a user saved at 40 is published as 41 after the next click.
     """
     events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
-    updates = click_count_updates(events, dedupe)
-    writer = _updates_writer(
-        updates, out_dir, "click_counts", ["scope", "key"], F.col("count_text"), sink
-    )
+    contributions = new_click_contributions(events.dropDuplicates(list(PLACE)) if dedupe else events)
+    if saved is not None:
+        contributions = saved_click_contributions(saved).unionByName(contributions)
+    counts = shown_click_counts(add_click_counts(contributions))
+    records = counts.select("key", count_text(F.col("count")).alias("value"))
+    writer = _publish(records, "click_counts", "update", out_dir, sink)
     return [_start(writer, out_dir, "click-counts", available_now, processing_time).start()]
 
 
 def click_counter_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``scope, key, count, count_text``: the counts as last published."""
-    return latest_state(
-        spark, os.path.join(out_dir, "click_counts"), CLICK_COUNT_OUTPUT, ["scope", "key"]
-    )
-
+    """``scope, key, count, count_text``: the current counts."""
+    counts = current_values(spark, _checkpoint(out_dir, "click-counts"), CLICK_COUNTS)
+    return shown_click_counts(counts).withColumn("count_text", count_text(F.col("count")))
 
-def click_count_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The published counts as a ``key, store, count`` snapshot for state queries."""
-    counts = click_counter_output(spark, out_dir)
-    store = F.when(F.col("scope") == F.lit(SCOPE_USER), F.lit(USER_STORE)).when(
-        F.col("scope") == F.lit(SCOPE_GLOBAL), F.lit(GLOBAL_STORE)
-    )
-    return counts.select("key", store.alias("store"), "count")
 
+def click_count_changes(spark: SparkSession, out_dir: str, since: int = 0) -> DataFrame:
+    """``batch_id, scope, key, count``: the counts that each batch from ``since`` on has set."""
+    checkpoint = _checkpoint(out_dir, "click-counts")
+    return shown_click_counts(changed_values(spark, checkpoint, CLICK_COUNTS, since))
 
-def click_count_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``scope, key, count`` read from the counter's state store itself.
 
-    This is the named, durable aggregate state as of the last committed
-    micro-batch, read through Spark's state data source from the checkpoint;
-    it needs no published output.
-    """
-    state = spark.read.format("statestore").load(_checkpoint(out_dir, "click-counts"))
-    return state.select(
-        F.col("key.scope").alias("scope"),
-        F.col("key.key").alias("key"),
-        F.col("value.count").alias("count"),
-    )
+def click_count_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current counts as a ``key, store, count`` snapshot, for state queries or a resume."""
+    return saved_counts(click_counter_output(spark, out_dir))
 
 
 def click_counter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,44 +370,39 @@ def click_counter_dedupe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Resuming from a saved snapshot -------------------------------------------------
-#
-# A job started on a topic that continues after a saved snapshot keeps only
-# the new aggregates in its own state; the resumed state is the snapshot
-# merged with them when read (a union and one aggregate), so no micro-batch
-# rewrites the whole state.
 
 
-def resumed_click_counts(spark: SparkSession, saved: DataFrame, out_dir: str) -> DataFrame:
-    """``scope, key, count``: saved counts plus what the click counter counted since."""
-    new_counts = click_counter_output(spark, out_dir).select("scope", "key", "count")
-    return merge_click_counts(saved, new_counts)
+def click_state_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Go on from the saved counts over the whole click topic; return the full counts."""
+    out_dir = run_folder(spark, "click-counter-resumed")
+    saved = stream_snapshot(spark, tables_dir, COUNT_CHECKPOINT)
+    await_all(start_click_counter(spark, tables_dir, out_dir, saved=saved))
+    return click_counter_output(spark, out_dir).select("scope", "key", "count")
 
 
-def resumed_station_state(spark: SparkSession, saved: DataFrame, out_dir: str) -> DataFrame:
-    """Saved station state plus what the weather analyzer folded in since."""
-    new_state = weather_analyzer_output(spark, out_dir).select(
-        "station",
-        "temp_sum",
-        F.col("hot_count").alias("temp_count"),
-        "humidity_sum",
-        F.col("hot_count").alias("humidity_count"),
-    )
-    return merge_station_state(saved, new_state)
+def repaired_snapshot(spark: SparkSession, saved: DataFrame, tables_dir: str) -> DataFrame:
+    """Saved station state without torn rows, as a stream to resume from.
 
+    The repaired state is saved below ``tables_dir``, where nothing may be saved yet.
+    A station whose counts cannot be decided raises ``InconsistentStateError``.
+    """
+    save_state(resumable_station_state(repair_station_state(saved)), table_path(tables_dir, STATION_CHECKPOINT))
+    return stream_snapshot(spark, tables_dir, STATION_CHECKPOINT)
 
-def click_state_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the whole click topic as a stream and merge it into the saved counts."""
-    out_dir = run_folder(spark, "click-counter-resumed")
-    await_all(start_click_counter(spark, tables_dir, out_dir))
-    return resumed_click_counts(spark, read_table(spark, tables_dir, COUNT_CHECKPOINT), out_dir)
 
+def weather_state_resume_job(spark: SparkSession, tables_dir: str, repair: bool = False) -> DataFrame:
+    """Go on from the saved station state over the whole weather topic; return the full state.
 
-def weather_state_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Analyze the whole weather topic as a stream and merge it into the saved state."""
+    With ``repair``, torn rows of the saved state are mended first.
+    """
     out_dir = run_folder(spark, "weather-analyzer-resumed")
-    await_all(start_weather_analyzer(spark, tables_dir, out_dir))
-    saved = read_table(spark, tables_dir, STATION_CHECKPOINT)
-    return resumed_station_state(spark, saved, out_dir)
+    if repair:
+        saved = read_table(spark, tables_dir, STATION_CHECKPOINT)
+        saved = repaired_snapshot(spark, saved, os.path.join(out_dir, "repaired"))
+    else:
+        saved = stream_snapshot(spark, tables_dir, STATION_CHECKPOINT)
+    await_all(start_weather_analyzer(spark, tables_dir, out_dir, saved=saved))
+    return station_state(spark, out_dir)
 
 
 # Click ingestion and topic landing ----------------------------------------------
@@ -498,7 +422,7 @@ def start_click_ingest(
     submissions = _topic(spark, tables_dir, CLICK_SUBMISSIONS, max_files_per_trigger, source)
     clicks = ingest_submissions(submissions)
     if sink is not None:
-        writer = sink(clicks.select("key", "value"), "clicks")
+        writer = sink(clicks.select("key", "value"), "clicks", "append")
     else:
         writer = (
             clicks.writeStream.format("parquet")
@@ -595,18 +519,17 @@ def start_payload_means(
     source: DataFrame | None = None,
     sink: Sink | None = None,
 ) -> list[StreamingQuery]:
-    """Fold decoded payloads into ``station_means/``; quarantine bad ones.
+    """Publish each station's means to ``station_means``, as JSON; quarantine bad payloads.
 
     Undecodable payloads go to ``quarantine/`` with their ``pos`` and a reason;
-    the job never stops for them. A ``sink`` gets the means by station as
-    ``station_means``, each one JSON record.
+    the job never stops for them.
     """
     payloads = _topic(spark, tables_dir, PAYLOAD_TOPIC, max_files_per_trigger, source)
     decoded = payload_ops.decode_with_errors(payloads)
-    record = json_record(*[F.col(name) for name in PAYLOAD_MEANS_OUTPUT.fieldNames()])
-    means = _updates_writer(
-        payload_ops.payload_station_means(decoded), out_dir, "station_means", ["station"], record, sink
-    )
+    means = payload_ops.means_of_sums(payload_ops.add_payload_readings(decoded))
+    record = json_record(*[F.col(name) for name in means.columns])
+    records = means.select(F.col("station").alias("key"), record.alias("value"))
+    means = _publish(records, "station_means", "update", out_dir, sink)
     quarantine = (
         payload_ops.quarantine(decoded)
         .writeStream.format("parquet")
@@ -620,9 +543,9 @@ def start_payload_means(
 
 
 def payload_means_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_state(
-        spark, os.path.join(out_dir, "station_means"), PAYLOAD_MEANS_OUTPUT, ["station"]
-    )
+    """Current means per station."""
+    checkpoint = _checkpoint(out_dir, "payload-means")
+    return payload_ops.means_of_sums(current_values(spark, checkpoint, PAYLOAD_READINGS))
 
 
 def payload_station_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -648,21 +571,15 @@ def start_click_sessions(
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Publish each user's clicks per half-hour slice to ``session_slices/``."""
+    """Keep each user's clicks per half-hour slice in the state store."""
     events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
-    path = os.path.join(out_dir, "session_slices")
-    writer = (
-        activity.session_slices(events)
-        .writeStream.foreachBatch(changelog_writer(path, ["key", "slice"]))
-        .outputMode("update")
-    )
+    writer = activity.session_slices(events).writeStream.format("noop").outputMode("update")
     return [_start(writer, out_dir, "click-sessions", available_now, processing_time).start()]
 
 
 def click_sessions_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """``key, session_start, session_end, clicks``: the sessions as of the last batch."""
-    path = os.path.join(out_dir, "session_slices")
-    return activity.sessions(latest_state(spark, path, SESSION_SLICES_OUTPUT, ["key", "slice"]))
+    return activity.sessions(current_values(spark, _checkpoint(out_dir, "click-sessions"), SESSION_SLICES))
 
 
 def click_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -681,21 +598,15 @@ def start_moving_means(
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Publish each station's hot readings per hour to ``hourly_readings/``."""
+    """Keep each station's hot readings per hour in the state store."""
     lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
-    path = os.path.join(out_dir, "hourly_readings")
-    writer = (
-        readings.hourly_readings(lines)
-        .writeStream.foreachBatch(changelog_writer(path, ["station", "hour"]))
-        .outputMode("update")
-    )
+    writer = readings.hourly_readings(lines).writeStream.format("noop").outputMode("update")
     return [_start(writer, out_dir, "moving-means", available_now, processing_time).start()]
 
 
 def moving_means_output(spark: SparkSession, out_dir: str, hours: int = 24) -> DataFrame:
     """Each station's means over the last ``hours`` hours, for every full hour."""
-    path = os.path.join(out_dir, "hourly_readings")
-    hourly = latest_state(spark, path, HOURLY_READINGS_OUTPUT, ["station", "hour"])
+    hourly = current_values(spark, _checkpoint(out_dir, "moving-means"), HOURLY_READINGS)
     return readings.moving_means(hourly, hours)
 
 

@@ -1,134 +1,90 @@
-"""Idempotent sinks for micro-batches and readers of their latest state.
-
-An aggregate published in update mode emits, per micro-batch, the keys whose
-value changed. Plain file sinks refuse update mode, so each micro-batch is
-written by ``foreachBatch`` into its own ``batch_id=N`` folder, overwriting it:
-a batch replayed after a failure rewrites the same folder instead of adding
-duplicates. The current value of each key is then the row from its greatest
-``batch_id``.
-
-Batches lie in groups of ``BATCHES_PER_SNAPSHOT``. The last batch of a group
-also saves every key's value so far, so current values are read from the newest
-snapshot and the one group after it, however long the job has been running.
+"""Where jobs publish their records, and readers of what they have published.
+
+A sink gets a job's ``key, value`` records, the name of the output and the output mode,
+and returns the stream writer. ``topic_folders`` keeps each output as a folder with a
+subfolder per micro-batch; ``keyflow.sources.kafka.kafka_sink`` sends it to a broker.
+
+The folders take both kinds of output. Records that are only ever added go through the
+``topic_folder`` data source. Updates of an aggregate, which Spark hands to no file
+sink, are written batch by batch, each into its own folder, which a replayed batch
+replaces.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-BATCH_COLUMN = "batch_id"
-GROUP_COLUMN = "batch_group"
-# Micro-batches between two snapshots; fixed for the life of an output folder.
-BATCHES_PER_SNAPSHOT = 100
-# Spark skips folders with a leading underscore when it reads the changelog.
-SNAPSHOTS = "_snapshots"
-SNAPSHOT_INDEX = T.StructType(
-    [T.StructField(GROUP_COLUMN, T.LongType()), T.StructField("folder", T.StringType())]
-)
-
-# Makes the stream writer for the ``key, value`` records of a job's named output.
-Sink = Callable[[DataFrame, str], DataStreamWriter]
-
-
-def group_folder(path: str, group: int) -> str:
-    return os.path.join(path, f"{GROUP_COLUMN}={group}")
-
-
-def batch_folder(path: str, batch_id: int) -> str:
-    return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
-
+from keyflow.sources.topic_folder import TopicFolder
 
+BATCH_COLUMN = "batch_id"
 # Rows per output file of a micro-batch.
 ROWS_PER_FILE = 1_000_000
 
+# Makes the stream writer for the ``key, value`` records of a job's named output,
+# which are added (``append``) or replace earlier ones of their key (``update``).
+Sink = Callable[[DataFrame, str, str], DataStreamWriter]
+
+PUBLISHED = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField(BATCH_COLUMN, T.LongType()),
+    ]
+)
+
 
-def write_batch(
-    df: DataFrame,
-    path: str,
-    batch_id: int,
-    rows_per_file: int = ROWS_PER_FILE,
-    rows: int | None = None,
-) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write one micro-batch to its own folder, replacing any earlier attempt.
 
     Stateful streaming stages keep one partition per state partition, most of
     them nearly empty for a small micro-batch; writing them as they are would
-    leave one tiny file per partition and batch. The batch is counted (from a
-    cached copy, unless the caller passes ``rows``) and coalesced to one file
-    per ``rows_per_file`` rows; an empty batch writes nothing.
+    leave one tiny file per partition and batch. The batch is counted from a
+    cached copy and coalesced to one file per ``rows_per_file`` rows; an empty
+    batch writes nothing.
     """
-    if rows is not None:
-        _write_rows(df, path, batch_id, rows_per_file, rows)
-        return
     df.persist()
     try:
-        _write_rows(df, path, batch_id, rows_per_file, df.count())
+        rows = df.count()
+        if rows:
+            files = math.ceil(rows / rows_per_file)
+            folder = os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
+            df.coalesce(files).write.mode("overwrite").parquet(folder)
     finally:
         df.unpersist()
 
 
-def _write_rows(df: DataFrame, path: str, batch_id: int, rows_per_file: int, rows: int) -> None:
-    if rows == 0:
-        return
-    files = max(1, math.ceil(rows / rows_per_file))
-    df.coalesce(files).write.mode("overwrite").parquet(batch_folder(path, batch_id))
-
+def topic_folders(path: str, topics: Mapping[str, str] | None = None) -> Sink:
+    """A sink that keeps outputs as folders below ``path``.
 
-def changelog_writer(
-    path: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's updates under ``path``.
-
-    ``keys`` are the columns that identify a value. The last batch of each
-    group also writes a snapshot.
+    ``topics`` maps outputs to folder names; others keep the output's name.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        group = batch_id // batches_per_snapshot
-        write_batch(batch, group_folder(path, group), batch_id)
-        if (batch_id + 1) % batches_per_snapshot == 0:
-            write_snapshot(batch.sparkSession, path, batch.schema, keys, group)
+    def write(records: DataFrame, output: str, mode: str) -> DataStreamWriter:
+        folder = os.path.join(path, (topics or {}).get(output, output))
+        if mode == "update":
+            return records.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, folder, batch_id))
+        records.sparkSession.dataSource.register(TopicFolder)
+        return records.writeStream.format(TopicFolder.name()).option("path", folder)
 
     return write
 
 
-def write_snapshot(
-    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], group: int
-) -> None:
-    """Save every key's value as of the end of ``group``, then list it in the index.
-
-    Each attempt gets a folder of its own. Readers find a snapshot through the
-    index, so they never see one that is still being written.
-    """
-    folder = f"state-{group}-{uuid.uuid4().hex}"
-    latest_state(spark, path, schema, keys).write.parquet(os.path.join(path, SNAPSHOTS, folder))
-    entry = spark.createDataFrame([(group, folder)], SNAPSHOT_INDEX)
-    entry.coalesce(1).write.mode("append").parquet(os.path.join(path, SNAPSHOTS, "index"))
-
-
-def newest_snapshot(spark: SparkSession, path: str) -> Row | None:
-    """``batch_group`` and ``folder`` of the newest snapshot, if there is one."""
-    index = read_output(spark, os.path.join(path, SNAPSHOTS, "index"), SNAPSHOT_INDEX)
-    return index.orderBy(F.desc(GROUP_COLUMN), "folder").first()
+def published_records(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """``key, value, batch_id``: every record of a topic below ``path``, in no order."""
+    return read_output(spark, os.path.join(path, topic), PUBLISHED).select(*PUBLISHED.fieldNames())
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-
-
-def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every published update with its ``batch_id``; empty before the first update."""
-    full = _with_batch(schema)
-    return read_output(spark, path, full).select(*full.fieldNames())
+def last_records(published: DataFrame) -> DataFrame:
+    """``key, value``: each key's last update, reduced in every task before the shuffle."""
+    return published.groupBy("key").agg(F.max_by("value", BATCH_COLUMN).alias("value"))
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -139,27 +95,3 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-
-
-def latest_state(
-    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
-) -> DataFrame:
-    """The latest published row per key: the state as of the last committed batch.
-
-    Only the newest snapshot and the updates after it are read. A key's updates
-    are reduced with ``max_by`` per task before the shuffle, so only one row per
-    key and task moves.
-    """
-    newest = newest_snapshot(spark, path)
-    following = 0 if newest is None else newest[GROUP_COLUMN] + 1
-    updates = read_output(spark, group_folder(path, following), _with_batch(schema))
-    if newest is not None:
-        saved = read_output(spark, os.path.join(path, SNAPSHOTS, newest.folder), schema)
-        updates = updates.unionByName(saved.withColumn(BATCH_COLUMN, F.lit(-1).cast("long")))
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
-    )
-    return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]).select(
-        *schema.fieldNames()
-    )

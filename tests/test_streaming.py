@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,19 @@ from pyspark.sql import functions as F
 from keyflow.operators import clicks as click_ops
 from keyflow.operators import readings
 from keyflow.operators import text as text_ops
-from keyflow.sources.topics import CLICK_TOPIC, TEXT_TOPIC, WEATHER_TOPIC, read_table
+from keyflow.sources.topics import (
+    CLICK_TOPIC,
+    COUNT_CHECKPOINT,
+    PAYLOAD_TOPIC,
+    SCHEMAS,
+    STATION_CHECKPOINT,
+    TEXT_TOPIC,
+    WEATHER_TOPIC,
+    read_table,
+    stream_snapshot,
+)
 from keyflow.streaming import jobs
+from keyflow.streaming.sinks import last_records, published_records
 
 
 def _rows(df, cols):
@@ -111,8 +123,12 @@ def test_exactly_once_counter_ignores_copies(spark, odd_dir, scratch):
 def test_state_store_snapshot_equals_published_counts(spark, odd_dir, scratch):
     out = os.path.join(scratch, "out")
     jobs.await_all(jobs.start_click_counter(spark, odd_dir, out))
-    published = _rows(jobs.click_counter_output(spark, out), ["scope", "key", "count"])
-    assert _rows(jobs.click_count_state(spark, out), ["scope", "key", "count"]) == published
+    # The topic can't tell a user named like the global count's key from that count.
+    published = last_records(published_records(spark, out, "click_counts")).where("key <> 'totalClicks'")
+    state = jobs.click_counter_output(spark, out)
+    assert _rows(state.where("key <> 'totalClicks'"), ["key", "count_text"]) == _rows(published, ["key", "value"])
+    expected = click_ops.click_counts(read_table(spark, odd_dir, CLICK_TOPIC))
+    assert _rows(state, ["scope", "key", "count"]) == _rows(expected, ["scope", "key", "count"])
 
 
 def test_kafka_records_map_to_the_envelope(spark):
@@ -218,31 +234,92 @@ def test_submission_chain_reruns_without_double_counting(spark, odd_dir, scratch
     assert got[("global", "totalClicks")] == submissions.count()
 
 
-def test_current_values_come_from_the_newest_snapshot(spark, scratch):
-    from keyflow.streaming.sinks import changelog_writer, latest_state, read_changelog
+def test_changes_of_each_batch_lead_to_the_current_counts(spark, odd_dir, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    full = _split_topic(spark, odd_dir, CLICK_TOPIC, tables, parts=4, upto=4)
+    jobs.await_all(jobs.start_click_counter(spark, tables, out, max_files_per_trigger=1))
+    changes = jobs.click_count_changes(spark, out).orderBy("batch_id").collect()
+    assert {r.batch_id for r in changes} == {0, 1, 2, 3}
+    last = {(r.scope, r.key): r["count"] for r in changes}
+    assert last == {(r.scope, r.key): r["count"] for r in click_ops.click_counts(full).collect()}
+    assert {r.batch_id for r in jobs.click_count_changes(spark, out, since=2).collect()} == {2, 3}
+    published = published_records(spark, out, "click_counts")
+    assert _rows(published, ["batch_id", "key", "value"]) == sorted(
+        ((r.batch_id, r.key, str(r["count"])) for r in changes), key=repr
+    )
+
+
+def _counts(pairs):
+    return {k: int(v) for k, v in pairs}
 
-    path = os.path.join(scratch, "counts")
-    write = changelog_writer(path, ["key"], batches_per_snapshot=3)
-    expected = {}
-    for batch in range(8):
-        # Every batch updates one key of four; batch 5, the last of its group, is empty.
-        rows = [] if batch == 5 else [(f"k{batch % 4}", batch)]
-        expected |= dict(rows)
-        updates = spark.createDataFrame(rows, "key string, count long")
-        write(updates, batch)
-        if batch in (2, 5):
-            write(updates, batch)  # replayed after a failure
-        state = latest_state(spark, path, updates.schema, ["key"])
-        assert dict(map(tuple, state.collect())) == expected
-    files = state.inputFiles()
-    assert files and not any("batch_group=0" in f or "batch_group=1" in f for f in files)
-    assert read_changelog(spark, path, updates.schema).count() == 7
+
+def test_resumed_counter_publishes_full_counts(spark, scratch):
+    """Saved counts and clicks are made up for the test."""
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    saved = [("ann", "user-clicks-store", 40), ("bob", "user-clicks-store", 7), ("totalClicks", "global-clicks-store", 90)]
+    saved += [("totalClicks", "user-clicks-store", 3), ("lost", "global-clicks-store", 5)]
+    snapshot = spark.createDataFrame(saved, "key string, store string, count long")
+    snapshot.write.parquet(os.path.join(tables, "count_checkpoint.parquet"))
+    published = []
+
+    def record(records, output, mode):
+        return records.writeStream.foreachBatch(lambda batch, _: published.append(batch.collect()))
+
+    def click(pos, *users):
+        rows = [(pos + i, 0, datetime(2024, 1, 1), user, "click") for i, user in enumerate(users)]
+        events = spark.createDataFrame(rows, SCHEMAS[CLICK_TOPIC])
+        events.coalesce(1).write.mode("append").parquet(os.path.join(tables, "click_events.parquet"))
+        stream = stream_snapshot(spark, tables, COUNT_CHECKPOINT)
+        jobs.await_all(jobs.start_click_counter(spark, tables, out, saved=stream, sink=record))
+        return _counts(published[-1])
+
+    assert click(0, "ann", None).keys() == {"ann", "bob", "totalClicks"}
+    assert sorted(map(tuple, published[-1])) == [("ann", "41"), ("bob", "7"), ("totalClicks", "3"), ("totalClicks", "92")]
+    assert click(2, "ann") == {"ann": 42, "totalClicks": 93}
+    assert click(3, "new") == {"new": 1, "totalClicks": 94}
+    resumed = {(r.store, r.key): r["count"] for r in jobs.click_count_store(spark, out).collect()}
+    assert resumed == {
+        ("user-clicks-store", "ann"): 42, ("user-clicks-store", "bob"): 7, ("user-clicks-store", "new"): 1,
+        ("user-clicks-store", "totalClicks"): 3, ("global-clicks-store", "totalClicks"): 94,
+    }
+
+
+def test_resumed_weather_analyzer_publishes_full_means(spark, scratch):
+    """Saved stations and readings are made up for the test."""
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    saved = spark.createDataFrame(
+        [("WS1", 200.0, 2, 100.0, 80.0, 2, 40.0), ("WS2", 90.0, 1, 90.0, 50.0, 1, 50.0), ("WS3", 300.0, 3, 99.0, 30.0, 3, 10.0)],
+        SCHEMAS[STATION_CHECKPOINT],
+    )
+    repaired = jobs.repaired_snapshot(spark, saved, os.path.join(scratch, "repaired"))
+    for pos, line in enumerate(["WS1,50,70", "WS1,50,70"]):
+        rows = [(pos, 0, datetime(2024, 1, 1), None, line)]
+        lines = spark.createDataFrame(rows, SCHEMAS[WEATHER_TOPIC])
+        lines.coalesce(1).write.mode("append").parquet(os.path.join(tables, "weather_lines.parquet"))
+        jobs.await_all(jobs.start_weather_analyzer(spark, tables, out, saved=repaired))
+    state = {tuple(r) for r in jobs.station_state(spark, out).collect()}
+    assert state == {
+        ("WS1", 444.0, 4, 111.0, 220.0, 4, 55.0), ("WS2", 90.0, 1, 90.0, 50.0, 1, 50.0), ("WS3", 300.0, 3, 100.0, 30.0, 3, 10.0)
+    }
+    reports = last_records(published_records(spark, out, "station_averages"))
+    assert dict(map(tuple, reports.collect()))["WS1"].startswith("WS1 : Temperature moyenne = 111.0 F")
+
+
+def test_malformed_payloads_reach_the_quarantine(spark, scratch):
+    """Payloads are broken on purpose."""
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    payloads = [b'{"station":"S\n1","temperature":1}', b"{'station':'S1'}", b'{"station":"S\t1"}', b'{"station":"S1"}']
+    rows = [(i, 0, datetime(2024, 1, 1), None, bytearray(p)) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, SCHEMAS[PAYLOAD_TOPIC]).write.parquet(os.path.join(tables, "reading_payloads.parquet"))
+    jobs.await_all(jobs.start_payload_means(spark, tables, out))
+    assert _rows(spark.read.parquet(os.path.join(out, "quarantine")), ["pos", "reason"]) == [(i, "malformed") for i in range(3)]
+    assert [r.station for r in jobs.payload_means_output(spark, out).collect()] == ["S1"]
 
 
 def test_jobs_publish_records_to_any_sink(spark, odd_dir, scratch):
     published = {}
 
-    def record(records, output):
+    def record(records, output, mode):
         assert records.columns == ["key", "value"]
         rows = published.setdefault(output, [])
         return records.writeStream.foreachBatch(lambda batch, _: rows.extend(map(tuple, batch.collect())))
