@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,6 @@ from keyflow.operators import payloads as payload_ops
 from keyflow.operators import activity, readings
 from keyflow.operators import text as text_ops
 from keyflow.operators.clicks import ingest_submissions
-from keyflow.operators.delivery import PLACE
 from keyflow.operators.state import (
     add_click_counts,
     add_station_readings,
@@ -76,6 +76,7 @@ from keyflow.sources.topics import (
     stream_table,
     table_path,
 )
+from keyflow.streaming.once import bitmap_state, each_record_once
 from keyflow.streaming.sinks import Sink, read_output, topic_folders
 from keyflow.streaming.stored import StateLayout, changed_values, current_values
 
@@ -108,15 +109,15 @@ HOURLY_READINGS = StateLayout(
 )
 
 
-def _checkpoint(out_dir: str, name: str) -> str:
+def checkpoint_of(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, "_checkpoints", name)
 
 
-def _start(writer, out_dir: str, name: str, available_now: bool, processing_time: str):
+def start_into(writer, out_dir: str, name: str, available_now: bool, processing_time: str):
     # Active queries need distinct names: two runs of a job into different
     # folders may share a session. The checkpoint keeps the plain name.
     unique = f"{name}-{zlib.crc32(os.path.abspath(out_dir).encode()):08x}"
-    writer = writer.queryName(unique).option("checkpointLocation", _checkpoint(out_dir, name))
+    writer = writer.queryName(unique).option("checkpointLocation", checkpoint_of(out_dir, name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
@@ -168,7 +169,7 @@ def start_text_cleaner(
     if sink is not None:
         outputs = {"clean": ROUTE_CLEAN, "dead-letter": ROUTE_DEAD_LETTER}
         return [
-            _start(
+            start_into(
                 _publish(routed.where(F.col("route") == route).select("key", "value"), output, "append", out_dir, sink),
                 out_dir,
                 f"text-cleaner-{output}",
@@ -184,7 +185,7 @@ def start_text_cleaner(
         .partitionBy("route")
         .option("path", os.path.join(out_dir, "messages"))
     )
-    return [_start(writer, out_dir, "text-cleaner", available_now, processing_time).start()]
+    return [start_into(writer, out_dir, "text-cleaner", available_now, processing_time).start()]
 
 
 def text_cleaner_output(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -235,13 +236,11 @@ def start_weather_analyzer(
     Stage counts of every micro-batch are reported as observed metrics named
     ``weather_stages`` in the query progress, without touching the data. With
     ``dedupe``, redelivered copies (same partition and ``pos``) are dropped
-    before parsing, at the price of one state entry per record. ``saved`` is a stream
-    of saved station state to go on from. Rejects stay in their folder, whatever the sink.
+    before parsing (``once``). ``saved`` is a stream of saved station state to go on from. Rejects stay in their folder, whatever the sink.
     """
     lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
-    if dedupe:
-        lines = lines.dropDuplicates(list(PLACE))
-    lines = lines.select("pos", "key", "value")
+    columns = ["pos", "key", "value"]
+    lines = each_record_once(lines, columns) if dedupe else lines.select(*columns)
     classified = readings.parse_lines(lines)
     reject = F.col("reject")
     hot = reject.isNull() & readings.is_hot("celsius")
@@ -268,21 +267,22 @@ def start_weather_analyzer(
         .outputMode("append")
         .option("path", os.path.join(out_dir, "rejected"))
     )
-    return [
-        _start(means, out_dir, "station-averages", available_now, processing_time).start(),
-        _start(rejects, out_dir, "weather-rejects", available_now, processing_time).start(),
-    ]
+    with bitmap_state(spark) if dedupe else nullcontext():
+        return [
+            start_into(means, out_dir, "station-averages", available_now, processing_time).start(),
+            start_into(rejects, out_dir, "weather-rejects", available_now, processing_time).start(),
+        ]
 
 
 def weather_analyzer_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-station sums, means and report line."""
-    checkpoint = _checkpoint(out_dir, "station-averages")
+    checkpoint = checkpoint_of(out_dir, "station-averages")
     return station_reports(current_values(spark, checkpoint, STATION_READINGS))
 
 
 def station_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-station state in the state schema, ready to be saved."""
-    checkpoint = _checkpoint(out_dir, "station-averages")
+    checkpoint = checkpoint_of(out_dir, "station-averages")
     return summed_station_state(current_values(spark, checkpoint, STATION_READINGS))
 
 
@@ -318,30 +318,32 @@ def start_click_counter(
     """Publish per-user and global counts as decimal text to the one output ``click_counts``.
 
     One aggregate keyed by (scope, key) keeps both counts. With ``dedupe``,
-    redelivered copies (same partition and ``pos``) are dropped first; that keeps one
-    state entry per record ever seen, the price of exactly-once counting without
-    dropping late records. ``saved`` is a stream of saved counts (``key, store, count``)
+    redelivered copies (same partition and ``pos``) are dropped first, however late they
+    come, for about a bit of state per record (``once``). ``saved`` is a stream of saved counts (``key, store, count``)
     to go on from: a user saved at 40 is published as 41 after the next click.
     """
     events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
-    contributions = new_click_contributions(events.dropDuplicates(list(PLACE)) if dedupe else events)
+    contributions = new_click_contributions(
+        each_record_once(events, ["key", "value"]) if dedupe else events
+    )
     if saved is not None:
         contributions = saved_click_contributions(saved).unionByName(contributions)
     counts = shown_click_counts(add_click_counts(contributions))
     records = counts.select("key", count_text(F.col("count")).alias("value"))
     writer = _publish(records, "click_counts", "update", out_dir, sink)
-    return [_start(writer, out_dir, "click-counts", available_now, processing_time).start()]
+    with bitmap_state(spark) if dedupe else nullcontext():
+        return [start_into(writer, out_dir, "click-counts", available_now, processing_time).start()]
 
 
 def click_counter_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """``scope, key, count, count_text``: the current counts."""
-    counts = current_values(spark, _checkpoint(out_dir, "click-counts"), CLICK_COUNTS)
+    counts = current_values(spark, checkpoint_of(out_dir, "click-counts"), CLICK_COUNTS)
     return shown_click_counts(counts).withColumn("count_text", count_text(F.col("count")))
 
 
 def click_count_changes(spark: SparkSession, out_dir: str, since: int = 0) -> DataFrame:
     """``batch_id, scope, key, count``: the counts that each batch from ``since`` on has set."""
-    checkpoint = _checkpoint(out_dir, "click-counts")
+    checkpoint = checkpoint_of(out_dir, "click-counts")
     return shown_click_counts(changed_values(spark, checkpoint, CLICK_COUNTS, since))
 
 
@@ -429,7 +431,7 @@ def start_click_ingest(
             .outputMode("append")
             .option("path", os.path.join(out_dir, "clicks"))
         )
-    return [_start(writer, out_dir, "click-ingest", available_now, processing_time).start()]
+    return [start_into(writer, out_dir, "click-ingest", available_now, processing_time).start()]
 
 
 def click_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,7 +494,7 @@ def start_topic_landing(
         .outputMode("append")
         .option("path", os.path.join(out_dir, "landed"))
     )
-    return [_start(writer, out_dir, f"landing-{topic}", available_now, processing_time).start()]
+    return [start_into(writer, out_dir, f"landing-{topic}", available_now, processing_time).start()]
 
 
 def landed_table(spark: SparkSession, out_dir: str, topic: str = CLICK_TOPIC) -> DataFrame:
@@ -537,14 +539,14 @@ def start_payload_means(
         .option("path", os.path.join(out_dir, "quarantine"))
     )
     return [
-        _start(means, out_dir, "payload-means", available_now, processing_time).start(),
-        _start(quarantine, out_dir, "payload-quarantine", available_now, processing_time).start(),
+        start_into(means, out_dir, "payload-means", available_now, processing_time).start(),
+        start_into(quarantine, out_dir, "payload-quarantine", available_now, processing_time).start(),
     ]
 
 
 def payload_means_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current means per station."""
-    checkpoint = _checkpoint(out_dir, "payload-means")
+    checkpoint = checkpoint_of(out_dir, "payload-means")
     return payload_ops.means_of_sums(current_values(spark, checkpoint, PAYLOAD_READINGS))
 
 
@@ -574,12 +576,12 @@ def start_click_sessions(
     """Keep each user's clicks per half-hour slice in the state store."""
     events = _topic(spark, tables_dir, CLICK_TOPIC, max_files_per_trigger, source)
     writer = activity.session_slices(events).writeStream.format("noop").outputMode("update")
-    return [_start(writer, out_dir, "click-sessions", available_now, processing_time).start()]
+    return [start_into(writer, out_dir, "click-sessions", available_now, processing_time).start()]
 
 
 def click_sessions_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """``key, session_start, session_end, clicks``: the sessions as of the last batch."""
-    return activity.sessions(current_values(spark, _checkpoint(out_dir, "click-sessions"), SESSION_SLICES))
+    return activity.sessions(current_values(spark, checkpoint_of(out_dir, "click-sessions"), SESSION_SLICES))
 
 
 def click_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -601,12 +603,12 @@ def start_moving_means(
     """Keep each station's hot readings per hour in the state store."""
     lines = _topic(spark, tables_dir, WEATHER_TOPIC, max_files_per_trigger, source)
     writer = readings.hourly_readings(lines).writeStream.format("noop").outputMode("update")
-    return [_start(writer, out_dir, "moving-means", available_now, processing_time).start()]
+    return [start_into(writer, out_dir, "moving-means", available_now, processing_time).start()]
 
 
 def moving_means_output(spark: SparkSession, out_dir: str, hours: int = 24) -> DataFrame:
     """Each station's means over the last ``hours`` hours, for every full hour."""
-    hourly = current_values(spark, _checkpoint(out_dir, "moving-means"), HOURLY_READINGS)
+    hourly = current_values(spark, checkpoint_of(out_dir, "moving-means"), HOURLY_READINGS)
     return readings.moving_means(hourly, hours)
 
 

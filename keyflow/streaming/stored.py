@@ -16,8 +16,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-# What the reader says of a stream that has not finished its first batch.
-NOTHING_YET = ("STDS_OFFSET_LOG_UNAVAILABLE", "STDS_COMMITTED_BATCH_UNAVAILABLE")
+# What the reader says of a stream that has not finished its first batch, and of changes
+# since a batch that is still to come.
+NOTHING_YET = (
+    "STDS_OFFSET_LOG_UNAVAILABLE",
+    "STDS_COMMITTED_BATCH_UNAVAILABLE",
+    "STDS_INVALID_OPTION_VALUE.WITH_MESSAGE",
+)
 
 
 @dataclass(frozen=True)
