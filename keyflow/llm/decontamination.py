@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyflow.llm.scratch import written
 
 #: A passage's BM25 score as a share of the item's own, and the share of word
 #: runs of question and of answer that it must hold.
@@ -84,15 +87,33 @@ class _Cursor:
             self.at += 1
 
 
+class Statistics(NamedTuple):
+    """What word weights and passages depend on, over the whole benchmark."""
+
+    items: int
+    mean_words: float
+    longest: int
+    #: In how many items each word occurs.
+    frequencies: Mapping[bytes, int]
+
+    @classmethod
+    def of(cls, items: list[tuple[int, str, str]]) -> Statistics:
+        """The statistics of a benchmark that is one list."""
+        texts = [t for t in (words(q) + words(a) for _, q, a in items) if len(t) > 1]
+        sizes = [len(t) for t in texts]
+        return cls(len(texts), sum(sizes) / max(len(texts), 1), max(sizes, default=0), Counter(w for t in texts for w in set(t)))
+
+
 class BenchmarkIndex:
     """The inverted index of a bounded number of test items."""
 
-    def __init__(self, items: list[tuple[int, str, str]]):
-        """``items`` holds id, question and answer.
+    def __init__(self, items: list[tuple[int, str, str]], statistics: Statistics | None = None):
+        """``items`` holds id, question and answer; ``statistics`` is that of all items.
 
         Items with too few words for a run are one run of all their words. Single
         words are left out, as they occur in any text.
         """
+        statistics = statistics or Statistics.of(items)
         split = [(i, words(q), words(a)) for i, q, a in items]
         split = [x for x in split if len(x[1]) + len(x[2]) > 1]
         self.ids = [x[0] for x in split]
@@ -103,18 +124,18 @@ class BenchmarkIndex:
             (_shingles(t[: len(q)]), _shingles(t[len(q) :])) if len(t) >= SHINGLE_WORDS else (_shingles(t),) * 2
             for t, (_, q, _) in zip(texts, split)
         ]
-        self.longest = max(map(len, texts), default=0)
+        self.longest = statistics.longest
         self.block_items = max(1, math.ceil(len(texts) / _BLOCKS))
-        self._weigh(texts)
+        self._weigh(texts, statistics)
 
-    def _weigh(self, texts: list[list[int]]) -> None:
-        found = Counter(t for text in texts for t in set(text))
-        mean = sum(map(len, texts)) / max(len(texts), 1)
+    def _weigh(self, texts: list[list[int]], statistics: Statistics) -> None:
+        found = {term: statistics.frequencies[word] for word, term in self.terms.items()}
+        total, mean = statistics.items, statistics.mean_words
         postings: dict[int, tuple[list[int], list[float]]] = {}
         for item, text in enumerate(texts):
             length = _K1 * (1 - _B + _B * len(text) / mean)
             weights = {
-                t: math.log(1 + (len(texts) - found[t] + 0.5) / (found[t] + 0.5)) * n * (_K1 + 1) / (n + length)
+                t: math.log(1 + (total - found[t] + 0.5) / (found[t] + 0.5)) * n * (_K1 + 1) / (n + length)
                 for t, n in Counter(text).items()
             }
             own = sum(weights.values())
@@ -199,13 +220,19 @@ class BenchmarkIndex:
         return list(best.values())
 
 
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def _item_words(question: pd.Series, answer: pd.Series) -> pd.Series:
+    return pd.Series([words(q) + words(a) for q, a in zip(question, answer)])
+
+
 def benchmark_indexes(benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> Iterator[BenchmarkIndex]:
     """Indexes over all items, each of about ``index_items`` at most.
 
     ``benchmark`` needs ``item_id`` and either ``question`` and ``answer`` or
     ``text``, whose second half of words counts as the answer; without spaces, all
     of it is the question. Null items are
-    left out; repeated ones count once.
+    left out; repeated ones count once. Words are weighed over all items, so what is
+    found doesn't depend on ``index_items``. An index gets the frequencies of its own words.
     """
     if {"question", "answer"} <= set(benchmark.columns):
         question, answer = F.col("question"), F.col("answer")
@@ -220,10 +247,19 @@ def benchmark_indexes(benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> I
         .fillna("", ["question", "answer"])
         .distinct()
     )
+    items = written(items.withColumn("words", _item_words("question", "answer")), "benchmark-items")
+    counted = items.where(F.size("words") > 1)
+    size = F.size("words")
+    total, mean, longest = counted.agg(F.count(size), F.avg(size), F.max(size)).first()
+    distinct = counted.select("item_id", F.explode(F.array_distinct("words")).alias("word"))
+    frequencies = written(distinct.groupBy("word").agg(F.count("*").alias("n")), "benchmark-words")
     blocks = max(1, math.ceil(items.count() / index_items))
     for block in range(blocks):
-        mine = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        yield BenchmarkIndex(sorted((r.item_id, r.question, r.answer) for r in mine))
+        in_block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block
+        mine = items.where(in_block).select("item_id", "question", "answer").collect()
+        known = frequencies.join(distinct.where(in_block).select("word").distinct(), "word").collect()
+        statistics = Statistics(total, mean or 0.0, longest or 0, {bytes(r.word): r.n for r in known})
+        yield BenchmarkIndex(sorted(map(tuple, mine)), statistics)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> DataFrame:

@@ -21,9 +21,10 @@ from pyspark.sql.window import Window
 from keyflow.llm.scratch import written
 
 MARGINALS = ("source", "lang", "topic")
-#: Rounds of fitting at most, and the relative error of a marginal that ends it.
-ROUNDS = 20
+#: The relative error at which a marginal fits, and by how much a round has to lower the
+#: largest error for the next one to be worth it.
 TOLERANCE = 1e-3
+PROGRESS = 0.01
 #: The power of its tokens by which a value without a target is weighted.
 TEMPER = 0.5
 
@@ -70,26 +71,50 @@ def _with_targets(cells: DataFrame, targets: Mapping[str, Mapping[str, float]])
     return cells
 
 
+class MissedTargetsError(ValueError):
+    """Target shares that cannot all hold for the documents there are."""
+
+
 def raked_cells(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    """``cells`` (marginals and ``tokens``) with ``share``, the cell's part of the mixture."""
+    """``cells`` (marginals and ``tokens``) with ``share``, the cell's part of the mixture.
+
+    Rounds go on until all marginals fit, or until they come no nearer. Marginals with
+    targets are raked last, so those without give way. Raises ``MissedTargetsError``,
+    which names them, if values still miss their targets then.
+    """
     fitted = _with_targets(cells, targets).withColumn("share", F.col("tokens").cast("double"))
     fitted = written(fitted, "mixture")
-    for _ in range(ROUNDS):
-        errors = []
-        for column in MARGINALS:
+    order = sorted(MARGINALS, key=lambda column: bool(targets.get(column)))
+    before = None
+    while True:
+        for column in order:
             now = F.sum("share").over(Window.partitionBy(column))
-            fitted = fitted.withColumn("_now", now)
-            errors.append(f"_error_{column}")
-            fitted = fitted.withColumn(errors[-1], F.abs(F.try_divide("_now", f"_{column}") - 1))
-            fitted = fitted.withColumn("share", F.coalesce(F.try_divide(F.col("share") * F.col(f"_{column}"), F.col("_now")), F.lit(0.0)))
+            raked = F.try_divide(F.col("share") * F.col(f"_{column}"), F.col("_now"))
+            fitted = fitted.withColumn("_now", now).withColumn("share", F.coalesce(raked, F.lit(0.0)))
+        for column in order:
+            got = F.sum("share").over(Window.partitionBy(column))
+            fitted = fitted.withColumn(f"_error_{column}", F.abs(F.try_divide(got, f"_{column}") - 1))
         fitted = written(fitted.drop("_now"), "mixture")
+        errors = [f"_error_{column}" for column in order]
         worst = fitted.agg(F.max(F.greatest(*errors))).first()[0]
-        fitted = fitted.drop(*errors)
-        if worst is None or worst < TOLERANCE:
+        if worst is None or worst < TOLERANCE or (before is not None and worst > before * (1 - PROGRESS)):
             break
+        before = worst
+        fitted = fitted.drop(*errors)
+    _check_targets(fitted, targets)
     return fitted.select(*MARGINALS, "tokens", "share")
 
 
+def _check_targets(fitted: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> None:
+    missed = []
+    for column, shares in targets.items():
+        off = fitted.where(F.col(column).isin(*shares) & (F.col(f"_error_{column}") >= TOLERANCE))
+        sums = off.groupBy(column).agg(F.max(f"_{column}").alias("target"), F.sum("share").alias("got"))
+        missed += [f"{column} {r[0]!r} gets {r.got:.3f} instead of {r.target:.3f}" for r in sums.sort(column).collect()]
+    if missed:
+        raise MissedTargetsError("The targets can't all hold: " + "; ".join(missed))
+
+
 def sample_mixture(
     docs: DataFrame,
     targets: Mapping[str, Mapping[str, float]],
@@ -102,20 +127,22 @@ def sample_mixture(
     column is used if there is one, or else the text's form. ``targets`` gives
     the share of tokens for values of ``source``, ``lang`` and ``topic``; values
     that it leaves out divide the rest by the root of their tokens. A value
-    with no documents can't get its share, which the others then divide.
+    with no documents can't get its share, which the others then divide. Targets that
+    contradict each other raise ``MissedTargetsError``.
 
     ``keep_share`` is the expected part of all tokens in the mixture, each
     token counting ``weight`` times. A row is drawn by its hashed ``doc_id``, or
     its text where that is null, so a rerun draws the same rows. Null sources,
     languages and topics count as empty strings. Input columns with the names
-    of added ones are replaced.
+    of added ones, in any case, are replaced.
     """
-    topic = F.col("topic") if "topic" in docs.columns else text_form("text")
-    names = [c for c in docs.columns if c not in ("topic", "tokens", "probability", "weight")]
+    topic = F.col("topic") if "topic" in map(str.lower, docs.columns) else text_form("text")
+    names = [c for c in docs.columns if c.lower() not in ("topic", "tokens", "probability", "weight")]
     key = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("source", "lang")}
     key["topic"] = F.coalesce(topic.cast("string"), F.lit(""))
+    # The input's columns travel in one of their own, where no name can clash.
     rows = docs.select(
-        *names,
+        F.struct(*names).alias("_row"),
         token_estimate("text").alias("tokens"),
         *[value.alias(f"_cell_{c}") for c, value in key.items()],
     )
@@ -127,13 +154,13 @@ def sample_mixture(
         cells.select(*[F.col(c).alias(f"_cell_{c}") for c in MARGINALS], (wanted / F.col("tokens")).alias("_rate")),
         "mixture-rates",
     )
-    draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
+    draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("_row.doc_id").cast("string"), F.col("_row.text")))
     draw = F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
     return (
         rows.join(rates, [f"_cell_{c}" for c in MARGINALS])
         .where(draw < F.col("_rate"))
         .select(
-            *names,
+            "_row.*",
             F.col("_cell_topic").alias("topic"),
             "tokens",
             F.least("_rate", F.lit(1.0)).alias("probability"),

@@ -140,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     it. White space between kept words stays as it was.
 
     Every row comes back with all its columns; input columns named ``n_words``
-    or ``n_removed`` are replaced. A null text counts as empty and comes back
+    or ``n_removed``, in any case, are replaced. A null text counts as empty and comes back
     empty. Rows with a null ``doc_id`` have no place in the order: nothing is
     removed from them or because of them. Rows that share a ``doc_id`` count as
     one document and remove nothing from each other.
@@ -148,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     if window_words < 4:
         raise ValueError("window_words must be at least 4")
     docs = docs.select(
-        *[c for c in docs.columns if c not in ("n_words", "n_removed", "doc_id", "text")],
+        *[c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "doc_id", "text")],
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
     )

@@ -121,3 +121,19 @@ def test_mixture_of_odd_rows(spark):
     docs = documents(spark)
     assert mixture.sample_mixture(docs, {}, keep_share=100.0).count() == len(texts())
     assert mixture.sample_mixture(docs.where("false"), {}).count() == 0
+
+
+def test_contradicting_targets_are_named(spark):
+    """All of source A is English, so both can't have their shares."""
+    rows = [(i, prose(i, 40), "A" if i % 2 else "B", "en" if i % 2 else "de") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    with pytest.raises(mixture.MissedTargetsError, match="'A'|'en'"):
+        mixture.sample_mixture(docs, {"source": {"A": 0.6, "B": 0.4}, "lang": {"en": 0.2, "de": 0.8}})
+    assert mixture.sample_mixture(docs, {"source": {"A": 0.6}, "lang": {"en": 0.6}}, keep_share=100.0).count() == 60
+
+
+def test_mixture_replaces_columns_in_any_case(spark):
+    docs = documents(spark).withColumn("Tokens", F.lit(1)).withColumn("_rate", F.lit(2)).withColumn("_cell_lang", F.lit(3))
+    mixed = mixture.sample_mixture(docs, {}, keep_share=100.0)
+    assert mixed.columns == [*documents(spark).columns, "_rate", "_cell_lang", "topic", "tokens", "probability", "weight"]
+    assert mixed.where("_rate = 2 AND _cell_lang = 3").count() == len(texts())

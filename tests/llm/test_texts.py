@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -141,3 +142,27 @@ def test_retrieval_equals_exhaustive_scoring():
                 scores[item] = scores.get(item, 0) + weight
         found = dict(index.retrieve(terms))
         assert found == pytest.approx({i: s for i, s in scores.items() if s >= decontamination.SCORE})
+
+
+def test_leaks_do_not_depend_on_the_size_of_an_index(spark):
+    items = [(i, prose(i % 70, 9), prose(i, 3 + i % 11)) for i in range(200)]
+    benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
+    leaked = [(i, f"{prose(900 + i, 40)} {q} {a.rsplit(' ', i % 3)[0]} {prose(800 + i, 30)}") for i, q, a in items[::4]]
+    docs = documents(spark, leaked)
+    found = [sorted(map(tuple, decontamination.find_leaks(docs, benchmark, n).collect())) for n in (20, 90, 2000)]
+    assert len(found[0]) >= 40
+    assert found[0] == found[1] == found[2]
+
+
+@pytest.mark.parametrize(
+    "part", ["<a ", "<a href='", '<a href="x', "<!", "<script ", "<div>", "</p>", "<p>word ", "word ", "< ", "class='", "<b class='x"]
+)
+def test_broken_markup_takes_linear_time(part):
+    started = time.perf_counter()
+    extraction.main_text(part * ((1 << 20) // len(part)))
+    assert time.perf_counter() - started < 20
+
+
+def test_unclosed_tags_end_with_the_page():
+    assert extraction.main_text(f"<article>{ARTICLE}</article><a href='/x") == EXPECTED
+    assert extraction.main_text(f"<article id=it's>{ARTICLE}</article><p title=\"never closed>{prose(5, 60)}") == EXPECTED
