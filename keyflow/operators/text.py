@@ -66,12 +66,12 @@ def routes(messages: DataFrame, **rules) -> DataFrame:
     return classify(messages, **rules).select("pos", "key", "route")
 
 
-def routed_output(classified: DataFrame) -> DataFrame:
-    """``pos, key, route, value``: the normalized text, or the rejection marker."""
+def routed_output(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``pos, key, route, value`` and ``keep``: the normalized text, or the rejection marker."""
     value = F.when(F.col("route") == ROUTE_CLEAN, F.col("normalized")).otherwise(
         F.lit(REJECTION_MARKER)
     )
-    return classified.select("pos", "key", "route", value.alias("value"))
+    return classified.select("pos", "key", "route", value.alias("value"), *keep)
 
 
 def clean_output(messages: DataFrame, **rules) -> DataFrame:

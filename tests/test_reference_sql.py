@@ -12,7 +12,7 @@ import os
 import pytest
 
 from keyflow.plans import clicks, text, topics, weather
-from keyflow.streaming import daily_counts, jobs, publishing
+from keyflow.streaming import daily_counts, jobs, publishing, stage_history
 from tests.reference import diff_rows, duckdb_rows
 
 CASES = [
@@ -92,6 +92,7 @@ CASES = [
     (clicks.click_activity_hourly, clicks.HOURLY_ACTIVITY_SQL, ()),
     (topics.topic_delivery_report, topics.DELIVERY_REPORT_SQL, ()),
     (publishing.publish_topics_job, publishing.PUBLISHED_RESULTS_SQL, ()),
+    (stage_history.stage_history_job, stage_history.STAGE_HISTORY_SQL, ()),
     (daily_counts.click_state_daily_job, daily_counts.DAILY_CHANGES_SQL, ()),
     (weather.station_checkpoint_repair, weather.REPAIRED_STATIONS_SQL, (1, 3, 4, 6)),
 ]
