@@ -18,7 +18,7 @@ import sys
 
 from keyflow.plans import clicks, text, topics, weather
 from keyflow.session import build_session
-from keyflow.streaming import jobs
+from keyflow.streaming import bulletins, jobs, stage_history
 
 JOBS = {
     "text_cleaner": jobs.start_text_cleaner,
@@ -29,6 +29,8 @@ JOBS = {
     "payload_means": jobs.start_payload_means,
     "click_sessions": jobs.start_click_sessions,
     "moving_means": jobs.start_moving_means,
+    "daily_readings": bulletins.start_daily_readings,
+    "stage_history": stage_history.start_stage_history,
 }
 
 
