@@ -334,14 +334,27 @@ def require_consistent_station_state(
     return saved
 
 
-def save_state(state: DataFrame, path: str) -> None:
+def save_state(state: DataFrame, path: str, lookup: str | None = None) -> None:
     """Write a state snapshot as a table that later runs resume from.
 
     Each snapshot gets a new folder, and writing to one that exists fails: the
     snapshot a run started from stays as it was, so the same resume can be
     repeated without counting its topic twice.
+
+    With the column ``lookup``, rows are sorted by it over all files, and each file gets a
+    Bloom filter of its values. Reading a single value then skips all files but its own.
     """
-    state.write.mode("errorifexists").parquet(path)
+    writer = state.write
+    if lookup is not None:
+        writer = state.repartitionByRange(lookup).sortWithinPartitions(lookup).write
+        writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+    writer.mode("errorifexists").parquet(path)
+
+
+def user_count_lookup(state: DataFrame, user: str) -> DataFrame:
+    """``count``: the saved count of one user, or 0. Always exactly one row."""
+    found = user_store(state).where(F.col("key") == F.lit(user))
+    return found.agg(F.coalesce(F.max("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
 def saved_counts(resumed: DataFrame) -> DataFrame:

@@ -60,9 +60,8 @@ def ledger(spark: SparkSession, folder: str) -> list[Row]:
     return read_output(spark, os.path.join(folder, "ledger"), LEDGER).orderBy("run").collect()
 
 
-def saved_state(spark: SparkSession, folder: str, first: DataFrame) -> DataFrame:
-    """``key, store, count`` as the last run saved it; ``first`` before any run."""
-    runs = ledger(spark, folder)
+def saved_state(spark: SparkSession, runs: list[Row], first: DataFrame) -> DataFrame:
+    """``key, store, count`` as the last of ``runs`` saved it; ``first`` before any run."""
     return spark.read.schema(STATE).parquet(runs[-1].state).drop("new_clicks") if runs else first
 
 
@@ -79,7 +78,7 @@ def count_day(events: DataFrame, day: datetime.date, folder: str, first: DataFra
     begins, ends = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + DAY_MICROS))
     clicks = events.where((F.col("ts") >= begins) & (F.col("ts") < ends))
     path = os.path.join(folder, "states", uuid.uuid4().hex)
-    state = add_clicks(saved_state(spark, folder, first), clicks)
+    state = add_clicks(saved_state(spark, runs, first), clicks)
     # Reports read the changed counts only.
     state.withColumn("changed", F.col("new_clicks") > 0).write.partitionBy("changed").parquet(path)
     entry = spark.createDataFrame([(len(runs), day, path)], LEDGER)

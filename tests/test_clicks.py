@@ -270,3 +270,27 @@ def test_heavy_keys_beyond_the_broadcast_limit_are_still_split(spark):
         assert r.n == seen[r.key]
     plan = running._jdf.queryExecution().toString()
     assert "Window [count" in plan and "_order_bucket" in plan
+
+
+def test_looking_up_one_user_reads_one_file(spark, tmp_path):
+    users = spark.range(40_000).selectExpr("concat('user-', id) AS key", "'user-clicks-store' AS store", "id AS count")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        state_ops.save_state(users.repartition(8), f"{tmp_path}/state", lookup="key")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    saved = spark.read.parquet(f"{tmp_path}/state")
+    files = len(saved.inputFiles())
+    assert files == 8
+    for user, count in (("user-31234", 31234), ("user-0", 0), ("nobody", 0), ("user-31234x", 0)):
+        assert state_ops.user_count_lookup(saved, user).first()["count"] == count
+
+    def rows_read(user):
+        found = saved.where(F.col("key") == user)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan()
+        scan = plan.collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_read("user-31234") < 2 * 40_000 / files
+    assert rows_read("user-31234x") == 0  # within the range of a file, but not in its filter

@@ -89,13 +89,14 @@ def test_no_day_counts_twice(spark, tmp_path):
     for day in days:
         assert daily_counts.count_day(events, day, str(tmp_path), first)
         assert not daily_counts.count_day(events, day, str(tmp_path), first)
-    assert [(r.run, r.day) for r in daily_counts.ledger(spark, str(tmp_path))] == list(enumerate(days))
+    runs = daily_counts.ledger(spark, str(tmp_path))
+    assert [(r.run, r.day) for r in runs] == list(enumerate(days))
     user, total = "user-clicks-store", "global-clicks-store"
     assert {tuple(r) for r in daily_counts.daily_changes(spark, str(tmp_path)).collect()} == {
         (days[0], user, "ann", 1, 41), (days[0], total, "totalClicks", 2, 52), (days[1], user, "ann", 2, 43),
         (days[1], user, "totalClicks", 1, 1), (days[1], total, "totalClicks", 3, 55),
     }
-    state = {(r.store, r.key): r["count"] for r in daily_counts.saved_state(spark, str(tmp_path), first).collect()}
+    state = {(r.store, r.key): r["count"] for r in daily_counts.saved_state(spark, runs, first).collect()}
     assert state == {(user, "ann"): 43, (user, "idle"): 0, (user, "totalClicks"): 1, (total, "totalClicks"): 55}
 
 
