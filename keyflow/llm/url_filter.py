@@ -4,9 +4,12 @@ A rule names a host, all its subdomains included, and the start of a path; the
 longest rule that fits a page decides. Where none fits, links do: trust flows
 along links from hosts with allowed pages, distrust flows against them from the
 hosts that are blocked whole, as a host that links to bad ones is suspect. Both
-are personalised PageRanks over host edges, computed with joins and sums, and a
-host with more distrust than trust is blocked. Without such evidence a page is
-allowed.
+are personalised PageRanks over host edges, computed with joins and sums.
+
+Trust adds up over all trusted hosts that lead to a host. Distrust is a share: of
+the walks along a host's own links, how many meet a blocked host. One bad link
+among many weighs little, however few others link to the same bad host. The more
+trust a host has, the larger the share that blocks it.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ from pyspark.sql import functions as F
 from keyflow.llm.scratch import written
 
 DAMPING = 0.85
-#: Ranks have converged when a round adds less than this to all of them together.
-TOLERANCE = 1e-6
+#: Ranks have converged when a round adds less than this part of a seed's start to each.
+TOLERANCE = 1e-4
+#: Distrust above which a host without any trust is blocked.
+SUSPECT_SHARE = 0.1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\shref\s*=\s*["']?\s*((?:https?:)?//[^\s"'>]+)"""
 
@@ -69,19 +74,24 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def personalised_rank(
-    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int | None = None
+    edges: DataFrame,
+    seeds: DataFrame,
+    damping: float = DAMPING,
+    rounds: int | None = None,
+    start: float | None = None,
 ) -> DataFrame:
     """``host`` and ``rank``: the share of walks from ``seeds`` (``host``) that end there.
 
-    A walk goes on with probability ``damping``. Without a number of ``rounds``,
-    they go on until the ranks have converged and no further host is reached.
-    Each round is written, so the plan stays short and lost executors repeat one
-    round at most.
+    A walk goes on with probability ``damping``. Every seed begins with ``start``,
+    by default such that all ranks add up to 1 at most. Without a number of
+    ``rounds``, they go on until the ranks have converged. Each round is written,
+    so the plan stays short and lost executors repeat one round at most.
     """
     n = seeds.count()
-    start = F.lit((1 - damping) / max(n, 1))
+    if start is None:
+        start = (1 - damping) / max(n, 1)
     # A round moves on only what the one before it added.
-    rank = seeds.select("host", start.alias("rank"), start.alias("added"))
+    rank = seeds.select("host", F.lit(start).alias("rank"), F.lit(start).alias("added"))
     if not n or edges.isEmpty():
         return rank.drop("added")
     done = 0
@@ -93,8 +103,7 @@ def personalised_rank(
         sums = sums.agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"))
         rank = written(sums.select("host", (F.col("rank") + F.col("added")).alias("rank"), "added"), "host-rank")
         done += 1
-        added, reached = rank.agg(F.sum("added"), F.max((F.col("added") > 0) & (F.col("rank") == F.col("added")))).first()
-        if added < TOLERANCE and not reached:
+        if rank.agg(F.max("added")).first()[0] < TOLERANCE * start:
             break
     return rank.drop("added")
 
@@ -104,7 +113,8 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str], damping: float = DAM
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; ``rules`` maps
     ``host/path`` to ``allow`` or ``block``. ``verdict`` is the rule's, or
-    follows from the host's trust and distrust where ``rule`` is null. Null
+    follows from the host's trust and distrust where ``rule`` is null: a trusted
+    and a blocked host start with 1 each. Null
     urls and those without ``://`` have an empty host and path and are allowed.
     Null pages have no links. Repeated rows are all returned.
     """
@@ -116,10 +126,7 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str], damping: float = DAM
         verdict = F.when(F.col("rule") == rule, F.lit(said)).otherwise(verdict)
     judged = judged.withColumn("verdict", verdict)
     forward = written(host_edges(parts), "host-edges")
-    totals = forward.groupBy("target").agg(F.sum("weight").alias("total"))
-    backward = forward.join(totals, "target").select(
-        F.col("target").alias("source"), F.col("source").alias("target"), (F.col("weight") / F.col("total")).alias("weight")
-    )
+    backward = forward.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
     # Blocking a part of a host says nothing about the rest of it.
     whole = [rule for rule, said in rules.items() if said == "block" and rule.endswith("/") and rule.count("/") == 1]
     seeds = judged.where((F.col("verdict") == "allow") | F.col("rule").isin(whole)).groupBy("host")
@@ -129,8 +136,11 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str], damping: float = DAM
     linked = linked.where(matching_rule(F.col("host"), F.lit("/"), rules).isin(whole)).join(seeds, "host", "left_anti")
     seeds = seeds.union(linked.select("host", F.lit("block"), F.lit("block")))
     seeds = written(seeds.where("low = high"), "host-seeds")
-    trust = personalised_rank(forward, seeds.where("low = 'allow'"), damping)
-    distrust = personalised_rank(backward, seeds.where("low = 'block'"), damping)
+    trust = personalised_rank(forward, seeds.where("low = 'allow'"), damping, start=1.0)
+    # Walks end at a blocked host, so no share is counted twice.
+    blocked = seeds.where("low = 'block'")
+    backward = backward.join(blocked.select(F.col("host").alias("target")), "target", "left_anti")
+    distrust = personalised_rank(backward, blocked, damping, start=1.0)
     ranks = (
         trust.select("host", F.col("rank").alias("trust"), F.lit(0.0).alias("distrust"))
         .union(distrust.select("host", F.lit(0.0), "rank"))
@@ -138,7 +148,7 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str], damping: float = DAM
         .agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
     )
     trust, distrust = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("trust", "distrust"))
-    by_links = F.when(distrust > trust, F.lit("block")).otherwise(F.lit("allow"))
+    by_links = F.when(distrust > (trust + SUSPECT_SHARE) / (trust + 1), "block").otherwise("allow")
     return judged.join(ranks, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", by_links).alias("verdict"),
         trust.alias("trust"), distrust.alias("distrust"),

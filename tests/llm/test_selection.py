@@ -55,6 +55,30 @@ def test_links_to_blocked_hosts_without_pages(spark):
     assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_links_count_by_their_share(spark):
+    """``liked`` has one bad link among 51 and ``farm`` mostly bad ones; each is linked to by trusted hosts."""
+    def links(*hosts):
+        return " ".join(f"<a href='http://{h}/'>" for h in hosts)
+
+    pages = [(i, f"http://t{i}.good.net/", links(*["liked.org"] * (i < 19), *["farm.org"] * (i == 30), f"x{i}.org", f"y{i}.org")) for i in range(40)]
+    pages += [
+        (40, "http://liked.org/", links("bad.net", *(f"o{i}.org" for i in range(50)))),
+        (41, "http://farm.org/", links("bad.net", "c.net", "d.net", "e.net", "liked.org")),
+        (42, "http://unknown.org/", links("bad.net", *(f"o{i}.org" for i in range(30)))),
+        (43, "http://friend-of-farm.org/", links("farm.org")),
+        (44, "http://o1.org/", links("o2.org")),
+        (45, "http://o2.org/", links("o1.org")),
+    ]
+    found = url_filter.judge_pages(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), RULES | {"good.net/": "allow"}
+    ).where("page_id >= 40").collect()
+    assert {r.page_id: r.verdict for r in found} == {40: "allow", 41: "block", 42: "allow", 43: "block", 44: "allow", 45: "allow"}
+    by_id = {r.page_id: r for r in found}
+    farm = 0.85 * (4 + by_id[40].distrust) / 5
+    assert (by_id[40].distrust, by_id[41].distrust) == pytest.approx((0.85 / 51, farm), abs=1e-3)
+    assert by_id[43].distrust == pytest.approx(0.85 * farm, abs=1e-3)
+
+
 def test_rank_equals_power_iteration(spark):
     edges = [("a", "b", 0.5), ("a", "c", 0.5), ("b", "a", 1.0), ("c", "a", 1.0)]
     found = url_filter.personalised_rank(
