@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from keyflow.llm.repeats import (
     FIRST,
+    KEY_COLUMNS,
     KEYS,
     hash_list,
     in_other_documents,
@@ -136,6 +137,13 @@ def _key_rows(window: int):
 
 
 def _fragment_rows(window: int):
+    """Fragments with shared keys, by key.
+
+    Of equal fragments in a batch only the first document's are sent. The others
+    are repeated from ``start`` to ``end`` in any case, so they go without their
+    bytes and by ``doc_id``: a passage of every document makes no task larger.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ids, starts, fragments = [], [], [], []
@@ -152,14 +160,21 @@ def _fragment_rows(window: int):
                 starts.append(heads)
                 fragments += [text[s:e] for s, e in zip(heads.tolist(), tails.tolist())]
             if fragments:
+                docs, begin = np.concatenate(ids), np.concatenate(starts)
+                first: dict[bytes, int] = {}
+                for doc, fragment in zip(docs.tolist(), fragments):
+                    first[fragment] = min(doc, first.get(fragment, doc))
+                known = docs > np.fromiter(map(first.get, fragments), np.int64, len(fragments))
+                end = begin + np.fromiter(map(len, fragments), np.int64, len(fragments))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate(keys).view(np.int64)),
-                        pa.array(np.concatenate(ids)),
-                        pa.array(np.concatenate(starts).astype(np.int32)),
-                        pa.array(fragments, pa.binary()),
+                        pa.array(np.where(known, docs, np.concatenate(keys).view(np.int64))),
+                        pa.array(docs),
+                        pa.array(begin.astype(np.int32)),
+                        pa.array(end.astype(np.int32)),
+                        pa.array([None if k else f for k, f in zip(known.tolist(), fragments)], pa.binary()),
                     ],
-                    names=["key", "doc_id", "start", "fragment"],
+                    names=["key", "doc_id", "start", "end", "fragment"],
                 )
 
     return run
@@ -182,11 +197,12 @@ class _Block:
             self.owner[fragment] = owner = doc
             self.size += len(fragment)
         if owner < doc:
-            self._put(doc, start, start + len(fragment))
+            self.put(doc, start, start + len(fragment))
         else:
             self.same.append((doc, start, fragment))
 
-    def _put(self, doc: int, start: int, end: int) -> None:
+    def put(self, doc: int, start: int, end: int) -> None:
+        """Note that the document repeats an earlier one from ``start`` to ``end``."""
         self.out[0].append(doc)
         self.out[1].append(start << 32 | end)
 
@@ -201,7 +217,7 @@ class _Block:
                 spans[fragment] = list(zip(edges[::2], edges[1::2]))
         for doc, start, fragment in self.same:
             for s, e in spans.get(fragment, ()):
-                self._put(doc, start + s, start + e + self.window - 1)
+                self.put(doc, start + s, start + e + self.window - 1)
         self.same = []
         return {f for f, flags in late.items() if not flags.all()}
 
@@ -235,7 +251,10 @@ def _span_rows(window: int, block_bytes: int):
         block, last, limit = _Block(window), None, block_bytes
         mine: set[bytes] = set()
         for batch in batches:
-            for key, doc, start, fragment in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, doc, start, end, fragment in zip(*(c.to_pylist() for c in batch.columns)):
+                if fragment is None:
+                    block.put(doc, start, end)
+                    continue
                 if key != last:
                     if len(mine) == 1:
                         block.forget(mine.pop())
@@ -250,6 +269,7 @@ def _span_rows(window: int, block_bytes: int):
                     limit = max(limit, 2 * block.size)
                 block.add(doc, start, fragment)
                 mine.add(fragment)
+            yield block.taken()
         if block.owner:
             block.expand()
         yield block.taken()
@@ -306,9 +326,9 @@ def remove_repeated_bytes(
         raise ValueError("window_bytes must be at least 8")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = with_first_copies(docs)
-    keys = texts.mapInArrow(_key_rows(window_bytes), "key long, doc_id long")
+    keys = texts.mapInArrow(_key_rows(window_bytes), f"key long, {KEY_COLUMNS}")
     fragments = with_keys(texts, in_other_documents(keys)).mapInArrow(
-        _fragment_rows(window_bytes), "key long, doc_id long, start int, fragment binary"
+        _fragment_rows(window_bytes), "key long, doc_id long, start int, end int, fragment binary"
     )
     spans = (
         fragments.repartition("key")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: Columns that ``key_batch`` adds to the hashes.
+KEY_COLUMNS = "doc_id long, later long, shared boolean"
 FIRST = "__first_copy"
 KEYS = "__keys"
 
@@ -40,16 +42,23 @@ def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def in_other_documents(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` (``key``, ``doc_id``) whose key occurs in several documents.
-
-    A document holds a key at most once, among many, so even a key of every
-    document stays a small part of the rows; the window spills if need be.
-    """
-    same = Window.partitionBy("key")
+    """The rows of ``keys``, as ``key_batch`` makes them, whose key occurs in several documents."""
+    same = Window.partitionBy("key", "later")
     return (
         keys.withColumn("low", F.min("doc_id").over(same))
         .withColumn("high", F.max("doc_id").over(same))
-        .where("low < high")
+        .withColumn("known", F.max("shared").over(same))
+        .where("known or low < high")
+        .select("doc_id", "key")
+    )
+
+
+def in_earlier_documents(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys``, with ``key`` and ``check``, that a smaller ``doc_id`` has too."""
+    same = Window.partitionBy("key", "check", "later")
+    return (
+        keys.withColumn("low", F.min("doc_id").over(same))
+        .where("later is not null or low < doc_id")
         .select("doc_id", "key")
     )
 
@@ -76,8 +85,25 @@ def hash_list(value: pa.Scalar) -> np.ndarray:
 
 
 def key_batch(ids: list, columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
-    """Rows of each document's hashes, in columns ``names``, with its ``doc_id``."""
+    """Rows of each document's hashes, in columns ``names``, with what the batch knows of them.
+
+    ``shared`` tells whether several documents of the batch have the same hashes.
+    Only the first of these documents has to meet those of other batches. The
+    others repeat it in any case, so ``later`` holds their ``doc_id``, which deals
+    them out over all tasks: a passage of every document makes no task larger.
+    """
     sizes = [len(x) for x in columns[0]]
     parts = [np.concatenate([*c, np.zeros(0, np.uint64)]).view(np.int64) for c in columns]
     docs = np.repeat(np.array(ids, np.int64), sizes)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (*parts, docs)], names=[*names, "doc_id"])
+    order = np.lexsort((docs, *parts))
+    parts, docs = [p[order] for p in parts], docs[order]
+    new = np.ones(len(docs), bool)
+    new[1:] = np.any([p[1:] != p[:-1] for p in parts], axis=0)
+    heads = np.nonzero(new)[0]
+    counts = np.diff(heads, append=len(docs))
+    first = np.repeat(docs[heads], counts)
+    shared = np.repeat(docs[heads + counts - 1], counts) > first
+    later = pa.array(docs, mask=docs == first)
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, parts), pa.array(docs), later, pa.array(shared)], names=[*names, "doc_id", "later", "shared"]
+    )

@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from keyflow.llm.repeats import (
     FIRST,
+    KEY_COLUMNS,
     KEYS,
     covered,
     hash_list,
+    in_earlier_documents,
     in_other_documents,
     key_batch,
     text_rows,
@@ -154,14 +155,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     )
     names = docs.columns
     texts = with_first_copies(docs)
-    anchors = texts.mapInArrow(_anchor_rows(window_words), "key long, doc_id long")
+    anchors = texts.mapInArrow(_anchor_rows(window_words), f"key long, {KEY_COLUMNS}")
     near = with_keys(texts, in_other_documents(anchors))
-    windows = near.mapInArrow(_window_rows(window_words), "key long, check long, doc_id long")
-    same = Window.partitionBy("key", "check")
-    repeated = windows.withColumn("low", F.min("doc_id").over(same)).where("low < doc_id")
+    windows = near.mapInArrow(_window_rows(window_words), f"key long, check long, {KEY_COLUMNS}")
     schema = T.StructType(
         [*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     )
-    return with_keys(texts, repeated.select("doc_id", "key")).mapInArrow(
-        _kept_rows(window_words, names), schema
-    )
+    return with_keys(texts, in_earlier_documents(windows)).mapInArrow(_kept_rows(window_words, names), schema)

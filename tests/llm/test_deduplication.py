@@ -1,9 +1,10 @@
 """Near copies and repeated passages against brute force, odd rows included."""
 
+import numpy as np
 import pytest
 import xxhash
 
-from keyflow.llm import byte_repeats, simhash, word_repeats
+from keyflow.llm import byte_repeats, repeats, simhash, word_repeats
 from keyflow.llm.components import connected_components
 from tests.llm.odd_rows import documents, prose, texts
 
@@ -107,6 +108,23 @@ def test_repeated_bytes(spark, width, block):
     assert sorted(got) == sorted(expected)
 
 
+def test_a_passage_of_every_document_is_dealt_out(spark):
+    """Only the first document of a batch meets those of other batches."""
+    ids = [9, 4, 7, 4, 30]
+    hashes = [np.array(h, np.uint64) for h in ([5, 8], [5], [5, 6], [6], [1 << 63])]
+    rows = [tuple(r.values()) for r in repeats.key_batch(ids, [hashes], ["key"]).to_pylist()]
+    assert sorted(rows, key=repr) == sorted(
+        [(5, 4, None, True), (5, 7, 7, True), (5, 9, 9, True), (6, 4, None, True), (6, 7, 7, True),
+         (8, 9, None, False), (-(1 << 63), 30, None, False)], key=repr)
+    shared = prose(1, 60)
+    docs = documents(spark, [(i, f"{prose(i + 50, 9)} {shared} {prose(i + 900, 9)}") for i in range(400)])
+    windows = word_repeats.remove_repeated_passages(docs).where("n_removed >= 60")
+    assert {r.doc_id for r in windows.collect()} == set(range(1, 400))
+    size = len(shared.encode())
+    for r in byte_repeats.remove_repeated_bytes(docs).collect():
+        assert (r.n_removed >= size) == (r.doc_id > 0)
+
+
 def test_difference_covers_hold_every_difference():
     for period, residues in word_repeats.COVERS.items():
         assert {(a - b) % period for a in residues for b in residues} == set(range(period))
