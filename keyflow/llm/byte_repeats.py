@@ -171,7 +171,7 @@ def _fragment_rows(window: int):
                         pa.array(np.where(known, docs, np.concatenate(keys).view(np.int64))),
                         pa.array(docs),
                         pa.array(begin.astype(np.int32)),
-                        pa.array(end.astype(np.int32)),
+                        pa.array(end.astype(np.int32), mask=~known),
                         pa.array([None if k else f for k, f in zip(known.tolist(), fragments)], pa.binary()),
                     ],
                     names=["key", "doc_id", "start", "end", "fragment"],

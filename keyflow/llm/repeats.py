@@ -96,13 +96,15 @@ def key_batch(ids: list, columns: list[list[np.ndarray]], names: list[str]) -> p
     parts = [np.concatenate([*c, np.zeros(0, np.uint64)]).view(np.int64) for c in columns]
     docs = np.repeat(np.array(ids, np.int64), sizes)
     order = np.lexsort((docs, *parts))
-    parts, docs = [p[order] for p in parts], docs[order]
     new = np.ones(len(docs), bool)
-    new[1:] = np.any([p[1:] != p[:-1] for p in parts], axis=0)
+    new[1:] = np.any([p[order][1:] != p[order][:-1] for p in parts], axis=0)
     heads = np.nonzero(new)[0]
     counts = np.diff(heads, append=len(docs))
-    first = np.repeat(docs[heads], counts)
-    shared = np.repeat(docs[heads + counts - 1], counts) > first
+    # The rows stay in the order of their documents, in which they compress best.
+    first, last = np.empty_like(docs), np.empty_like(docs)
+    first[order] = np.repeat(docs[order[heads]], counts)
+    last[order] = np.repeat(docs[order[heads + counts - 1]], counts)
+    shared = last > first
     later = pa.array(docs, mask=docs == first)
     return pa.RecordBatch.from_arrays(
         [*map(pa.array, parts), pa.array(docs), later, pa.array(shared)], names=[*names, "doc_id", "later", "shared"]
