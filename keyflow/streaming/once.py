@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK = 1 << 15
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class UnseenRecords(StatefulProcessor):
@@ -64,10 +65,20 @@ def each_record_once(records: DataFrame, columns: list[str]) -> DataFrame:
 
 @contextmanager
 def bitmap_state(spark: SparkSession):
-    """Queries started in this block keep their state in RocksDB, which bitmaps need."""
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    """Queries started in this block keep their state in RocksDB, which bitmaps need.
+
+    They also save what each batch changed, which is off by default in RocksDB: without it
+    the state has no change feed (``stored.changed_values``).
+    """
+    settings = {PROVIDER: ROCKSDB, CHANGELOGS: "true"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -17,6 +17,7 @@ from keyflow.operators import readings
 from keyflow.operators.exact_means import digits
 from keyflow.sources.topics import SCHEMAS, WEATHER_TOPIC, read_table
 from keyflow.streaming import bulletins, jobs
+from keyflow.streaming.once import CHANGELOGS
 
 
 def mean(values):
@@ -91,6 +92,22 @@ def test_bulletins_do_not_depend_on_order_copies_or_batches(spark, tmp_path):
         assert {k: v[2] for k, v in last.items()} == {(r.day, r.station): r.readings for r in found}
 
 
+def test_bulletins_in_a_session_that_saves_no_changes_of_state(spark, tmp_path):
+    """Spark's default for RocksDB. The readings are made up for the test."""
+    noon = datetime(2024, 1, 1, 12, tzinfo=timezone.utc)
+    rows = [(pos, noon, "WS1", 31.0 + pos, 0.5) for pos in range(3)]
+    lines = [(p, 0, ts, None, f"{s},{c!r},{h!r}") for p, ts, s, c, h in rows]
+    spark.createDataFrame(lines, SCHEMAS[WEATHER_TOPIC]).write.parquet(f"{tmp_path}/weather_lines.parquet")
+    before = spark.conf.get(CHANGELOGS)
+    spark.conf.set(CHANGELOGS, "false")
+    try:
+        found = bulletins.weather_daily_bulletin_job(spark, str(tmp_path)).collect()
+        assert spark.conf.get(CHANGELOGS) == "false"
+    finally:
+        spark.conf.set(CHANGELOGS, before)
+    _same(found, expected(rows))
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_bulletins_of_the_topic(spark, tables):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
