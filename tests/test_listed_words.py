@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import FORBIDDEN_WORDS
+from keyflow.operators import blocklist
 from keyflow.operators import text as text_ops
 from keyflow.operators.blocklist import classify_by_list, first_listed_words
 from keyflow.sources.topics import TEXT_TOPIC, read_table
@@ -26,6 +28,12 @@ def test_first_listed_word_of_each_text(spark):
     assert nothing.collect() == []
 
 
+@pytest.mark.parametrize("few_runs", [0, 6])
+def test_words_are_found_however_many_share_a_length(spark, monkeypatch, few_runs):
+    monkeypatch.setattr(blocklist, "FEW_RUNS", few_runs)
+    test_first_listed_word_of_each_text(spark)
+
+
 def test_a_long_list_needs_no_cross_join(spark):
     block_list = spark.range(100_000).select(F.upper(F.sha2(F.col("id").cast("string"), 256)).alias("word"))
     word = block_list.first().word
@@ -36,6 +44,17 @@ def test_a_long_list_needs_no_cross_join(spark):
     assert {r.pos: r.reason for r in judged.collect()} == {1: f"forbidden:{word}", 2: None, 3: "empty"}
 
 
+def test_small_files_are_not_sent_whole_to_every_executor(spark, tmp_path):
+    """A small file of texts has many letter runs, and one of words may hold a long list."""
+    spark.createDataFrame([("listed",)], "word string").select(F.upper("word").alias("word")).write.parquet(f"{tmp_path}/words")
+    messages = spark.createDataFrame([(1, "k", "unlisted"), (2, None, "fine")], "pos long, key string, value string")
+    messages.write.parquet(f"{tmp_path}/messages")
+    judged = classify_by_list(spark.read.parquet(f"{tmp_path}/messages"), spark.read.parquet(f"{tmp_path}/words"))
+    assert {r.pos: r.reason for r in judged.collect()} == {1: "forbidden:LISTED", 2: None}
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_default_words_give_the_usual_reasons_also_after_a_stop(spark, tmp_path):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     block_list = f"{tmp_path}/words"
