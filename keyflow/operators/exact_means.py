@@ -7,11 +7,17 @@ no order can change and no large value can swallow. Only the finished mean is ro
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks carry the rounding with them: executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DIGIT_BITS = 32
 # Values below TINY are scaled up first, as the places of their digits are no doubles.
 TINY, SCALED_DIGITS = 2.0**-500, 19

@@ -6,15 +6,18 @@ import math
 import os
 import random
 import struct
+import subprocess
+import sys
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from keyflow.operators import readings
-from keyflow.operators.exact_means import digits
+from keyflow.operators.exact_means import digits, mean_of_digits
 from keyflow.sources.topics import SCHEMAS, WEATHER_TOPIC, read_table
 from keyflow.streaming import bulletins, jobs
 from keyflow.streaming.once import CHANGELOGS
@@ -92,6 +95,19 @@ def test_bulletins_do_not_depend_on_order_copies_or_batches(spark, tmp_path):
         assert {k: v[2] for k, v in last.items()} == {(r.day, r.station): r.readings for r in found}
 
 
+def test_means_are_rounded_where_the_library_is_not_installed(tmp_path):
+    """As on executors that have Spark and pandas only."""
+    task = tmp_path / "task"
+    task.write_bytes(cloudpickle.dumps(mean_of_digits.func))
+    code = (
+        "import pickle, sys, pandas as pd; mean = pickle.load(open('task', 'rb'));"
+        "print(mean(pd.Series([[0]]), pd.Series([[3]]), pd.Series([2]))[0], 'keyflow' in sys.modules)"
+    )
+    # -I leaves out PYTHONPATH and the working folder.
+    run = subprocess.run([sys.executable, "-I", "-c", code], cwd=tmp_path, capture_output=True, text=True)
+    assert run.stdout.split() == ["1.5", "False"], run.stderr
+
+
 def test_bulletins_in_a_session_that_saves_no_changes_of_state(spark, tmp_path):
     """Spark's default for RocksDB. The readings are made up for the test."""
     noon = datetime(2024, 1, 1, 12, tzinfo=timezone.utc)
